@@ -2,9 +2,11 @@
 
 import importlib
 import inspect
+import io
 import math
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -39,6 +41,13 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [(index, float(f"{value:.7g}")) for index, value in enumerate(row) if isinstance(value, float)]
