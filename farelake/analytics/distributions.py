@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import clock, trip
 from farelake.functions.ratios import percent_of
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.percentiles import Percentiles, exact_percentiles
+from farelake.operators.percentiles import Percentiles, exact_percentiles, percentiles_from_counts
 from farelake.operators.sequences import running_totals
 from farelake.operators.zones import BOROUGH_PAIR, join_pickup_zone, join_zone_pair
 from farelake.periods import REPORTING_WINDOW, Period
@@ -38,7 +38,7 @@ def wait_stages(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.when(staged, clock.seconds_between(arrived, boarded)).alias("boarding"),
     )
     keys = ["pickup_borough", "service"]
-    return exact_percentiles(
+    return percentiles_from_counts(
         waits,
         keys,
         Percentiles("wait", {"wait_p50": 0.5, "wait_p90": 0.9}, count="trip_count"),

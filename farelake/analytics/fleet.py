@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.operators.sequences import rows_before, rows_so_far
+from farelake.operators.sequences import all_rows, rows_before, rows_so_far
 from farelake.periods import REPORTING_WINDOW, Period
 from farelake.sources.tables import InputTables
 
@@ -34,11 +34,10 @@ def _instants(trips: DataFrame, window: Period) -> DataFrame:
 def _fold(spans: DataFrame, unit: Callable[[Column], Column]) -> DataFrame:
     """Combine the spans that start in the same ``unit`` of time into one."""
     in_unit = Window.partitionBy("unit", _LICENSEE).orderBy("start")
-    whole_unit = in_unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         spans.withColumn("unit", unit(F.col("start")))
         .withColumn("peak", F.col("peak") + F.coalesce(F.sum("net").over(rows_before(in_unit)), F.lit(0)))
-        .withColumn("peak_at", F.when(F.col("peak") == F.max("peak").over(whole_unit), F.col("peak_at")))
+        .withColumn("peak_at", F.when(F.col("peak") == F.max("peak").over(all_rows(in_unit)), F.col("peak_at")))
         .groupBy("unit", _LICENSEE)
         .agg(
             F.min("start").alias("start"),

@@ -31,6 +31,11 @@ def names_a_month(filename: Column) -> Column:
     return filename.rlike(rf"\A{_PREFIX}[0-9]{{4}}-(0[1-9]|1[0-2])\Q{_SUFFIX}\E\z")
 
 
+def file_of_month(month: Column) -> Column:
+    """The name of a ``YYYY-MM`` month's trip file."""
+    return F.concat(F.lit(_PREFIX), month, F.lit(_SUFFIX))
+
+
 def month_of_file(filename: Column) -> Column:
     """The ``YYYY-MM`` in a trip file's name. Its trips belong to that month, whatever their times."""
     return F.substring(filename, len(_PREFIX) + 1, _MONTH_LENGTH)

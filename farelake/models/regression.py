@@ -1,11 +1,11 @@
 """Ridge regression on trip features, as an MLlib pipeline that can be saved and loaded.
 
-Examples have a ``label``, their categorical ``levels`` and perhaps some numeric columns. Those that
-look alike are merged into weighted cells first, and the fit is solved in closed form from one pass
-over the cells. So training costs one aggregation of the trips, and has no randomness.
+Examples that look alike are merged into weighted cells first, and the fit is solved in closed form
+from one pass over the cells. So training costs one aggregation of the trips, and has no randomness.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
@@ -13,55 +13,78 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.session import cut_lineage
 
 # The most common levels get an effect of their own. Rarer and unseen ones rely on their other factors.
-_FITTED_LEVELS = 2000
+_FITTED_LEVELS = 1000
 
 # Each effect is pulled towards zero as if by this many trips, which steadies rarely seen levels.
 _PRIOR_TRIPS = 5.0
 
 
-def levels(**factors: Column | Sequence[Column | str] | str) -> Column:
-    """One ``name=value`` text per factor. A factor may combine columns, and null is a value."""
-    texts = []
-    for name, factor in factors.items():
-        parts = [factor] if isinstance(factor, (Column, str)) else factor
-        texts.append(F.concat(F.lit(f"{name}="), F.struct(*parts).cast("string")))
-    return F.array(*texts)
-
-
-def label_percentile(examples: DataFrame, label: Column, fraction: float) -> float:
+def log_percentile(examples: DataFrame, logarithm: Column, fraction: float) -> float:
     """A percentile of a logarithm, to four decimals. The rounding keeps its distinct values few."""
-    counts = examples.groupBy(F.rint(label * 10_000).alias("step")).count()
+    counts = examples.groupBy(F.rint(logarithm * 10_000).alias("step")).count()
     return counts.select(F.percentile("step", fraction, F.col("count"))).first()[0] / 10_000
 
 
-def fit_ridge(examples: DataFrame, numeric: Sequence[str] = ()) -> PipelineModel:
-    """A pipeline that adds the expected ``label`` as ``prediction``."""
-    cells = cut_lineage(
-        examples.groupBy("levels", *(F.rint(F.col(name) * 10) for name in numeric)).agg(
-            F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in ("label", *numeric))
+@dataclass(frozen=True)
+class Regression:
+    """Explains the ``label`` of examples by one effect per factor, plus a slope per ``numeric`` column.
+
+    ``factors`` names the columns whose values, nulls included, together make a level of each factor.
+    The prediction is the expected label or, given a ``quantile``, one which that share stays under.
+    """
+
+    factors: Mapping[str, Sequence[str]]
+    numeric: Sequence[str] = ()
+    quantile: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.numeric and self.quantile is not None:
+            raise ValueError("A quantile is fitted from factors alone, without numeric columns")
+
+    def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
+        """Add the fitted model's ``prediction``."""
+        return model.transform(self._with_levels(examples))
+
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        """Learn from at least one example."""
+        columns = sorted({column for factor in self.factors.values() for column in factor})
+        bins = [F.rint(F.col(name) * 10) for name in self.numeric]
+        means = [F.avg(name).alias(name) for name in ("label", *self.numeric)]
+        cells = examples.groupBy(*columns, *bins).agg(F.count("*").alias("trips"), *means)
+        cells = cut_lineage(self._with_levels(cells))
+        model = self._pipeline(cells).fit(cells)
+        if self.quantile is None:
+            return model
+        expected = cut_lineage(model.transform(cells).select(*columns, "prediction"))
+        return self._raised_to_quantile(model, join_null_safe(examples, broadcast_if_small(expected), columns))
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        texts = [F.concat(F.lit(name), F.struct(*of).cast("string")) for name, of in self.factors.items()]
+        return rows.withColumn("levels", F.array(*texts))
+
+    def _pipeline(self, cells: DataFrame) -> Pipeline:
+        common = (
+            cells.select(F.explode("levels").alias("level"), "trips")
+            .groupBy("level")
+            .agg(F.sum("trips").alias("trips"))
+            .orderBy(F.desc("trips"), "level")
+            .take(_FITTED_LEVELS)
         )
-    )
-    common = (
-        cells.select(F.explode("levels").alias("level"), "trips")
-        .groupBy("level")
-        .agg(F.sum("trips").alias("trips"))
-        .orderBy(F.desc("trips"), "level")
-        .take(_FITTED_LEVELS)
-    )
-    penalty = _PRIOR_TRIPS / cells.select(F.sum("trips")).first()[0]
-    stages = [
-        CountVectorizerModel.from_vocabulary([row.level for row in common], "levels", "indicators"),
-        VectorAssembler(inputCols=["indicators", *numeric], outputCol="features"),
-        LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(cells)
-
-
-def add_upper_bound(model: PipelineModel, examples: DataFrame, fraction: float) -> PipelineModel:
-    """Extend a pipeline by an ``upper_bound`` that this ``fraction`` of the examples' labels stay under."""
-    margin = label_percentile(model.transform(examples), F.col("label") - F.col("prediction"), fraction)
-    bound = SQLTransformer(statement=f"SELECT *, prediction + {margin!r} AS upper_bound FROM __THIS__")
-    return PipelineModel([*model.stages, bound])
+        penalty = _PRIOR_TRIPS / cells.select(F.sum("trips")).first()[0]
+        return Pipeline(
+            stages=[
+                CountVectorizerModel.from_vocabulary([row.level for row in common], "levels", "indicators"),
+                VectorAssembler(inputCols=["indicators", *self.numeric], outputCol="features"),
+                LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal"),
+            ]
+        )
+
+    def _raised_to_quantile(self, model: PipelineModel, predicted: DataFrame) -> PipelineModel:
+        """The model with one more stage, which adds the margin that the wanted share of residuals keep."""
+        margin = log_percentile(predicted, F.col("label") - F.col("prediction"), self.quantile)
+        raised = f"SELECT * EXCEPT (prediction), prediction + {margin!r} AS prediction FROM __THIS__"
+        return PipelineModel([*model.stages, SQLTransformer(statement=raised)])

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
+from farelake.functions.files import file_of_month
 from farelake.models.evaluation import absolute_errors, report
-from farelake.models.regression import add_upper_bound, fit_ridge, label_percentile, levels
+from farelake.models.regression import Regression, log_percentile
 from farelake.operators.versions import months_in
 from farelake.operators.zones import BOROUGH_PAIR, ROUTE, join_pickup_zone, join_zone_pair
 from farelake.sources.tables import InputTables
@@ -21,9 +22,12 @@ from farelake.store.warehouse import Table, Warehouse
 _PLAUSIBLE_MILES = 100
 _PLAUSIBLE_MINUTES = 240
 
+_TIME_OF_WEEK = ("is_weekend", "hour_of_day")
+_LICENSEE = ("hvfhs_license_num",)
 
-def _time_of_week(moment: str) -> list[Column]:
-    return [clock.is_weekend(F.col(moment)), F.hour(moment)]
+
+def _time_of_week(moment: str) -> dict[str, Column]:
+    return {"is_weekend": clock.is_weekend(F.col(moment)), "hour_of_day": F.hour(moment)}
 
 
 def _log_miles() -> Column:
@@ -33,29 +37,30 @@ def _log_miles() -> Column:
 class TripModel(ABC):
     """What a model must say about itself to be trained, saved, applied and measured."""
 
-    # Where the scored trips go. Its last column is the model's output.
+    regression: Regression
+
+    # Where the scored trips go. Its last two columns are the true outcome and the model's output.
     table: Table
 
     @abstractmethod
     def examples(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """The trips that the model is about, with their features and ``label``."""
 
-    @abstractmethod
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        """Learn from examples."""
-
-    @abstractmethod
     def output(self) -> Column:
-        """The pipeline's result in the units that users see."""
+        """The prediction in the units that users see. By default the label is the outcome's logarithm."""
+        return F.exp("prediction")
 
-    @abstractmethod
     def metrics(self, scored: DataFrame, training: DataFrame) -> DataFrame:
-        """One row of figures on how good the scores are."""
+        """One row on how good the scores are. By default, their error and that of the training median."""
+        *_, outcome, output = scored.columns
+        median = math.exp(log_percentile(training, F.col("label"), 0.5))
+        return scored.agg(*absolute_errors(outcome, output, F.lit(median)))
 
     def score(self, address: str, examples: DataFrame) -> DataFrame:
         """Apply the pipeline that was saved at ``address``."""
         *inputs, output = self.table.schema.names
-        return PipelineModel.load(address).transform(examples).select(*inputs, self.output().alias(output))
+        predicted = self.regression.predict(PipelineModel.load(address), examples)
+        return predicted.select(*inputs, self.output().alias(output))
 
     def train_and_score(self, warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> str | None:
         """Train on all but the newest month, and store that month's scores and their metrics.
@@ -67,12 +72,14 @@ class TripModel(ABC):
         months = months_in(examples)
         if len(months) < 2:
             return None
-        is_held_out = F.col("month") == months[-1]
-        training = examples.where(~is_held_out)
+        # Compared as a file name, which the scan can skip row groups by.
+        newest_file = file_of_month(F.lit(months[-1]))
+        training = examples.where(F.col("filename") < newest_file)
+        held_out = examples.where(F.col("filename") == newest_file)
         address = f"{warehouse.root}/_models/{self.table.name}/{months[-1]}-{uuid.uuid4().hex}"
-        self.fit(training).save(address)
+        self.regression.fit(training).save(address)
         with warehouse.update() as update:
-            update.replace_table(self.table, self.score(address, examples.where(is_held_out)))
+            update.replace_table(self.table, self.score(address, held_out))
             report(update, self.table.name, self.metrics(update.read(self.table), training))
         return address
 
@@ -80,6 +87,15 @@ class TripModel(ABC):
 class DurationModel(TripModel):
     """A trip's duration: a power of its distance, times factors for its places and its time of the week."""
 
+    regression = Regression(
+        {
+            "time": _TIME_OF_WEEK,
+            "boroughs": (*BOROUGH_PAIR, "is_rush"),
+            "pickup": ("pulocationid",),
+            "dropoff": ("dolocationid",),
+        },
+        numeric=("log_miles",),
+    )
     table = Table(
         "predicted_durations",
         "pickup_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint,"
@@ -89,24 +105,10 @@ class DurationModel(TripModel):
 
     def examples(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         timed = F.col("pickup_datetime").isNotNull() & (F.col("trip_miles") > 0) & (F.col("trip_time") > 0)
-        factors = levels(
-            time=_time_of_week("pickup_datetime"),
-            boroughs=[*BOROUGH_PAIR, trip.is_rush_hour()],
-            pickup="pulocationid",
-            dropoff="dolocationid",
+        return join_zone_pair(trips.where(timed), zones, "left").withColumns(
+            _time_of_week("pickup_datetime")
+            | {"is_rush": trip.is_rush_hour(), "log_miles": _log_miles(), "label": F.log("trip_time")}
         )
-        features = {"levels": factors, "log_miles": _log_miles(), "label": F.log("trip_time")}
-        return join_zone_pair(trips.where(timed), zones, "left").withColumns(features)
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        return fit_ridge(examples, ["log_miles"])
-
-    def output(self) -> Column:
-        return F.exp("prediction")
-
-    def metrics(self, scored: DataFrame, training: DataFrame) -> DataFrame:
-        median = math.exp(label_percentile(training, F.col("label"), 0.5))
-        return scored.agg(*absolute_errors("trip_time", "predicted_seconds", F.lit(median)))
 
 
 class FareModel(TripModel):
@@ -115,6 +117,7 @@ class FareModel(TripModel):
     Place and time are left out on purpose, so that they show in how far a fare exceeds the usual one.
     """
 
+    regression = Regression({"licensee": _LICENSEE}, numeric=("log_miles", "log_minutes"))
     table = Table(
         "expected_fares",
         "pickup_datetime timestamp_ntz, pulocationid bigint, hvfhs_license_num string,"
@@ -126,27 +129,19 @@ class FareModel(TripModel):
         metered = (F.col("trip_miles") > 0) & (F.col("trip_time") > 0) & (F.col("base_passenger_fare") > 0)
         return trips.where(metered).withColumns(
             {
-                "levels": levels(licensee="hvfhs_license_num"),
                 "log_miles": _log_miles(),
                 "log_minutes": F.log1p(F.least(F.col("trip_time") / 60, F.lit(_PLAUSIBLE_MINUTES))),
                 "label": F.log("base_passenger_fare"),
             }
         )
 
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        return fit_ridge(examples, ["log_miles", "log_minutes"])
-
-    def output(self) -> Column:
-        return F.exp("prediction")
-
-    def metrics(self, scored: DataFrame, training: DataFrame) -> DataFrame:
-        median = math.exp(label_percentile(training, F.col("label"), 0.5))
-        return scored.agg(*absolute_errors("base_passenger_fare", "expected_fare", F.lit(median)))
-
 
 class MatchModel(TripModel):
     """The chance that a shared request is matched: the sum of effects of its route, time and licensee."""
 
+    regression = Regression(
+        {"time": _TIME_OF_WEEK, "licensee": _LICENSEE, "boroughs": BOROUGH_PAIR, "route": ROUTE}
+    )
     table = Table(
         "match_chances",
         "request_datetime timestamp_ntz, hvfhs_license_num string, pulocationid bigint,"
@@ -156,25 +151,18 @@ class MatchModel(TripModel):
 
     def examples(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         requests = trips.where(trip.is_shared_request() & F.col("request_datetime").isNotNull())
-        factors = levels(
-            time=_time_of_week("request_datetime"),
-            licensee="hvfhs_license_num",
-            boroughs=BOROUGH_PAIR,
-            route=ROUTE,
-        )
         matched = trip.is_shared_match()
-        features = {"levels": factors, "matched": matched, "label": matched.cast("double")}
-        return join_zone_pair(requests, zones, "left").withColumns(features)
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        return fit_ridge(examples)
+        return join_zone_pair(requests, zones, "left").withColumns(
+            _time_of_week("request_datetime") | {"matched": matched, "label": matched.cast("double")}
+        )
 
     def output(self) -> Column:
         return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
 
     def metrics(self, scored: DataFrame, training: DataFrame) -> DataFrame:
         labelled = scored.withColumn("label", F.col("matched").cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="match_probability").evaluate(labelled)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="match_probability", weightCol="count")
+        area = evaluator.evaluate(labelled.groupBy("match_probability", "label").count())
         return labelled.agg(
             F.lit(area).alias("area_under_roc"),
             F.avg("match_probability").alias("mean_probability"),
@@ -189,37 +177,39 @@ class WaitQuoteModel(TripModel):
     its borough and a quiet hour from other zones. One shared margin lifts it to the 90th percentile.
     """
 
+    regression = Regression(
+        {
+            "time": _TIME_OF_WEEK,
+            "licensee": _LICENSEE,
+            "borough": ("pickup_borough",),
+            "zone": ("pulocationid",),
+        },
+        quantile=0.9,
+    )
     table = Table(
         "wait_quotes",
         "request_datetime timestamp_ntz, pulocationid bigint, hvfhs_license_num string,"
         " wait_seconds double, quoted_seconds double",
         monthly=False,
     )
-    promised_share = 0.9
 
     def examples(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        factors = levels(
-            time=_time_of_week("request_datetime"),
-            licensee="hvfhs_license_num",
-            borough="pickup_borough",
-            zone="pulocationid",
-        )
         wait = trip.wait_seconds()
-        features = {"levels": factors, "wait_seconds": wait, "label": F.log1p(wait)}
-        return join_pickup_zone(trips.where(trip.has_wait()), zones).withColumns(features)
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        return add_upper_bound(fit_ridge(examples), examples, self.promised_share)
+        return join_pickup_zone(trips.where(trip.has_wait()), zones).withColumns(
+            _time_of_week("request_datetime") | {"wait_seconds": wait, "label": F.log1p(wait)}
+        )
 
     def output(self) -> Column:
-        return F.greatest(F.expm1("upper_bound"), F.lit(0.0))
+        return F.greatest(F.expm1("prediction"), F.lit(0.0))
 
     def metrics(self, scored: DataFrame, training: DataFrame) -> DataFrame:
+        promised = self.regression.quantile
+
         def mean_loss(quote: Column) -> Column:
             overrun = F.col("wait_seconds") - quote
-            return F.avg(F.greatest(self.promised_share * overrun, (self.promised_share - 1) * overrun))
+            return F.avg(F.greatest(promised * overrun, (promised - 1) * overrun))
 
-        flat_quote = math.expm1(label_percentile(training, F.col("label"), self.promised_share))
+        flat_quote = math.expm1(log_percentile(training, F.col("label"), promised))
         quote = F.col("quoted_seconds")
         return scored.agg(
             F.avg((F.col("wait_seconds") <= quote).cast("int")).alias("share_met"),

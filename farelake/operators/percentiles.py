@@ -1,9 +1,9 @@
 """Exact, interpolated percentiles per group, however large a group is.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task's memory, which a busy
-zone or the largest licensee cannot afford. Here a cheap count first finds the crowded groups.
+zone or the largest licensee cannot afford. So a cheap count first finds the crowded groups.
 
-* Ordinary groups are shuffled once, sorted, and the wanted ranks are read off.
+* Groups within the row limit go to Spark's aggregate as they are.
 * Crowded groups are never shuffled whole. Their values are counted in narrow bands, which shows the
   few bands that hold a wanted rank. Only those bands' distinct values are fetched. Every other band
   becomes one row carrying the band's weight, which leaves the wanted ranks as they were. Should the
@@ -12,11 +12,14 @@ zone or the largest licensee cannot afford. Here a cheap count first finds the c
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.sequences import all_rows, rows_so_far
 from farelake.session import MAX_GROUP_ROWS, cut_lineage, row_limit
 
 # Groups are counted in this many hash lanes, which bounds what the count shuffles and returns.
@@ -59,61 +62,63 @@ def exact_percentiles(
     rows = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
     crowded, ordinary = _split_lanes(rows, keys)
     if not crowded:
-        return _by_sorting(rows, keys, wanted, totals)
+        return _directly(rows, keys, wanted, totals)
     if not ordinary:
         return _by_narrowing(rows, keys, wanted, totals)
     is_crowded = _lane(keys).isin(crowded)
-    return _by_sorting(rows.where(~is_crowded), keys, wanted, totals).unionByName(
+    return _directly(rows.where(~is_crowded), keys, wanted, totals).unionByName(
         _by_narrowing(rows.where(is_crowded), keys, wanted, totals)
     )
 
 
+def percentiles_from_counts(rows: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+    """``exact_percentiles`` for values that repeat a lot, such as whole seconds.
+
+    ``rows`` is read only once, into a count per distinct value, and the rest works on those counts.
+    """
+    columns = [measure.column for measure in wanted]
+    counts = cut_lineage(rows.select(*keys, _stack(columns)).groupBy(*keys, "_measure", "_value").count())
+    return exact_percentiles(counts.withColumns(_unstack(columns)), keys, *wanted, weight="count")
+
+
 def _lane(keys: Sequence[str]) -> Column:
     return F.pmod(F.hash(*keys), F.lit(_LANES))
 
 
 def _split_lanes(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[int]]:
-    """The lanes with more rows than one task should sort, and the other lanes in use."""
+    """The lanes with more rows than one task should hold, and the other lanes in use."""
     limit = row_limit(rows.sparkSession, MAX_GROUP_ROWS)
     sizes = rows.groupBy(_lane(keys)).count().collect()
     return [lane for lane, size in sizes if size > limit], [lane for lane, size in sizes if size <= limit]
 
 
-def _running_weight(keys: Sequence[str], column: str) -> dict[str, Column]:
-    """The weight of a group's non-null values up to and including each row, and in all."""
-    ascending = Window.partitionBy(*keys).orderBy(column)
-    weight = F.sum(F.when(F.col(column).isNotNull(), F.col("_weight")))
-    start = Window.unboundedPreceding
-    return {
-        f"_through_{column}": weight.over(ascending.rowsBetween(start, Window.currentRow)),
-        f"_size_{column}": weight.over(ascending.rowsBetween(start, Window.unboundedFollowing)),
-    }
+def _weight_of(column: str) -> Column:
+    """The total weight of the rows in which ``column`` is not null."""
+    return F.sum(F.when(F.col(column).isNotNull(), F.col("_weight")).otherwise(0))
 
 
-def _position(column: str, fraction: float) -> Column:
-    return fraction * (F.col(f"_size_{column}") - 1)
-
-
-def _interpolate(column: str, fraction: float) -> Column:
-    position = _position(column, fraction)
-    below, above = (
-        F.min(F.when(F.col(f"_through_{column}") > rank, F.col(column).cast("double")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
-
-
-def _by_sorting(
+def _directly(
     rows: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], totals: Sequence[Column]
 ) -> DataFrame:
-    running, results = {}, []
+    results = []
     for measure in wanted:
-        running |= _running_weight(keys, measure.column)
-        for name, fraction in measure.fractions.items():
-            results.append(_interpolate(measure.column, fraction).alias(name))
+        found = F.percentile(measure.column, list(measure.fractions.values()), F.col("_weight"))
+        results += [found[index].alias(name) for index, name in enumerate(measure.fractions)]
         if measure.count:
-            results.append(F.coalesce(F.max(f"_size_{measure.column}"), F.lit(0)).alias(measure.count))
-    return rows.withColumns(running).groupBy(*keys).agg(*results, *totals)
+            results.append(_weight_of(measure.column).alias(measure.count))
+    # Spark sorts by the keys for this aggregate, and a leading hash settles most comparisons at once.
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*results, *totals).drop("_hash")
+
+
+def _stack(columns: Sequence[str]) -> Column:
+    """One row per column, holding the column's number as ``_measure`` and its ``_value``."""
+    values = F.array(*(F.col(column).cast("double") for column in columns))
+    return F.posexplode(values).alias("_measure", "_value")
+
+
+def _unstack(columns: Sequence[str]) -> dict[str, Column]:
+    """Each stacked value back under its column's name, with the other columns null."""
+    return {column: F.when(F.col("_measure") == at, F.col("_value")) for at, column in enumerate(columns)}
 
 
 def _by_narrowing(
@@ -121,18 +126,14 @@ def _by_narrowing(
 ) -> DataFrame:
     columns = [measure.column for measure in wanted]
     fractions = sorted({fraction for measure in wanted for fraction in measure.fractions.values()})
-    stacked = F.posexplode(F.array(*(F.col(column).cast("double") for column in columns)))
-    values = rows.select(*keys, "_weight", stacked.alias("_measure", "_value"))
+    values = rows.select(*keys, "_weight", _stack(columns))
     series = [*keys, "_measure"]
     for resolution in _RESOLUTIONS:
         values = cut_lineage(_collapse_idle_bands(values, series, fractions, resolution))
         still_crowded, _ = _split_lanes(values, series)
         if not still_crowded:
             break
-    unstacked = values.withColumns(
-        {column: F.when(F.col("_measure") == index, F.col("_value")) for index, column in enumerate(columns)}
-    )
-    result = _by_sorting(unstacked, keys, wanted, ())
+    result = _directly(values.withColumns(_unstack(columns)), keys, wanted, ())
     return join_null_safe(result, rows.groupBy(*keys).agg(*totals), keys) if totals else result
 
 
@@ -142,27 +143,28 @@ def _band(value: Column, resolution: float) -> Column:
     return F.when(value > 0, level).when(value < 0, -level).when(value == 0, 0)
 
 
+def _holds_rank(series: Sequence[str], fractions: Sequence[float]) -> Column:
+    """Whether a band covers one of the ranks that the percentiles of its series lie between."""
+    ascending = Window.partitionBy(*series).orderBy("_band")
+    through = _weight_of("_band").over(rows_so_far(ascending))
+    last_rank = _weight_of("_band").over(all_rows(ascending)) - 1
+    before = through - F.col("_weight")
+    positions = [fraction * last_rank for fraction in fractions]
+    return reduce(or_, [(through > F.floor(at)) & (before <= F.ceil(at)) for at in positions])
+
+
 def _collapse_idle_bands(
     values: DataFrame, series: Sequence[str], fractions: Sequence[float], resolution: float
 ) -> DataFrame:
     """Far fewer weighted values that have the same percentiles at ``fractions``."""
     band_key = [*series, "_band"]
     banded = values.withColumn("_band", _band(F.col("_value"), resolution))
-    through = F.col("_through__band")
-    holds_rank = F.lit(False)
-    for fraction in fractions:
-        position = _position("_band", fraction)
-        holds_rank |= (through > F.floor(position)) & (through - F.col("_weight") <= F.ceil(position))
+    is_needed = _holds_rank(series, fractions) & (F.col("_low") < F.col("_high"))
     bands = cut_lineage(
         banded.groupBy(*band_key)
         .agg(F.sum("_weight").alias("_weight"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .withColumns(_running_weight(series, "_band"))
-        .select(
-            *band_key,
-            "_weight",
-            F.col("_low").alias("_value"),
-            F.coalesce(holds_rank & (F.col("_low") < F.col("_high")), F.lit(False)).alias("_needed"),
-        )
+        .withColumns({"_value": F.col("_low"), "_needed": is_needed.eqNullSafe(True)})
+        .select(*band_key, "_weight", "_value", "_needed")
     )
     needed = broadcast_if_small(bands.where("_needed").select(*band_key))
     # Spark moves a broadcast semi-join below this aggregate; a shuffled one gets distinct values only.

@@ -18,6 +18,11 @@ def rows_before(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def all_rows(order: WindowSpec) -> WindowSpec:
+    """The frame of the whole partition, which shares its sort with the other frames on ``order``."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, sums: Mapping[str, str]
 ) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import trip
-from farelake.operators.percentiles import Percentiles, exact_percentiles
+from farelake.functions.files import file_of_month
+from farelake.operators.percentiles import Percentiles, exact_percentiles, percentiles_from_counts
 from farelake.operators.versions import with_month
 from farelake.operators.zones import BOROUGH_PAIR, ZONE_PAIR, join_pickup_zone, join_zone_pair
 from farelake.plans.aggregate import Aggregate, build_state
-from farelake.session import cut_lineage
 
 # A fare cell. It goes by the zone's name, so ids that share a name share their cells.
 FARE_CELL = ("pickup_zone", "hour_of_day", "day_of_week")
 
+_MEDIAN_FARE = Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5}, count="trip_count")
+
 
 def trip_count() -> Column:
     """The number of rows in a group, as ``trip_count``."""
@@ -35,9 +37,9 @@ def pay_sums() -> list[Column]:
 
 
 def _count_values_by_zone(trips: DataFrame, zones: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Trips per file, pickup id and ``values``. Names are joined on afterwards, to stay out of the shuffle."""
-    counted = trips.withColumns(values).groupBy("filename", "pulocationid", *values).agg(trip_count())
-    return with_month(join_pickup_zone(counted, zones)).withColumnRenamed("pulocationid", "location_id")
+    """Trips per month, pickup id and ``values``. Names are joined on last, to stay out of the shuffle."""
+    counted = trips.withColumns(values).groupBy("month", "pulocationid", *values).agg(trip_count())
+    return join_pickup_zone(counted, zones).withColumnRenamed("pulocationid", "location_id")
 
 
 def count_fare_values(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -57,8 +59,12 @@ def median_fares(trips: DataFrame, zones: DataFrame, per: Sequence[str] = ("mont
     priced = join_pickup_zone(trips.where(trip.is_priced()), zones).withColumns(
         trip.time_parts() | {"dollars_per_mile": trip.dollars_per_mile()}
     )
-    median = Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5}, count="trip_count")
-    return exact_percentiles(priced, [*FARE_CELL, *per], median)
+    return exact_percentiles(priced, [*FARE_CELL, *per], _MEDIAN_FARE)
+
+
+def pool_fares(fare_values: DataFrame) -> DataFrame:
+    """What ``median_fares`` gives, taken from stored fare counts instead of the trips."""
+    return exact_percentiles(fare_values, [*FARE_CELL, "month"], _MEDIAN_FARE, weight="trip_count")
 
 
 def count_shared_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -77,17 +83,15 @@ def total_pay(trips: DataFrame) -> DataFrame:
 
 def median_rush_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The exact median duration and the number of rush-hour trips per file and directed borough pair."""
-    keys = [*BOROUGH_PAIR, "filename"]
     rush = join_zone_pair(trips.where(trip.is_timed_rush_trip()), zones)
-    durations = cut_lineage(rush.groupBy(*keys, "trip_time").agg(trip_count()))
     median = Percentiles("trip_time", {"median_time": 0.5}, count="sample_size")
-    return with_month(exact_percentiles(durations, keys, median, weight="trip_count"))
+    return with_month(percentiles_from_counts(rush, [*BOROUGH_PAIR, "filename"], median))
 
 
 FARE_VALUES = Aggregate(
     "fare_values",
-    "filename string, location_id bigint, hour_of_day int, day_of_week int, pickup_zone string,"
-    " pickup_borough string, dollars_per_mile double, trip_count bigint, month string",
+    "month string, location_id bigint, hour_of_day int, day_of_week int, pickup_zone string,"
+    " pickup_borough string, dollars_per_mile double, trip_count bigint",
     plan=count_fare_values,
 )
 FARE_MEDIANS = Aggregate(
@@ -99,8 +103,8 @@ FARE_MEDIANS = Aggregate(
 )
 WAIT_VALUES = Aggregate(
     "wait_values",
-    "filename string, location_id bigint, hour_of_day int, pickup_zone string,"
-    " wait_seconds double, trip_count bigint, month string",
+    "month string, location_id bigint, hour_of_day int, pickup_zone string,"
+    " wait_seconds double, trip_count bigint",
     sorted_by=("hour_of_day",),
     plan=count_wait_values,
 )
@@ -125,7 +129,8 @@ RUSH_MEDIANS = Aggregate(
     plan=median_rush_times,
 )
 
-MONTHLY_AGGREGATES = (FARE_VALUES, FARE_MEDIANS, WAIT_VALUES, SHARED_COUNTS, PAY_TOTALS, RUSH_MEDIANS)
+# One per question, in the order of the questions.
+MONTHLY_AGGREGATES = (FARE_VALUES, WAIT_VALUES, SHARED_COUNTS, PAY_TOTALS, RUSH_MEDIANS)
 
 
 def as_value_lists(distribution: DataFrame, value: str, name: str) -> DataFrame:
@@ -137,7 +142,8 @@ def as_value_lists(distribution: DataFrame, value: str, name: str) -> DataFrame:
     keys = [column for column in distribution.columns if column not in (value, "trip_count", "month")]
     runs = F.sort_array(F.collect_list(F.struct(value, "trip_count")))
     repeated = F.transform(runs, lambda run: F.array_repeat(run[value], run["trip_count"].cast("int")))
-    return distribution.groupBy(*keys).agg(F.flatten(repeated).alias(name))
+    lists = distribution.groupBy(*keys, "month").agg(F.flatten(repeated).alias(name))
+    return lists.select(file_of_month(F.col("month")).alias("filename"), *keys, name)
 
 
 def _stored(spark: SparkSession, data_dir: str, aggregate: Aggregate) -> DataFrame:

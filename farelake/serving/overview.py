@@ -20,9 +20,6 @@ DRILLDOWN = Table(
     compact=True,
 )
 
-_MEDIAN_FARE = Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5})
-_P90_WAIT = Percentiles("wait_seconds", {"p90_wait": 0.9})
-
 # The columns that tell the areas of each level apart.
 _AREA_LEVELS = {"city": (), "borough": ("pickup_borough",), "zone": ("pickup_borough", "pickup_zone")}
 
@@ -39,30 +36,37 @@ def drilldown_views(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, median fare per mile and p90 wait of the city, each borough and each zone, by month and overall.
 
     Percentiles cannot be rolled up from finer ones, but counts per value can. So the trips are read
-    once, into such counts for fares and for waits, and every view is taken from those.
+    once, into such counts for fares and for waits, and every view is taken from those. A constant
+    third measure counts the trips that may have neither.
     """
-    measures = F.posexplode(F.array(trip.dollars_per_mile(), trip.wait_seconds())).alias("measure", "value")
+    measures = {"any": F.lit(0.0), "fare": trip.dollars_per_mile(), "wait": trip.wait_seconds()}
+    stacked = F.posexplode(F.array(*measures.values())).alias("measure", "value")
     counts = cut_lineage(
-        trips.select("month", "pulocationid", measures)
+        trips.select("month", "pulocationid", stacked)
         .groupBy("month", "pulocationid", "measure", "value")
         .agg(F.count("*").alias("trips"))
     )
-    is_fare = F.col("measure") == 0
     views = join_pickup_zone(counts, zones).select(
         F.explode(F.array("month", F.lit(ALL_MONTHS))).alias("month"),
         F.inline(F.array(*map(_area, _AREA_LEVELS))),
-        F.when(is_fare, F.col("value")).alias(_MEDIAN_FARE.column),
-        F.when(~is_fare, F.col("value")).alias(_P90_WAIT.column),
         "measure",
+        "value",
         "trips",
     )
-    return exact_percentiles(
-        views,
-        ["pickup_zone", "pickup_borough", "area_level", "month"],
-        _MEDIAN_FARE,
-        _P90_WAIT,
-        weight="trips",
-        totals=[F.sum(F.when(is_fare, F.col("trips"))).alias("trip_count")],
+    view = ["month", "area_level", *_AREA_LEVELS["zone"]]
+    spread = Percentiles("value", {"p50": 0.5, "p90": 0.9}, count="trips")
+
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == list(measures).index(measure), F.col(column)))
+
+    return (
+        exact_percentiles(views, [*view, "measure"], spread, weight="trips")
+        .groupBy(*view)
+        .agg(
+            of("any", "trips").alias("trip_count"),
+            of("fare", "p50").alias("median_dollars_per_mile"),
+            of("wait", "p90").alias("p90_wait"),
+        )
     )
 
 
@@ -81,8 +85,8 @@ def score_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     scores = exact_percentiles(
         measured,
         ["locationid"],
-        _MEDIAN_FARE,
-        _P90_WAIT,
+        Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5}),
+        Percentiles("wait_seconds", {"p90_wait": 0.9}),
         Percentiles("rush_time", {"median_rush_time": 0.5}),
         totals=[
             trip_count(),

@@ -93,7 +93,8 @@ def live_morning_waits(trips: DataFrame, zones: DataFrame, hour: int = trip.MORN
             counts = update.read(MORNING_WAIT_VALUES, months)
             update.replace_months(MORNING_WAITS, pool_waits(counts, ["pickup_zone", "month"]))
 
-    return LiveTable(MORNING_WAITS, trips.where(trip.pickup_hour() == hour), "append", apply)
+    needed = trips.select("month", "pulocationid", "request_datetime", "pickup_datetime")
+    return LiveTable(MORNING_WAITS, needed.where(trip.pickup_hour() == hour), "append", apply)
 
 
 def live_match_rates(trips: DataFrame, zones: DataFrame, days: int = SHARED_RIDE_DAYS) -> LiveTable:

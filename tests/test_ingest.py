@@ -50,7 +50,7 @@ def assert_equals_fresh_build(warehouse, bucket, extras=()):
     fresh = Warehouse(warehouse.spark, f"{warehouse.root}-fresh")
     init_state(fresh, extras)
     sync(fresh, bucket)
-    for table in (*MONTHLY_AGGREGATES, *extras, WAIT_CACHE, LEDGER):
+    for table in (*MONTHLY_AGGREGATES, *extras, FARE_MEDIANS, WAIT_CACHE, LEDGER):
         assert_same_rows(warehouse.read(table).drop("processed_at"), fresh.read(table).drop("processed_at"))
 
 
@@ -80,7 +80,8 @@ def test_a_correction_without_rows_clears_its_month_everywhere(warehouse, bucket
     put_drop(folder, "2024-10", [])
     report = sync(warehouse, bucket)
     assert tuples(report.where("outcome = 'updated'").select("trip_count", "gross_fare")) == [(0, None)]
-    assert {tuple(warehouse.snapshot().months(table)) for table in ALL_AGGREGATES} == {("2024-09",)}
+    for table in (*ALL_AGGREGATES, FARE_MEDIANS):
+        assert warehouse.snapshot().months(table) == ["2024-09"]
     assert tuples(warehouse.read(WAIT_CACHE).select("end_month", "sample_size")) == [("2024-09", 3)]
 
 
@@ -109,7 +110,7 @@ def test_a_file_that_left_the_bucket_keeps_its_state(spark, warehouse, bucket, t
     assert warehouse.snapshot().months(PAY_TOTALS) == ["2024-09", "2024-10", "2024-11"]
 
 
-@pytest.mark.parametrize("last_step", ["write_aggregates", "record_ingested"])
+@pytest.mark.parametrize("last_step", ["write_aggregates", "refresh_views", "record_ingested"])
 def test_a_restart_redoes_only_the_half_written_file(spark, warehouse, bucket, monkeypatch, last_step):
     step = getattr(load, last_step)
 

@@ -40,7 +40,7 @@ def test_percentiles_interpolate(spark):
     assert_same_rows(result, [("a", 25.0, 79.0, 4)])
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 100, 0], ids=["sorted", "mixed", "all narrowed"])
+@pytest.mark.parametrize("limit", [1_000_000, 100, 0], ids=["direct", "mixed", "all narrowed"])
 @pytest.mark.parametrize("weight", [None, "copies"])
 def test_percentiles_equal_numpy_by_every_route(spark, limit, weight):
     rows = hard_distributions()
@@ -65,20 +65,20 @@ def test_percentiles_equal_numpy_by_every_route(spark, limit, weight):
         np.testing.assert_allclose(np.array(found[name][:5], float), expected, rtol=1e-12, err_msg=str(name))
 
 
-def test_a_crowded_group_is_cut_down_before_it_is_sorted(spark, monkeypatch):
-    sorted_rows = []
-    by_sorting = percentiles._by_sorting
+def test_a_crowded_group_is_cut_down_before_one_task_gets_it(spark, monkeypatch):
+    gathered_rows = []
+    directly = percentiles._directly
 
     def counting(rows, *rest):
-        sorted_rows.append(rows.count())
-        return by_sorting(rows, *rest)
+        gathered_rows.append(rows.count())
+        return directly(rows, *rest)
 
-    monkeypatch.setattr(percentiles, "_by_sorting", counting)
+    monkeypatch.setattr(percentiles, "_directly", counting)
     nearly_equal = spark.range(400_001).select(F.lit("hot").alias("zone"), (600 + F.col("id") / 1e6).alias("v"))
     with settings(spark, {MAX_GROUP_ROWS: 10_000}):
         result = exact_percentiles(nearly_equal, ["zone"], Percentiles("v", {"p50": 0.5}))
     assert tuples(result) == [("hot", 600.2)]
-    assert sum(sorted_rows) <= 10_000
+    assert sum(gathered_rows) <= 10_000
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(100, True), (99, False)])
