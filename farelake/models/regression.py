@@ -1,21 +1,27 @@
-"""Ridge regression on trip features, as an MLlib pipeline that can be saved and loaded.
+"""Ridge regression on trip features: fitted by MLlib, kept as a table of effects, applied by joins.
 
 Examples that look alike are merged into weighted cells first, and the fit is solved in closed form
 from one pass over the cells. So training costs one aggregation of the trips, and has no randomness.
+Scoring adds up looked-up effects in generated code, without building a feature vector per trip.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import cut_lineage
 
+# A fitted model: one row per level of each factor, and one without a level per slope and for the intercept.
+EFFECT_COLUMNS = "term string, level string, level_id bigint, effect double"
+_INTERCEPT = "intercept"
+
 # The most common levels get an effect of their own. Rarer and unseen ones rely on their other factors.
 _FITTED_LEVELS = 1000
 
@@ -41,50 +47,66 @@ class Regression:
     numeric: Sequence[str] = ()
     quantile: float | None = None
 
-    def __post_init__(self) -> None:
-        if self.numeric and self.quantile is not None:
-            raise ValueError("A quantile is fitted from factors alone, without numeric columns")
-
-    def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
-        """Add the fitted model's ``prediction``."""
-        return model.transform(self._with_levels(examples))
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        """Learn from at least one example."""
+    def fit(self, examples: DataFrame) -> DataFrame:
+        """Learn the effects from at least one example."""
         columns = sorted({column for factor in self.factors.values() for column in factor})
         bins = [F.rint(F.col(name) * 10) for name in self.numeric]
         means = [F.avg(name).alias(name) for name in ("label", *self.numeric)]
-        cells = examples.groupBy(*columns, *bins).agg(F.count("*").alias("trips"), *means)
-        cells = cut_lineage(self._with_levels(cells))
-        model = self._pipeline(cells).fit(cells)
-        if self.quantile is None:
-            return model
-        expected = cut_lineage(model.transform(cells).select(*columns, "prediction"))
-        return self._raised_to_quantile(model, join_null_safe(examples, broadcast_if_small(expected), columns))
-
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        texts = [F.concat(F.lit(name), F.struct(*of).cast("string")) for name, of in self.factors.items()]
-        return rows.withColumn("levels", F.array(*texts))
-
-    def _pipeline(self, cells: DataFrame) -> Pipeline:
-        common = (
-            cells.select(F.explode("levels").alias("level"), "trips")
-            .groupBy("level")
+        cells = cut_lineage(examples.groupBy(*columns, *bins).agg(F.count("*").alias("trips"), *means))
+        levels = self._common_levels(cells)
+        solution = self._solve(cells, levels)
+        terms = [level.asDict() for level in levels] + [{"term": name} for name in (*self.numeric, _INTERCEPT)]
+        fitted = [*solution.coefficients.toArray(), solution.intercept]
+        rows = pa.Table.from_pylist([term | {"effect": effect} for term, effect in zip(terms, fitted, strict=True)])
+        effects = examples.sparkSession.createDataFrame(rows, EFFECT_COLUMNS).coalesce(1)
+        return effects if self.quantile is None else self._raised_to_quantile(effects, examples)
+
+    def predict(self, effects: DataFrame, examples: DataFrame) -> DataFrame:
+        """Add the ``prediction`` that the effects make for each example."""
+        constants = dict(effects.where(F.col("level_id").isNull()).select("term", "effect").collect())
+        lookup = broadcast_if_small(effects.select("level_id", "effect"))
+        slopes = [constants[name] * F.col(name) for name in self.numeric]
+        examples = examples.withColumn("prediction", sum(slopes, F.lit(constants[_INTERCEPT])))
+        for factor in self.factors:
+            examples = (
+                examples.join(lookup, self._level_id(factor) == F.col("level_id"), "left")
+                .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
+                .drop(*lookup.columns)
+            )
+        return examples
+
+    def _level_id(self, factor: str) -> Column:
+        columns = self.factors[factor]
+        return F.xxhash64(F.lit(factor), *columns, *map(F.isnull, columns))
+
+    def _common_levels(self, cells: DataFrame) -> list[Row]:
+        levels = [
+            F.struct(F.lit(factor), F.struct(*columns).cast("string"), self._level_id(factor))
+            for factor, columns in self.factors.items()
+        ]
+        level = ["term", "level", "level_id"]
+        return (
+            cells.select(F.inline(F.array(*levels)).alias(*level), "trips")
+            .groupBy(*level)
             .agg(F.sum("trips").alias("trips"))
-            .orderBy(F.desc("trips"), "level")
+            .orderBy(F.desc("trips"), *level)
+            .drop("trips")
             .take(_FITTED_LEVELS)
         )
-        penalty = _PRIOR_TRIPS / cells.select(F.sum("trips")).first()[0]
-        return Pipeline(
-            stages=[
-                CountVectorizerModel.from_vocabulary([row.level for row in common], "levels", "indicators"),
-                VectorAssembler(inputCols=["indicators", *self.numeric], outputCol="features"),
-                LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal"),
-            ]
-        )
 
-    def _raised_to_quantile(self, model: PipelineModel, predicted: DataFrame) -> PipelineModel:
-        """The model with one more stage, which adds the margin that the wanted share of residuals keep."""
-        margin = log_percentile(predicted, F.col("label") - F.col("prediction"), self.quantile)
-        raised = f"SELECT * EXCEPT (prediction), prediction + {margin!r} AS prediction FROM __THIS__"
-        return PipelineModel([*model.stages, SQLTransformer(statement=raised)])
+    def _solve(self, cells: DataFrame, levels: Sequence[Row]) -> LinearRegressionModel:
+        """The fit, whose coefficients are those of ``levels`` and then those of the numeric columns."""
+        penalty = _PRIOR_TRIPS / cells.select(F.sum("trips")).first()[0]
+        stages = [
+            CountVectorizerModel.from_vocabulary([str(level.level_id) for level in levels], "levels", "indicators"),
+            VectorAssembler(inputCols=["indicators", *self.numeric], outputCol="features"),
+            LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal"),
+        ]
+        level_ids = F.array(*map(self._level_id, self.factors)).cast("array<string>")
+        return Pipeline(stages=stages).fit(cells.withColumn("levels", level_ids)).stages[-1]
+
+    def _raised_to_quantile(self, effects: DataFrame, examples: DataFrame) -> DataFrame:
+        """The effects with the intercept raised by the margin that the wanted share of residuals keep."""
+        residual = F.col("label") - F.col("prediction")
+        margin = log_percentile(self.predict(effects, examples), residual, self.quantile)
+        return effects.withColumn("effect", F.col("effect") + F.when(F.col("term") == _INTERCEPT, margin).otherwise(0))

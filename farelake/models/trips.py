@@ -1,10 +1,8 @@
 """Models of a single trip. Each learns from the earlier months and is scored on the newest."""
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +10,11 @@ from pyspark.sql import functions as F
 from farelake.functions import clock, trip
 from farelake.functions.files import file_of_month
 from farelake.models.evaluation import absolute_errors, report
-from farelake.models.regression import Regression, log_percentile
+from farelake.models.regression import EFFECT_COLUMNS, Regression, log_percentile
 from farelake.operators.versions import months_in
 from farelake.operators.zones import BOROUGH_PAIR, ROUTE, join_pickup_zone, join_zone_pair
 from farelake.sources.tables import InputTables
-from farelake.store.warehouse import Table, Warehouse
+from farelake.store.warehouse import Snapshot, Table, Warehouse
 
 # As inputs, longer distances and durations are taken for meter faults and count as these.
 _PLAUSIBLE_MILES = 100
@@ -42,6 +40,11 @@ class TripModel(ABC):
     # Where the scored trips go. Its last two columns are the true outcome and the model's output.
     table: Table
 
+    @property
+    def effects(self) -> Table:
+        """Where the trained model is kept."""
+        return Table(f"{self.table.name}_effects", EFFECT_COLUMNS, monthly=False)
+
     @abstractmethod
     def examples(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """The trips that the model is about, with their features and ``label``."""
@@ -56,32 +59,30 @@ class TripModel(ABC):
         median = math.exp(log_percentile(training, F.col("label"), 0.5))
         return scored.agg(*absolute_errors(outcome, output, F.lit(median)))
 
-    def score(self, address: str, examples: DataFrame) -> DataFrame:
-        """Apply the pipeline that was saved at ``address``."""
+    def score(self, state: Snapshot, examples: DataFrame) -> DataFrame:
+        """Apply the model as it is stored."""
         *inputs, output = self.table.schema.names
-        predicted = self.regression.predict(PipelineModel.load(address), examples)
+        predicted = self.regression.predict(state.read(self.effects), examples)
         return predicted.select(*inputs, self.output().alias(output))
 
-    def train_and_score(self, warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> str | None:
-        """Train on all but the newest month, and store that month's scores and their metrics.
+    def train_and_score(self, warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> None:
+        """Train on all but the newest month, and store the model, that month's scores and their metrics.
 
-        Scoring uses the saved copy, whose address is returned, so what is measured is what would ship.
-        With no earlier month to learn from, nothing is stored.
+        Scoring uses the stored copy, so what is measured is what would ship. With no earlier month to
+        learn from, nothing is stored.
         """
         examples = self.examples(trips, zones)
         months = months_in(examples)
         if len(months) < 2:
-            return None
+            return
         # Compared as a file name, which the scan can skip row groups by.
         newest_file = file_of_month(F.lit(months[-1]))
         training = examples.where(F.col("filename") < newest_file)
         held_out = examples.where(F.col("filename") == newest_file)
-        address = f"{warehouse.root}/_models/{self.table.name}/{months[-1]}-{uuid.uuid4().hex}"
-        self.regression.fit(training).save(address)
         with warehouse.update() as update:
-            update.replace_table(self.table, self.score(address, held_out))
+            update.replace_table(self.effects, self.regression.fit(training))
+            update.replace_table(self.table, self.score(update, held_out))
             report(update, self.table.name, self.metrics(update.read(self.table), training))
-        return address
 
 
 class DurationModel(TripModel):
