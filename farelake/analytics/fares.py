@@ -11,7 +11,7 @@ from farelake.operators.percentiles import Percentiles, exact_percentiles
 from farelake.operators.ranking import comparable, top_k_within
 from farelake.operators.sequences import merge_runs
 from farelake.operators.zones import ROUTE, join_pickup_zone, join_zone_pair
-from farelake.plans.monthly import FARE_CELL, median_fares, trip_count
+from farelake.plans.monthly import FARE_CELL, fare_values, median_fares, trip_count
 from farelake.serving.questions import HOTSPOT_CELLS, dearest_cell_first
 from farelake.session import cut_lineage
 from farelake.sources.tables import InputTables
@@ -99,7 +99,7 @@ def find_fare_outliers(
 def persistent_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fare hotspots are lasting: how many months, and how many running, a cell made the top 100."""
     tables = InputTables(spark, data_dir)
-    return hotspot_records(median_fares(tables.trips, tables.zone_lookup))
+    return hotspot_records(median_fares(fare_values(tables.trips, tables.zone_lookup)))
 
 
 def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

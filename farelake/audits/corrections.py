@@ -15,7 +15,7 @@ from farelake.operators.versions import (
     rows_of,
     with_month,
 )
-from farelake.plans.monthly import FARE_CELL, median_fares, trip_count
+from farelake.plans.monthly import FARE_CELL, fare_values, median_fares, trip_count
 from farelake.serving.questions import HOTSPOT_CELLS, dearest_cell_first
 from farelake.session import cut_lineage
 from farelake.sources.tables import InputTables
@@ -102,7 +102,7 @@ def summarize_changes(changes: DataFrame, chain: DataFrame) -> DataFrame:
 def hotspot_moves(before: DataFrame, after: DataFrame, zones: DataFrame, k: int = HOTSPOT_CELLS) -> DataFrame:
     """The rank and median, in both sets of trips, of each cell that makes its month's top ``k`` in either."""
     both = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
-    cells = median_fares(both, zones, per=["month", "side"])
+    cells = median_fares(fare_values(both, zones), per=["month", "side"])
     ranked = rank_within(cells, ["month", "side"], dearest_cell_first(), "rank")
     side_by_side = [
         F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{name}_{side}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelake.functions import clock, trip
 from farelake.operators.zones import flag_known_zones
 from farelake.plans.monthly import trip_count
-from farelake.schemas import TRIP_COLUMNS
 from farelake.sources.tables import InputTables
 
 
@@ -62,29 +61,33 @@ def count_exclusions(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def count_filings(trips: DataFrame) -> DataFrame:
     """Rows per file month and pickup month: trips first filed there, filed before, or surplus copies.
 
-    Trips have no id, so rows are the same trip if all their columns agree. They are shuffled once, on
-    those columns, and copies collapse beforehand into the set of months in which they were filed.
+    Trips have no id, so rows are the same trip if all their columns agree. Only their fingerprints are
+    shuffled, and copies collapse beforehand into the set of months in which they were filed.
     """
-    cell = ["file_month", "pickup_month"]
-    pickup_month = clock.month_of(F.col("pickup_datetime")).alias("pickup_month")
+    rows = trips.withColumns({"picked_up_in": F.trunc(trip.pickup_date(), "month"), **trip.fingerprint()})
     filings = (
-        trips.groupBy(F.xxhash64(*TRIP_COLUMNS), *TRIP_COLUMNS)
+        rows.groupBy(*trip.FINGERPRINT, "picked_up_in")
         .agg(F.sort_array(F.collect_set("month")).alias("months"))
-        .select(pickup_month, F.posexplode("months").alias("earlier_filings", "file_month"))
+        .select("picked_up_in", F.posexplode("months").alias("earlier_filings", "month"))
     )
-    rows = trips.select(pickup_month, F.col("month").alias("file_month"))
-    earlier = F.col("earlier_filings")
-    lateness = clock.month_number(F.col("file_month")) - clock.month_number(F.col("pickup_month"))
+    earlier, pickup_month = F.col("earlier_filings"), clock.month_of(F.col("picked_up_in"))
     return (
-        filings.unionByName(rows, allowMissingColumns=True)
-        .groupBy(*cell)
+        filings.unionByName(rows.select("picked_up_in", "month"), allowMissingColumns=True)
+        .groupBy("month", "picked_up_in")
         .agg(
-            lateness.alias("months_late"),
             F.count_if(earlier.isNull()).alias("row_count"),
             F.count_if(earlier == 0).alias("first_filed"),
             F.count_if(earlier > 0).alias("refiled"),
         )
-        .withColumn("repeated", F.col("row_count") - F.col("first_filed") - F.col("refiled"))
+        .select(
+            F.col("month").alias("file_month"),
+            pickup_month.alias("pickup_month"),
+            (clock.month_number(F.col("month")) - clock.month_number(pickup_month)).alias("months_late"),
+            "row_count",
+            "first_filed",
+            "refiled",
+            (F.col("row_count") - F.col("first_filed") - F.col("refiled")).alias("repeated"),
+        )
     )
 
 

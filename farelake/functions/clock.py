@@ -54,18 +54,14 @@ def duration(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(int(length.total_seconds())))
 
 
-def _exact_seconds_between(earlier: Column, later: Column) -> Column:
-    return (later - earlier).cast("decimal(18, 6)")
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Elapsed whole microseconds."""
+    return F.call_function("div", later - earlier, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds, fractions kept."""
-    return _exact_seconds_between(earlier, later).cast("double")
-
-
-def micros_between(earlier: Column, later: Column) -> Column:
-    """Elapsed whole microseconds."""
-    return (_exact_seconds_between(earlier, later) * MICROS_PER_SECOND).cast("bigint")
+    return micros_between(earlier, later) / MICROS_PER_SECOND
 
 
 def time_slot(moment: Column, length: timedelta) -> Column:

@@ -22,39 +22,45 @@ logger = logging.getLogger(__name__)
 FILES_PER_COMMIT = 12
 
 
-def _ingest_together(warehouse: Warehouse, bucket: Bucket, drops: Sequence[Drop]) -> dict[str, str]:
-    """Ingest the drops in one go. If that fails, take them singly, so that one cannot block the rest."""
-    try:
-        ingest(warehouse, drops, bucket.read(drops), bucket.zone_lookup())
-    except SPARK_FAILURES as failure:
-        if len(drops) == 1:
-            return {drops[0].filename: describe_failure(failure)}
-        failures = {}
-        for drop in drops:
-            failures |= _ingest_together(warehouse, bucket, [drop])
-        return failures
-    return {}
+def _drops_in(versions: DataFrame) -> list[Drop]:
+    """The versions that are of monthly trip files, oldest month first. Expects one version per file."""
+    monthly = versions.where(names_a_month(F.col("filename"))).select(*Drop._fields)
+    return sorted(Drop(*row) for row in monthly.collect())
+
+
+def _leave_due(filename: str, reason: str) -> None:
+    logger.warning("Could not ingest %s, which stays due: %s", filename, reason)
+
+
+def _readable(bucket: Bucket, drops: Sequence[Drop]) -> list[Drop]:
+    faults = bucket.faults(drops) if drops else {}
+    for filename, fault in faults.items():
+        _leave_due(filename, fault)
+    return [drop for drop in drops if drop.filename not in faults]
 
 
 def ingest_from(
-    warehouse: Warehouse, bucket: Bucket, due: DataFrame, files_per_commit: int = FILES_PER_COMMIT
+    warehouse: Warehouse, bucket: Bucket, drops: Sequence[Drop], files_per_commit: int = FILES_PER_COMMIT
 ) -> list[Drop]:
-    """Ingest the versions in ``due``, one per file, and return those that succeeded.
+    """Ingest the drops a batch at a time, and return those that succeeded.
 
-    A file that fails is logged and gets no ledger entry, so the next cycle finds it due again.
+    A batch that fails is taken file by file, so that one cannot block the rest. A file that fails is
+    logged and gets no ledger entry, so the next cycle finds it due again.
     """
-    monthly = due.where(names_a_month(F.col("filename"))).select(*Drop._fields)
-    drops = sorted(Drop(*row) for row in monthly.collect())
-    failures = bucket.faults(drops) if drops else {}
-    readable = [drop for drop in drops if drop.filename not in failures]
-    for start in range(0, len(readable), files_per_commit):
-        failures |= _ingest_together(warehouse, bucket, readable[start : start + files_per_commit])
-    for drop in drops:
-        if drop.filename in failures:
-            logger.warning("Could not ingest %s, which stays due: %s", drop.filename, failures[drop.filename])
+    ingested = []
+    for start in range(0, len(drops), files_per_commit):
+        batch = drops[start : start + files_per_commit]
+        try:
+            ingest(warehouse, batch, bucket.read(batch), bucket.zone_lookup())
+        except SPARK_FAILURES as failure:
+            if len(batch) > 1:
+                ingested += ingest_from(warehouse, bucket, batch, files_per_commit=1)
+            else:
+                _leave_due(batch[0].filename, describe_failure(failure))
         else:
-            logger.info("Ingested %s at version %s", *drop)
-    return [drop for drop in drops if drop.filename not in failures]
+            logger.info("Ingested %s", ", ".join(f"{filename} at version {etag}" for filename, etag in batch))
+            ingested += batch
+    return ingested
 
 
 def _report(compared: DataFrame, ingested: Sequence[Drop], state: Snapshot) -> DataFrame:
@@ -86,7 +92,8 @@ def sync(
     compared = cut_lineage(compare_with_ledger(bucket.listing(), warehouse.read(LEDGER)))
     if rebuild:
         compared = compared.replace("unchanged", "updated", "change")
-    ingested = ingest_from(warehouse, bucket, due_files(compared), files_per_commit)
+    due = _drops_in(due_files(compared))
+    ingested = ingest_from(warehouse, bucket, _readable(bucket, due), files_per_commit)
     return _report(compared, ingested, warehouse.snapshot())
 
 
@@ -112,7 +119,7 @@ def catch_up(warehouse: Warehouse, archive: ArchiveBucket, sightings: DataFrame)
     )
     if not newer.isEmpty():
         due = archive.readable(newer).groupBy("filename").agg(F.max_by("etag", sighted).alias("etag"))
-        ingest_from(warehouse, archive, due)
+        ingest_from(warehouse, archive, _drops_in(due))
 
 
 def sync_drops(spark: SparkSession, data_dir: str) -> DataFrame:

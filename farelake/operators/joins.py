@@ -4,18 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from farelake.session import MAX_BROADCAST_ROWS, row_limit
+from farelake.session import MAX_BROADCAST_BYTES, size_limit
 
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
+_BYTES_PER_FIELD = 8
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it is within the row limit, which is checked now.
 
-    A larger frame is left to a shuffle join, whose hot keys adaptive execution splits. The check
-    runs the frame's plan, so pass something stored: a table, or the result of ``cut_lineage``.
+def measure_bytes(frame: DataFrame) -> int:
+    """The size of the rows uncompressed: eight bytes per field, plus the length of any text or list."""
+    varying = [field.name for field in frame.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
+    return frame.select(F.sum(_BYTES_PER_FIELD * len(frame.columns) + F.octet_length(text))).first()[0] or 0
+
+
+def broadcast_if_small(frame: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``frame`` for broadcast if its ``size`` in bytes is within the limit.
+
+    A larger frame is left to a shuffle join, whose hot keys adaptive execution splits. Without a
+    ``size`` the frame is measured now, so pass something stored: a table or a ``cut_lineage`` result.
     """
-    is_small = frame.offset(row_limit(frame.sparkSession, MAX_BROADCAST_ROWS)).isEmpty()
-    return F.broadcast(frame) if is_small else frame
+    size = measure_bytes(frame) if size is None else size
+    return F.broadcast(frame) if size <= size_limit(frame.sparkSession, MAX_BROADCAST_BYTES) else frame
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,13 +1,13 @@
 """Exact, interpolated percentiles per group, however large a group is.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task's memory, which a busy
-zone or the largest licensee cannot afford. So a cheap count first finds the crowded groups.
+zone or the largest licensee cannot afford. Here a group is sorted instead, which can spill, and a
+cheap count first finds the groups that are too crowded even for that.
 
-* Groups within the row limit go to Spark's aggregate as they are.
-* Crowded groups are never shuffled whole. Their values are counted in narrow bands, which shows the
-  few bands that hold a wanted rank. Only those bands' distinct values are fetched. Every other band
-  becomes one row carrying the band's weight, which leaves the wanted ranks as they were. Should the
-  rest still be crowded, the step repeats with finer bands.
+A crowded group is never shuffled whole. Its values are counted in narrow bands, which shows the few
+bands that hold a wanted rank. Only those bands' distinct values are fetched. Every other band becomes
+one row carrying the band's weight, which leaves the wanted ranks as they were. Should a fetched band
+still be crowded, the step repeats with finer bands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.sequences import all_rows, rows_so_far
-from farelake.session import MAX_GROUP_ROWS, cut_lineage, row_limit
+from farelake.session import MAX_GROUP_ROWS, cut_lineage, size_limit
 
-# Groups are counted in this many hash lanes, which bounds what the count shuffles and returns.
-_LANES = 4096
+# How many of the largest groups are looked at. Beyond that many crowded ones, all count as crowded.
+_LISTED_GROUPS = 1000
 
-# Bands per factor of e in each pass. The last pass leaves a few thousand doubles to a band at most.
-_RESOLUTIONS = (2.0**7, 2.0**23, 2.0**39)
+# Bands per factor of e in each pass. The last pass leaves some ten thousand doubles to a band at most.
+_RESOLUTIONS = (2.0**6, 2.0**15, 2.0**27, 2.0**39)
+
+# Coarser bands for groups that are pooled from parts, since every part has its own count of each band.
+_POOLING_RESOLUTION = 2.0**4
 
 # Added to the logarithm of a double, this makes it positive even for the smallest one.
 _LOG_OFFSET = 746.0
@@ -59,115 +62,178 @@ def exact_percentiles(
     Group sizes are measured when this is called, and ``rows`` is read more than once, so it must
     give the same rows each time.
     """
-    rows = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    crowded, ordinary = _split_lanes(rows, keys)
-    if not crowded:
-        return _directly(rows, keys, wanted, totals)
-    if not ordinary:
-        return _by_narrowing(rows, keys, wanted, totals)
-    is_crowded = _lane(keys).isin(crowded)
-    return _directly(rows.where(~is_crowded), keys, wanted, totals).unionByName(
-        _by_narrowing(rows.where(is_crowded), keys, wanted, totals)
-    )
+    is_crowded = _find_crowding(rows, keys)
+    result = _from_values(_stack(rows, keys, wanted, weight), keys, wanted, is_crowded)
+    return join_null_safe(result, rows.groupBy(*keys).agg(*totals), keys) if totals else result
 
 
-def percentiles_from_counts(rows: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+def percentiles_from_counts(
+    rows: DataFrame, keys: Sequence[str], *wanted: Percentiles, weight: str | None = None
+) -> DataFrame:
     """``exact_percentiles`` for values that repeat a lot, such as whole seconds.
 
     ``rows`` is read only once, into a count per distinct value, and the rest works on those counts.
     """
-    columns = [measure.column for measure in wanted]
-    counts = cut_lineage(rows.select(*keys, _stack(columns)).groupBy(*keys, "_measure", "_value").count())
-    return exact_percentiles(counts.withColumns(_unstack(columns)), keys, *wanted, weight="count")
+    counts = cut_lineage(_distinct(_stack(rows, keys, wanted, weight), keys))
+    return _from_values(counts, keys, wanted, _find_crowding(counts, keys))
 
 
-def _lane(keys: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(_LANES))
+def pooled_percentiles(rows: DataFrame, membership: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+    """``exact_percentiles`` for groups that overlap, such as a zone, its borough and the whole city.
 
+    ``membership`` has one row for each group of ``keys`` and each part of ``rows`` in it. Its other
+    columns name the part. Bands are counted once per part and those counts are pooled, so a row is
+    copied only to the groups that have a wanted rank in its band.
+    """
+    part = [column for column in membership.columns if column not in keys]
+    membership = broadcast_if_small(membership)
+    banded = _stack(rows, part, wanted).withColumn("_band", _band(_POOLING_RESOLUTION))
+    part_bands = _count_bands(_as_bands(banded), part).join(membership, part)
+    bands = cut_lineage(_flag_needed(_count_bands(part_bands, keys), keys, wanted))
+    needed = cut_lineage(join_null_safe(_needed_bands(bands, keys), membership, keys))
+    opened = banded.join(broadcast_if_small(needed), [*part, "_measure", "_band"])
+    values = cut_lineage(_distinct(opened, keys).unionByName(_idle_bands(bands, keys)))
+    return _from_values(values, keys, wanted, _find_crowding(values, keys))
+
+
+def _stack(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], weight: str | None = None) -> DataFrame:
+    """One row per row and wanted column: the column's number as ``_measure``, its ``_value`` and ``_weight``."""
+    values = [F.col(measure.column).cast("double") for measure in wanted]
+    if len(values) == 1:
+        stacked = [F.lit(0).alias("_measure"), values[0].alias("_value")]
+    else:
+        stacked = [F.posexplode(F.array(*values)).alias("_measure", "_value")]
+    copies = F.col(weight) if weight else F.lit(1)
+    return rows.select(*keys, *stacked, copies.alias("_weight")).withColumn(
+        "_weight", F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0)
+    )
 
-def _split_lanes(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[int]]:
-    """The lanes with more rows than one task should hold, and the other lanes in use."""
-    limit = row_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    sizes = rows.groupBy(_lane(keys)).count().collect()
-    return [lane for lane, size in sizes if size > limit], [lane for lane, size in sizes if size <= limit]
 
+def _distinct(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "_measure", "_value").agg(F.sum("_weight").alias("_weight"))
 
-def _weight_of(column: str) -> Column:
-    """The total weight of the rows in which ``column`` is not null."""
-    return F.sum(F.when(F.col(column).isNotNull(), F.col("_weight")).otherwise(0))
+
+def _find_crowding(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every group with more rows than one task should sort, if there is any."""
+    limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    largest = rows.groupBy(F.hash(*keys)).count().orderBy(F.desc("count")).take(_LISTED_GROUPS)
+    crowded = [group for group, size in largest if size > limit]
+    if not crowded:
+        return None
+    # Keeping the small groups apart takes one more read, which only pays if there are many of them.
+    has_long_tail = len(crowded) < len(largest) == _LISTED_GROUPS
+    return F.hash(*keys).isin(crowded) if has_long_tail else F.lit(True)
 
 
-def _directly(
-    rows: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], totals: Sequence[Column]
+def _from_values(
+    values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], is_crowded: Column | None
 ) -> DataFrame:
-    results = []
-    for measure in wanted:
-        found = F.percentile(measure.column, list(measure.fractions.values()), F.col("_weight"))
-        results += [found[index].alias(name) for index, name in enumerate(measure.fractions)]
-        if measure.count:
-            results.append(_weight_of(measure.column).alias(measure.count))
-    # Spark sorts by the keys for this aggregate, and a leading hash settles most comparisons at once.
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*results, *totals).drop("_hash")
+    if is_crowded is not None:
+        values = values.where(~is_crowded).unionByName(_narrow(values.where(is_crowded), keys, wanted))
+    return _directly(values, keys, wanted)
 
 
-def _stack(columns: Sequence[str]) -> Column:
-    """One row per column, holding the column's number as ``_measure`` and its ``_value``."""
-    values = F.array(*(F.col(column).cast("double") for column in columns))
-    return F.posexplode(values).alias("_measure", "_value")
+def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the weight of each group and measure up to and including the row, ``_through``, and in all, ``_size``.
 
+    Rows are shuffled and sorted by a hash of the keys first, which settles most comparisons at once.
+    """
+    ascending = Window.partitionBy("_hash", *keys, "_measure").orderBy(order)
+    weight = F.sum("_weight")
+    return (
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .repartition("_hash")
+        .withColumns({"_through": weight.over(rows_so_far(ascending)), "_size": weight.over(all_rows(ascending))})
+    )
 
-def _unstack(columns: Sequence[str]) -> dict[str, Column]:
-    """Each stacked value back under its column's name, with the other columns null."""
-    return {column: F.when(F.col("_measure") == at, F.col("_value")) for at, column in enumerate(columns)}
 
+def _position(fraction: float) -> Column:
+    return fraction * (F.col("_size") - 1)
 
-def _by_narrowing(
-    rows: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], totals: Sequence[Column]
-) -> DataFrame:
-    columns = [measure.column for measure in wanted]
-    fractions = sorted({fraction for measure in wanted for fraction in measure.fractions.values()})
-    values = rows.select(*keys, "_weight", _stack(columns))
-    series = [*keys, "_measure"]
+
+def _interpolated(is_measure: Column, fraction: float) -> Column:
+    """The aggregate that reads one percentile off a group's ranked values."""
+    position = _position(fraction)
+    below, above = (
+        F.min(F.when(is_measure & (F.col("_through") > rank), F.col("_value")))
+        for rank in (F.floor(position), F.ceil(position))
+    )
+    along = F.max(F.when(is_measure, position - F.floor(position)))
+    return F.when(below == above, below).otherwise((1 - along) * below + along * above)
+
+
+def _directly(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
+    """The percentiles of groups that are each small enough for one task to sort."""
+    results = []
+    for number, measure in enumerate(wanted):
+        is_measure = F.col("_measure") == number
+        results += [_interpolated(is_measure, fraction).alias(name) for name, fraction in measure.fractions.items()]
+        if measure.count:
+            results.append(F.max(F.when(is_measure, F.col("_size")).otherwise(0)).alias(measure.count))
+    return _ranked(values, keys, "_value").groupBy("_hash", *keys).agg(*results).drop("_hash")
+
+
+def _narrow(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
+    """Far fewer weighted values that have the same ``wanted`` percentiles."""
+    limit = size_limit(values.sparkSession, MAX_GROUP_ROWS)
     for resolution in _RESOLUTIONS:
-        values = cut_lineage(_collapse_idle_bands(values, series, fractions, resolution))
-        still_crowded, _ = _split_lanes(values, series)
-        if not still_crowded:
+        banded = values.withColumn("_band", _band(resolution))
+        bands = cut_lineage(_flag_needed(_count_bands(_as_bands(banded), keys), keys, wanted))
+        needed = broadcast_if_small(_needed_bands(bands, keys))
+        # Spark moves a broadcast semi-join below this aggregate; a shuffled one gets distinct values only.
+        opened = join_null_safe(_distinct(banded, [*keys, "_band"]), needed, needed.columns, "left_semi")
+        values = opened.drop("_band").unionByName(_idle_bands(bands, keys))
+        if bands.where(F.col("_needed") & (F.col("_rows") > limit)).isEmpty():
             break
-    result = _directly(values.withColumns(_unstack(columns)), keys, wanted, ())
-    return join_null_safe(result, rows.groupBy(*keys).agg(*totals), keys) if totals else result
+        values = cut_lineage(values)
+    return values
 
 
-def _band(value: Column, resolution: float) -> Column:
+def _band(resolution: float) -> Column:
     """Numbers ranges of equal relative width in the order of their values; null for null."""
+    value = F.col("_value")
     level = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * resolution)
     return F.when(value > 0, level).when(value < 0, -level).when(value == 0, 0)
 
 
-def _holds_rank(series: Sequence[str], fractions: Sequence[float]) -> Column:
-    """Whether a band covers one of the ranks that the percentiles of its series lie between."""
-    ascending = Window.partitionBy(*series).orderBy("_band")
-    through = _weight_of("_band").over(rows_so_far(ascending))
-    last_rank = _weight_of("_band").over(all_rows(ascending)) - 1
-    before = through - F.col("_weight")
-    positions = [fraction * last_rank for fraction in fractions]
-    return reduce(or_, [(through > F.floor(at)) & (before <= F.ceil(at)) for at in positions])
+def _as_bands(banded: DataFrame) -> DataFrame:
+    return banded.withColumns({"_rows": F.lit(1), "_low": F.col("_value"), "_high": F.col("_value")})
 
 
-def _collapse_idle_bands(
-    values: DataFrame, series: Sequence[str], fractions: Sequence[float], resolution: float
-) -> DataFrame:
-    """Far fewer weighted values that have the same percentiles at ``fractions``."""
-    band_key = [*series, "_band"]
-    banded = values.withColumn("_band", _band(F.col("_value"), resolution))
-    is_needed = _holds_rank(series, fractions) & (F.col("_low") < F.col("_high"))
-    bands = cut_lineage(
-        banded.groupBy(*band_key)
-        .agg(F.sum("_weight").alias("_weight"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .withColumns({"_value": F.col("_low"), "_needed": is_needed.eqNullSafe(True)})
-        .select(*band_key, "_weight", "_value", "_needed")
+def _count_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group, measure and band, with its weight, its rows and its least and greatest value."""
+    return bands.groupBy(*keys, "_measure", "_band").agg(
+        F.sum("_weight").alias("_weight"),
+        F.sum("_rows").alias("_rows"),
+        F.min("_low").alias("_low"),
+        F.max("_high").alias("_high"),
     )
-    needed = broadcast_if_small(bands.where("_needed").select(*band_key))
-    # Spark moves a broadcast semi-join below this aggregate; a shuffled one gets distinct values only.
-    distinct = banded.groupBy(*band_key, "_value").agg(F.sum("_weight").alias("_weight"))
-    opened = join_null_safe(distinct, needed, band_key, "left_semi")
-    return opened.unionByName(bands.where(~F.col("_needed")).drop("_needed")).drop("_band")
+
+
+def _flag_needed(bands: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
+    """Mark as ``_needed`` the bands that cover a wanted rank with more than one distinct value.
+
+    Each run of bands between two wanted ranks is merged into one, so few rows per group are left.
+    """
+    through = F.col("_through")
+    before = through - F.col("_weight")
+    covers, passed = [], []
+    for number, measure in enumerate(wanted):
+        for position in map(_position, measure.fractions.values()):
+            is_reached = (F.col("_measure") == number) & (through > F.floor(position))
+            covers.append(is_reached & (before <= F.ceil(position)))
+            passed.append(is_reached.cast("int"))
+    runs = _ranked(bands, keys, "_band").withColumns(
+        {"_run": sum(passed), "_band": F.when(reduce(or_, covers), F.col("_band"))}
+    )
+    is_needed = F.col("_band").isNotNull() & (F.col("_low") < F.col("_high"))
+    return _count_bands(runs, ["_hash", *keys, "_run"]).withColumn("_needed", is_needed).drop("_hash", "_run")
+
+
+def _needed_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return bands.where("_needed").select(*keys, "_measure", "_band")
+
+
+def _idle_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One weighted value in place of each band whose own values make no difference."""
+    return bands.where(~F.col("_needed")).select(*keys, "_measure", F.col("_low").alias("_value"), "_weight")

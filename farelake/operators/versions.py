@@ -5,6 +5,8 @@ A version replaces all earlier rows of its file. Versions are ordered by ``publi
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -49,15 +51,9 @@ def newest_drops(trips: DataFrame) -> list[Drop]:
 
 
 def rows_of(trips: DataFrame, drops: Sequence[Drop]) -> DataFrame:
-    """The archived trips of exactly these versions.
-
-    The two single-column conditions reach the Parquet scan, which then skips other versions' rows.
-    """
-    return trips.where(
-        F.col("filename").isin([drop.filename for drop in drops])
-        & F.col("etag").isin([drop.etag for drop in drops])
-        & F.concat("filename", "etag").isin([drop.filename + drop.etag for drop in drops])
-    )
+    """The archived trips of exactly these versions. The Parquet scan skips other versions' row groups."""
+    versions = [(F.col("etag") == drop.etag) & (F.col("filename") == drop.filename) for drop in drops]
+    return trips.where(reduce(or_, versions, F.lit(False)))
 
 
 def newest_rows(trips: DataFrame) -> DataFrame:

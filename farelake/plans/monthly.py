@@ -1,8 +1,9 @@
 """The pre-aggregates behind the five questions, one slice per monthly file.
 
 Counts and sums add up across months. Percentiles do not, so fares and waits are kept as whole
-distributions: one row per distinct value with the number of trips that had it. Unlike a list of
-values per group, such rows spread over the cluster and shrink as values repeat.
+distributions. These are rows, which spread over the cluster as a list per group would not. Waits
+repeat a lot and are kept as a count per distinct value. Fares per mile hardly do, so each is kept as
+it is, which needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,6 @@ from farelake.plans.aggregate import Aggregate, build_state
 # A fare cell. It goes by the zone's name, so ids that share a name share their cells.
 FARE_CELL = ("pickup_zone", "hour_of_day", "day_of_week")
 
-_MEDIAN_FARE = Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5}, count="trip_count")
-
 
 def trip_count() -> Column:
     """The number of rows in a group, as ``trip_count``."""
@@ -36,35 +35,23 @@ def pay_sums() -> list[Column]:
     return [trip_count(), F.sum(trip.gross_fare()).alias("gross_fare"), F.sum("driver_pay").alias("driver_pay")]
 
 
-def _count_values_by_zone(trips: DataFrame, zones: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Trips per month, pickup id and ``values``. Names are joined on last, to stay out of the shuffle."""
-    counted = trips.withColumns(values).groupBy("month", "pulocationid", *values).agg(trip_count())
-    return join_pickup_zone(counted, zones).withColumnRenamed("pulocationid", "location_id")
+def fare_values(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The priced trips from known zones, each with its fare cell and its ``dollars_per_mile``."""
+    measures = {"location_id": F.col("pulocationid"), "dollars_per_mile": trip.dollars_per_mile()}
+    return join_pickup_zone(trips.where(trip.is_priced()), zones).withColumns(trip.time_parts() | measures)
 
 
-def count_fare_values(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """How often each fare per mile occurred per file, pickup id, hour and weekday."""
-    values = trip.time_parts() | {"dollars_per_mile": trip.dollars_per_mile()}
-    return _count_values_by_zone(trips.where(trip.is_priced()), zones, values)
+def median_fares(fares: DataFrame, per: Sequence[str] = ("month",)) -> DataFrame:
+    """From ``fare_values``, the exact median and the number of trips of each fare cell, ``per`` month."""
+    median = Percentiles("dollars_per_mile", {"median_dollars_per_mile": 0.5}, count="trip_count")
+    return exact_percentiles(fares, [*FARE_CELL, *per], median)
 
 
 def count_wait_values(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """How often each wait occurred per file, pickup id and pickup hour."""
+    """How often each wait occurred per file, pickup id and hour. Names join last, to stay out of the shuffle."""
     values = {"hour_of_day": trip.pickup_hour(), "wait_seconds": trip.wait_seconds()}
-    return _count_values_by_zone(trips.where(trip.has_wait()), zones, values)
-
-
-def median_fares(trips: DataFrame, zones: DataFrame, per: Sequence[str] = ("month",)) -> DataFrame:
-    """The exact median fare per mile and the number of priced trips of each fare cell, ``per`` month."""
-    priced = join_pickup_zone(trips.where(trip.is_priced()), zones).withColumns(
-        trip.time_parts() | {"dollars_per_mile": trip.dollars_per_mile()}
-    )
-    return exact_percentiles(priced, [*FARE_CELL, *per], _MEDIAN_FARE)
-
-
-def pool_fares(fare_values: DataFrame) -> DataFrame:
-    """What ``median_fares`` gives, taken from stored fare counts instead of the trips."""
-    return exact_percentiles(fare_values, [*FARE_CELL, "month"], _MEDIAN_FARE, weight="trip_count")
+    counted = trips.where(trip.has_wait()).withColumns(values).groupBy("month", "pulocationid", *values)
+    return join_pickup_zone(counted.agg(trip_count()), zones).withColumnRenamed("pulocationid", "location_id")
 
 
 def count_shared_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -91,15 +78,15 @@ def median_rush_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
 FARE_VALUES = Aggregate(
     "fare_values",
     "month string, location_id bigint, hour_of_day int, day_of_week int, pickup_zone string,"
-    " pickup_borough string, dollars_per_mile double, trip_count bigint",
-    plan=count_fare_values,
+    " pickup_borough string, dollars_per_mile double",
+    plan=fare_values,
 )
 FARE_MEDIANS = Aggregate(
     "fare_medians",
     "month string, pickup_zone string, hour_of_day int, day_of_week int,"
     " median_dollars_per_mile double, trip_count bigint",
     compact=True,
-    plan=median_fares,
+    plan=lambda trips, zones: median_fares(fare_values(trips, zones)),
 )
 WAIT_VALUES = Aggregate(
     "wait_values",
@@ -133,16 +120,15 @@ RUSH_MEDIANS = Aggregate(
 MONTHLY_AGGREGATES = (FARE_VALUES, WAIT_VALUES, SHARED_COUNTS, PAY_TOTALS, RUSH_MEDIANS)
 
 
-def as_value_lists(distribution: DataFrame, value: str, name: str) -> DataFrame:
-    """A stored distribution as one ascending list per group, holding every trip's value.
+def as_value_lists(values: DataFrame, value: str, name: str) -> DataFrame:
+    """Stored values as one ascending list per file and group, the group being all the other columns.
 
     This form is for handing to tools that want plain lists. A list must fit in one row, so nothing
-    in the library reads it: percentiles are taken from the stored counts.
+    in the library reads it: percentiles are taken from the stored rows.
     """
-    keys = [column for column in distribution.columns if column not in (value, "trip_count", "month")]
-    runs = F.sort_array(F.collect_list(F.struct(value, "trip_count")))
-    repeated = F.transform(runs, lambda run: F.array_repeat(run[value], run["trip_count"].cast("int")))
-    lists = distribution.groupBy(*keys, "month").agg(F.flatten(repeated).alias(name))
+    keys = [column for column in values.columns if column not in (value, "month")]
+    groups = values.groupBy(F.xxhash64("month", *keys), "month", *keys)
+    lists = groups.agg(F.sort_array(F.collect_list(value)).alias(name))
     return lists.select(file_of_month(F.col("month")).alias("filename"), *keys, name)
 
 
@@ -162,7 +148,9 @@ def fare_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all waits, and list them in seconds per file, pickup id and hour as ``wait_values``."""
-    return as_value_lists(_stored(spark, data_dir, WAIT_VALUES), "wait_seconds", "wait_values")
+    each_wait = F.explode(F.array_repeat("wait_seconds", F.col("trip_count").cast("int")))
+    waits = _stored(spark, data_dir, WAIT_VALUES).withColumn("wait_seconds", each_wait).drop("trip_count")
+    return as_value_lists(waits, "wait_seconds", "wait_values")
 
 
 def shared_counts(spark: SparkSession, data_dir: str) -> DataFrame:

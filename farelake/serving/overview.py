@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions import trip
 from farelake.functions.ratios import percent_of
-from farelake.operators.percentiles import Percentiles, exact_percentiles
+from farelake.operators.joins import join_null_safe
+from farelake.operators.percentiles import Percentiles, exact_percentiles, pooled_percentiles
+from farelake.operators.versions import with_month
 from farelake.operators.zones import join_pickup_zone
 from farelake.periods import ALL_MONTHS
 from farelake.plans.monthly import trip_count
@@ -35,39 +37,22 @@ def _area(level: str) -> Column:
 def drilldown_views(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, median fare per mile and p90 wait of the city, each borough and each zone, by month and overall.
 
-    Percentiles cannot be rolled up from finer ones, but counts per value can. So the trips are read
-    once, into such counts for fares and for waits, and every view is taken from those. A constant
-    third measure counts the trips that may have neither.
+    The trips of one file and pickup id are a part of six views. Only that short list is multiplied
+    by six, never the trips.
     """
-    measures = {"any": F.lit(0.0), "fare": trip.dollars_per_mile(), "wait": trip.wait_seconds()}
-    stacked = F.posexplode(F.array(*measures.values())).alias("measure", "value")
-    counts = cut_lineage(
-        trips.select("month", "pulocationid", stacked)
-        .groupBy("month", "pulocationid", "measure", "value")
-        .agg(F.count("*").alias("trips"))
-    )
-    views = join_pickup_zone(counts, zones).select(
-        F.explode(F.array("month", F.lit(ALL_MONTHS))).alias("month"),
-        F.inline(F.array(*map(_area, _AREA_LEVELS))),
-        "measure",
-        "value",
-        "trips",
-    )
-    view = ["month", "area_level", *_AREA_LEVELS["zone"]]
-    spread = Percentiles("value", {"p50": 0.5, "p90": 0.9}, count="trips")
-
-    def of(measure: str, column: str) -> Column:
-        return F.max(F.when(F.col("measure") == list(measures).index(measure), F.col(column)))
-
-    return (
-        exact_percentiles(views, [*view, "measure"], spread, weight="trips")
-        .groupBy(*view)
-        .agg(
-            of("any", "trips").alias("trip_count"),
-            of("fare", "p50").alias("median_dollars_per_mile"),
-            of("wait", "p90").alias("p90_wait"),
-        )
+    part, view = ["filename", "pulocationid"], ["month", "area_level", *_AREA_LEVELS["zone"]]
+    parts = join_pickup_zone(with_month(trips.groupBy(*part).agg(trip_count())), zones)
+    periods = F.explode(F.array("month", F.lit(ALL_MONTHS))).alias("month")
+    membership = cut_lineage(parts.select(*part, "trip_count", periods, F.inline(F.array(*map(_area, _AREA_LEVELS)))))
+    percentiles = pooled_percentiles(
+        trips.withColumns({"fare": trip.dollars_per_mile(), "wait": trip.wait_seconds()}),
+        membership.drop("trip_count"),
+        view,
+        Percentiles("fare", {"median_dollars_per_mile": 0.5}),
+        Percentiles("wait", {"p90_wait": 0.9}),
     )
+    sizes = membership.groupBy(*view).agg(F.sum("trip_count").alias("trip_count"))
+    return join_null_safe(sizes, percentiles, view)
 
 
 def score_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:

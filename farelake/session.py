@@ -8,31 +8,34 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The most rows that are sent to every executor, and that one task sorts for a percentile.
-MAX_BROADCAST_ROWS = "spark.farelake.maxBroadcastRows"
+# The most bytes that are sent to every executor, and the most rows of a group that one task sorts.
+MAX_BROADCAST_BYTES = "spark.farelake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.farelake.maxGroupRows"
-_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 1_000_000, MAX_GROUP_ROWS: 250_000}
+_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 2**20, MAX_GROUP_ROWS: 100_000}
 
 _CONCURRENT_JOBS = 8
 
+# Settings that suit these jobs. Every job gives the same results without them.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "farelake") -> SparkSession:
     """A session for the command line. Master, memory and storage come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def row_limit(spark: SparkSession, setting: str) -> int:
+def size_limit(spark: SparkSession, setting: str) -> int:
     """The value of one of the limits above. Limits choose between plans; they never change results."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
@@ -68,8 +71,8 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
     """A frame with the given DDL columns that the optimizer knows to have no rows."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(columns)]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(columns)]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def run_together(

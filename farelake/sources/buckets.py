@@ -83,6 +83,10 @@ class ArchiveBucket:
     def zone_lookup(self) -> DataFrame:
         return self.tables.zone_lookup
 
+    def reopened(self) -> "ArchiveBucket":
+        """The archive as it is now, with any files that were added since this one was opened."""
+        return ArchiveBucket(InputTables(self.tables.spark, self.tables.folder))
+
     def readable(self, versions: DataFrame) -> DataFrame:
         """Those rows of ``versions`` whose ``filename`` and ``etag`` the archive has trips for."""
         archived = self.tables.all_versions.select("filename", "etag").distinct()

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake import schemas
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.versions import with_month
+from farelake.store.folder import Folder
+
+# A generous allowance for how much larger rows are in memory than in a Parquet file.
+_PARQUET_EXPANSION = 32
 
 
 class InputTables:
-    """Reads the tables in ``folder`` with their declared schemas. Trips also get their file's month."""
+    """Reads the tables in ``folder`` with their declared schemas. Trips also get their file's month.
+
+    A table's files are listed when it is first used, so every step of a job sees the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -20,50 +27,51 @@ class InputTables:
         """A glob pattern for some of the tables. A file stream takes it for files and folders alike."""
         return f"{self.folder}/{{{','.join(names)}}}.parquet"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, schema: str, *names: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}.parquet" for name in names))
 
     @cached_property
     def trips(self) -> DataFrame:
         """One row per ride, in each monthly file as first published."""
-        return with_month(self._read("trips", schemas.ARCHIVED_TRIPS))
+        return with_month(self._read(schemas.ARCHIVED_TRIPS, "trips"))
 
     @cached_property
     def republished_trips(self) -> DataFrame:
         """The rows of later versions of whole files."""
-        return with_month(self._read("republished_trips", schemas.ARCHIVED_TRIPS))
+        return with_month(self._read(schemas.ARCHIVED_TRIPS, "republished_trips"))
 
     @cached_property
     def all_versions(self) -> DataFrame:
         """The rows of every version that was ever published."""
-        return self.trips.unionByName(self.republished_trips)
+        return with_month(self._read(schemas.ARCHIVED_TRIPS, "trips", "republished_trips"))
 
     @cached_property
     def zones(self) -> DataFrame:
         """The zones in use, one row per ``locationid``."""
-        return self._read("zones", schemas.ZONES)
+        return self._read(schemas.ZONES, "zones")
 
     @cached_property
     def zone_lookup(self) -> DataFrame:
-        """``zones``, ready to be joined to trips."""
-        return broadcast_if_small(self.zones)
+        """``zones``, ready to be joined to trips. Its size is checked from its files, without a Spark job."""
+        stored_bytes = Folder(self.spark, self.folder).size("zones.parquet")
+        return broadcast_if_small(self.zones, stored_bytes * _PARQUET_EXPANSION)
 
     @cached_property
     def zone_csv_lines(self) -> DataFrame:
         """A newer, hand-edited edition of the zones as numbered lines of raw CSV."""
-        return self._read("zone_csv_lines", schemas.ZONE_CSV_LINES)
+        return self._read(schemas.ZONE_CSV_LINES, "zone_csv_lines")
 
     @cached_property
     def bucket_listings(self) -> DataFrame:
         """The poll log: one row per poll of the bucket and object it saw."""
-        return self._read("bucket_listings", schemas.POLLS)
+        return self._read(schemas.POLLS, "bucket_listings")
 
     @cached_property
     def file_tracking(self) -> DataFrame:
         """The ledger that an earlier installation left behind."""
-        return self._read("file_tracking", schemas.LEDGER_ENTRIES)
+        return self._read(schemas.LEDGER_ENTRIES, "file_tracking")
 
     @cached_property
     def view_requests(self) -> DataFrame:
         """The questions that users asked."""
-        return self._read("view_requests", schemas.VIEW_REQUESTS)
+        return self._read(schemas.VIEW_REQUESTS, "view_requests")

@@ -37,6 +37,10 @@ class Folder:
         found = self._glob(pattern)
         return self._relative(found[len(found) - 1], pattern) if found else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(path))) as stream:

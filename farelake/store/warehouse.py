@@ -15,9 +15,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.session import empty_frame, scratch_folder
@@ -46,7 +46,7 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     compact: bool = False
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
@@ -120,14 +120,15 @@ class Update(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write a new load and return its folder for each month."""
         load = f"{table.name}/load={uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+        rows = rows.to(table.schema)
         if not table.monthly:
             rows.write.parquet(self._folder.address(load))
             return {_WHOLE_TABLE: load}
         if table.compact:
             rows = rows.hint("rebalance", "month")
-        ordered = rows.sortWithinPartitions("month", *table.sorted_by)
-        ordered.write.partitionBy("month").parquet(self._folder.address(load))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions("month", *table.sorted_by)
+        rows.write.partitionBy("month").parquet(self._folder.address(load))
         return {path.rpartition("=")[2]: path for path in self._folder.matches(f"{load}/month=*")}
 
     def publish(self) -> None:

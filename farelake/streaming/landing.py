@@ -2,14 +2,13 @@
 
 With no bound on that distance, Spark's streaming deduplication would hold a second copy of every trip
 as state. The landed table is the memory instead. Copies share their pickup time, so a batch is only
-compared with the months that it has pickups in.
+compared with the months that it has pickups in, and of those only the fingerprints are read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
-from farelake.operators.joins import join_null_safe
 from farelake.plans.monthly import trip_count
 from farelake.schemas import TRIP_COLUMNS, TRIP_FILE
 from farelake.sources.tables import InputTables
@@ -17,7 +16,7 @@ from farelake.store.warehouse import Table, Update
 from farelake.streaming.runner import LiveTable, months_touched, read_trip_stream
 
 # Here ``month`` is that of the pickup, not of the file.
-DISTINCT_TRIPS = Table("distinct_trips", f"{TRIP_FILE}, month string")
+DISTINCT_TRIPS = Table("distinct_trips", f"{TRIP_FILE}, fingerprint_high bigint, fingerprint_low bigint, month string")
 
 _NO_PICKUP_TIME = "undated"
 
@@ -26,10 +25,10 @@ def live_distinct_trips(trips: DataFrame) -> LiveTable:
     """Every trip once. Rows are the same trip if all their trip columns agree, nulls included."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        unseen = batch.distinct()
+        unseen = batch.distinct().withColumns(trip.fingerprint())
         if update.months(DISTINCT_TRIPS):
             landed = update.read(DISTINCT_TRIPS, months_touched(batch))
-            unseen = join_null_safe(unseen, landed, landed.columns, "left_anti")
+            unseen = unseen.join(landed, list(trip.FINGERPRINT), "left_anti")
         update.append(DISTINCT_TRIPS, unseen)
 
     month = F.coalesce(clock.month_of(F.col("pickup_datetime")), F.lit(_NO_PICKUP_TIME))

@@ -49,7 +49,7 @@ def follow_polls(
     """
 
     def cycle(sightings: DataFrame, _batch_id: int) -> None:
-        catch_up(warehouse, archive, cut_lineage(sightings))
+        catch_up(warehouse, archive.reopened(), cut_lineage(sightings))
 
     return start_stream(last_sightings(polls), warehouse, "polls", cycle, "complete", every)
 

@@ -12,7 +12,7 @@ from farelake.operators import percentiles
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.percentiles import Percentiles, exact_percentiles
 from farelake.operators.sequences import merge_runs, running_totals, trailing_totals
-from farelake.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from farelake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.builders import frame, settings
 from tests.comparing import assert_same_rows, plan_of, tuples
 
@@ -81,9 +81,9 @@ def test_a_crowded_group_is_cut_down_before_one_task_gets_it(spark, monkeypatch)
     assert sum(gathered_rows) <= 10_000
 
 
-@pytest.mark.parametrize("limit, is_broadcast", [(100, True), (99, False)])
+@pytest.mark.parametrize("limit, is_broadcast", [(800, True), (799, False)])
 def test_only_frames_within_the_limit_are_broadcast(spark, limit, is_broadcast):
-    with settings(spark, {MAX_BROADCAST_ROWS: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {MAX_BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
         joined = spark.range(1000).join(broadcast_if_small(spark.range(100)), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
         assert joined.count() == 100

@@ -5,15 +5,16 @@ from pathlib import Path
 import pytest
 
 import farelake
+from farelake.jobs import all_jobs
 from farelake.plain_sql import plain_sql
-from farelake.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from farelake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.builders import settings
-from tests.comparing import assert_matches_sql, library_jobs
+from tests.comparing import assert_matches_sql
 
-DEFINED_JOBS = [job for job in library_jobs() if plain_sql(job)]
+DEFINED_JOBS = [job for job in all_jobs().values() if plain_sql(job)]
 
 # With these limits small inputs get the plans that are meant for hot groups and large join sides.
-AS_IF_HUGE = {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_HUGE = {MAX_GROUP_ROWS: 60, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 each_job = pytest.mark.parametrize("job", DEFINED_JOBS, ids=lambda job: job.__name__)
 
