@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
+from farelake.functions.hashing import FINGERPRINT, fingerprint
 from farelake.operators.zones import flag_known_zones
 from farelake.plans.monthly import trip_count
+from farelake.schemas import TRIP_COLUMNS
 from farelake.sources.tables import InputTables
 
 
@@ -64,9 +66,9 @@ def count_filings(trips: DataFrame) -> DataFrame:
     Trips have no id, so rows are the same trip if all their columns agree. Only their fingerprints are
     shuffled, and copies collapse beforehand into the set of months in which they were filed.
     """
-    rows = trips.withColumns({"picked_up_in": F.trunc(trip.pickup_date(), "month"), **trip.fingerprint()})
+    rows = trips.withColumns({"picked_up_in": F.trunc(trip.pickup_date(), "month"), **fingerprint(TRIP_COLUMNS)})
     filings = (
-        rows.groupBy(*trip.FINGERPRINT, "picked_up_in")
+        rows.groupBy(*FINGERPRINT, "picked_up_in")
         .agg(F.sort_array(F.collect_set("month")).alias("months"))
         .select("picked_up_in", F.posexplode("months").alias("earlier_filings", "month"))
     )

@@ -1,4 +1,4 @@
-"""The command line: keep a warehouse in step with a bucket, and ask it questions.
+"""Keep a warehouse in step with a bucket of trip files, ask it questions, and run one-off jobs.
 
 Results go to standard output as one JSON object per line, and progress to standard error.
 """
@@ -7,19 +7,22 @@ import argparse
 import json
 import logging
 import os
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.ingest.cycle import sync
-from farelake.ingest.load import init_state
+from farelake.ingest.load import ingested_files, init_state
+from farelake.jobs import all_jobs, purpose
 from farelake.periods import REPORTING_WINDOW, Period
 from farelake.plans.daily import DAILY_AGGREGATES
 from farelake.plans.sketches import SKETCH_AGGREGATES
+from farelake.serving.desk import Desk
 from farelake.serving.export import ServingDatabase, export
-from farelake.serving.menu import MENU, ask
+from farelake.serving.menu import MENU
 from farelake.session import build_session
 from farelake.sources.buckets import FolderBucket
 from farelake.store.warehouse import Warehouse
@@ -34,62 +37,87 @@ _CREDENTIALS = {"user": "FARELAKE_DB_USER", "password": "FARELAKE_DB_PASSWORD"}
 
 
 def _print_rows(report: DataFrame) -> None:
-    for row in report.toLocalIterator():
+    for row in report.collect():
         print(json.dumps(row.asDict(), default=str))
 
 
-def _bucket(warehouse: Warehouse, args: argparse.Namespace) -> FolderBucket:
-    return FolderBucket(warehouse.spark, args.bucket, args.tag_by_content)
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse)
 
 
-def _init(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    init_state(warehouse, [table for kind in args.keep for table in _EXTRAS[kind]])
+def _bucket(args: argparse.Namespace) -> FolderBucket:
+    return FolderBucket(build_session(), args.bucket, args.tag_by_content)
+
+
+def _init(args: argparse.Namespace) -> int:
+    init_state(_warehouse(args), [table for kind in args.keep for table in _EXTRAS[kind]])
     return 0
 
 
-def _sync(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    report = sync(warehouse, _bucket(warehouse, args), args.rebuild)
+def _sync(args: argparse.Namespace) -> int:
+    report = sync(_warehouse(args), _bucket(args), args.rebuild)
     _print_rows(report.orderBy("filename"))
     return 0 if report.where(F.col("outcome") == "failed").isEmpty() else 1
 
 
-def _watch(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    watch_bucket(warehouse, _bucket(warehouse, args), args.every).awaitTermination()
+def _watch(args: argparse.Namespace) -> int:
+    watch_bucket(_warehouse(args), _bucket(args), args.every).awaitTermination()
     return 0
 
 
-def _ask(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    answer = ask(warehouse.snapshot(), args.question, args.now, Period(*args.window))
-    if answer.period:
-        logger.info("This answer covers %s through %s", answer.period.start, answer.period.last_day)
-    else:
-        logger.info("Nothing has been ingested for this question yet")
-    _print_rows(answer.numbered())
+def _status(args: argparse.Namespace) -> int:
+    _print_rows(ingested_files(_warehouse(args).snapshot()).orderBy("filename"))
     return 0
 
 
-def _export(warehouse: Warehouse, args: argparse.Namespace) -> int:
+def _ask(args: argparse.Namespace) -> int:
+    desk = Desk(_warehouse(args))
+    for number in args.questions:
+        started = time.perf_counter()
+        reply = desk.reply(number, args.now, Period(*args.window))
+        for row_no, row in enumerate(reply.rows, start=1):
+            print(json.dumps({"row_no": row_no, **row.asDict()}))
+        covered = f"{reply.period.start} through {reply.period.last_day}" if reply.period else "no data yet"
+        logger.info("Question %s covers %s and took %.2f s", number, covered, time.perf_counter() - started)
+    return 0
+
+
+def _export(args: argparse.Namespace) -> int:
+    state = _warehouse(args).snapshot()
     credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    database = ServingDatabase(warehouse.spark, args.url, credentials)
-    loaded = export(warehouse.snapshot(), database, args.distributions)
+    driver = {"driver": args.driver} if args.driver else {}
+    loaded = export(state, ServingDatabase(state.spark, args.url, credentials | driver), args.distributions)
     logger.info("Loaded %s", ", ".join(loaded) or "nothing, as the database is current")
     return 0
 
 
-def _unused(warehouse: Warehouse, _args: argparse.Namespace) -> int:
-    for address in warehouse.unused_folders():
+def _unused(args: argparse.Namespace) -> int:
+    for address in _warehouse(args).unused_folders():
         print(json.dumps({"folder": address}))
     return 0
 
 
+def _jobs(_args: argparse.Namespace) -> int:
+    for name, job in all_jobs().items():
+        print(json.dumps({"job": name, "purpose": purpose(job)}))
+    return 0
+
+
+def _run(args: argparse.Namespace) -> int:
+    all_jobs()[args.job](build_session(), args.tables).write.parquet(args.output)
+    logger.info("Wrote the result of %s to %s", args.job, args.output)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(name, help=purpose, description=purpose)
-        arguments.add_argument("warehouse", help="folder or bucket address of the stored state")
+    def command(name: str, run: Callable, summary: str, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.set_defaults(run=run)
+        if on_warehouse:
+            arguments.add_argument("warehouse", help="folder or bucket address of the stored state")
         return arguments
 
     init = command("init", _init, "create the state tables that are absent")
@@ -103,9 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     once.add_argument("--rebuild", action="store_true", help="ingest unchanged files again too")
     watch.add_argument("--every", default=POLL_INTERVAL, help="poll interval (default: %(default)s)")
 
-    question = command("ask", _ask, "answer one of the five questions")
+    command("status", _status, "list the files being served, with their versions and totals")
+
+    question = command("ask", _ask, "answer one or more of the five questions")
     menu = ", ".join(f"{number} {entry.name}" for number, entry in MENU.items())
-    question.add_argument("question", choices=MENU, help=menu)
+    question.add_argument("questions", nargs="+", choices=MENU, help=menu)
     question.add_argument("--now", type=datetime.fromisoformat, help="answer as of this clock time")
     question.add_argument(
         "--window",
@@ -118,9 +148,16 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("export", _export, "load changed files into a relational database")
     load.add_argument("url", help=f"JDBC URL; credentials are read from {' and '.join(_CREDENTIALS.values())}")
-    load.add_argument("--distributions", action="store_true", help="include every fare and wait count")
+    load.add_argument("--driver", help="JDBC driver class, needed if its jar comes through --jars")
+    load.add_argument("--distributions", action="store_true", help="include every fare and wait")
 
     command("unused", _unused, "list the folders that the current state no longer reads")
+
+    command("jobs", _jobs, "list the one-off jobs and what each is for", on_warehouse=False)
+    job = command("run", _run, "run a one-off job on archived input tables", on_warehouse=False)
+    job.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the jobs command lists")
+    job.add_argument("tables", help="folder or bucket address of the input tables")
+    job.add_argument("output", help="where to write the result as Parquet; must not exist yet")
     return parser
 
 
@@ -129,4 +166,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    return args.run(Warehouse(build_session(), args.warehouse), args)
+    return args.run(args)

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.schemas import TRIP_COLUMNS
 
 # The amounts that make up what the rider pays.
 GROSS_FARE_PARTS = (
@@ -33,19 +32,6 @@ MORNING_HOUR = 8
 # The companies behind the licensee codes.
 COMPANY_NAMES = {"HV0003": "Uber", "HV0004": "Via", "HV0005": "Lyft"}
 
-# The two columns that together hold a trip's fingerprint.
-FINGERPRINT = ("fingerprint_high", "fingerprint_low")
-
-
-def fingerprint() -> dict[str, Column]:
-    """A 128-bit hash of all trip columns, which stands in for the id that trips lack.
-
-    The chance that any two of ten trillion different trips share one is about one in a trillion.
-    """
-    # Spark's hash skips nulls, so where they are is hashed as well.
-    nulls = F.expr(" + ".join(f"IF({name} IS NULL, {2**place}, 0)" for place, name in enumerate(TRIP_COLUMNS)))
-    return {half: F.xxhash64(F.lit(seed), nulls, *TRIP_COLUMNS) for seed, half in enumerate(FINGERPRINT)}
-
 
 def pickup_date() -> Column:
     """The date the ride began."""

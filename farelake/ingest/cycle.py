@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.files import Drop, names_a_month
 from farelake.ingest.load import ingest
+from farelake.operators.versions import drops_in
 from farelake.plans.monthly import PAY_TOTALS
 from farelake.session import cut_lineage
 from farelake.sources.buckets import ArchiveBucket, Bucket
@@ -22,12 +23,6 @@ logger = logging.getLogger(__name__)
 FILES_PER_COMMIT = 12
 
 
-def _drops_in(versions: DataFrame) -> list[Drop]:
-    """The versions that are of monthly trip files, oldest month first. Expects one version per file."""
-    monthly = versions.where(names_a_month(F.col("filename"))).select(*Drop._fields)
-    return sorted(Drop(*row) for row in monthly.collect())
-
-
 def _leave_due(filename: str, reason: str) -> None:
     logger.warning("Could not ingest %s, which stays due: %s", filename, reason)
 
@@ -92,7 +87,7 @@ def sync(
     compared = cut_lineage(compare_with_ledger(bucket.listing(), warehouse.read(LEDGER)))
     if rebuild:
         compared = compared.replace("unchanged", "updated", "change")
-    due = _drops_in(due_files(compared))
+    due = drops_in(due_files(compared))
     ingested = ingest_from(warehouse, bucket, _readable(bucket, due), files_per_commit)
     return _report(compared, ingested, warehouse.snapshot())
 
@@ -119,7 +114,7 @@ def catch_up(warehouse: Warehouse, archive: ArchiveBucket, sightings: DataFrame)
     )
     if not newer.isEmpty():
         due = archive.readable(newer).groupBy("filename").agg(F.max_by("etag", sighted).alias("etag"))
-        ingest_from(warehouse, archive, _drops_in(due))
+        ingest_from(warehouse, archive, drops_in(due))
 
 
 def sync_drops(spark: SparkSession, data_dir: str) -> DataFrame:

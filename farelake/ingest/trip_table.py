@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from farelake import schemas
 from farelake.functions import trip
-from farelake.functions.files import Drop
 from farelake.operators.versions import newest_drops, rows_of
 from farelake.operators.zones import join_zone_pair
 from farelake.sources.tables import InputTables
-from farelake.store.ledger import record_ingested
+from farelake.store.ledger import record_ingested, recorded_drops
 from farelake.store.warehouse import Table, Warehouse
 
 CURRENT_TRIPS = Table(
@@ -40,7 +39,7 @@ def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def publish_current_trips(warehouse: Warehouse, versions: DataFrame, zones: DataFrame) -> None:
     """Rewrite just the months whose newest version among ``versions`` is not the one in the table."""
     with warehouse.update() as update:
-        published = {Drop(row.filename, row.etag) for row in update.read(CURRENT_TRIPS_LEDGER).collect()}
+        published = recorded_drops(update, CURRENT_TRIPS_LEDGER)
         if due := [drop for drop in newest_drops(versions) if drop not in published]:
             update.replace_months(CURRENT_TRIPS, enrich(rows_of(versions, due), zones))
             record_ingested(update, due, CURRENT_TRIPS_LEDGER)

@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import FINGERPRINT, fingerprint
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.sequences import all_rows, rows_so_far
 from farelake.session import MAX_GROUP_ROWS, cut_lineage, size_limit
@@ -136,13 +137,13 @@ def _from_values(
 def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add the weight of each group and measure up to and including the row, ``_through``, and in all, ``_size``.
 
-    Rows are shuffled and sorted by a hash of the keys first, which settles most comparisons at once.
+    Groups are told apart by the fingerprint of their keys, which sorts several times faster than text.
     """
-    ascending = Window.partitionBy("_hash", *keys, "_measure").orderBy(order)
+    ascending = Window.partitionBy(*FINGERPRINT, "_measure").orderBy(order)
     weight = F.sum("_weight")
     return (
-        rows.withColumn("_hash", F.xxhash64(*keys))
-        .repartition("_hash")
+        rows.withColumns(fingerprint(keys))
+        .repartition(*FINGERPRINT)
         .withColumns({"_through": weight.over(rows_so_far(ascending)), "_size": weight.over(all_rows(ascending))})
     )
 
@@ -151,26 +152,29 @@ def _position(fraction: float) -> Column:
     return fraction * (F.col("_size") - 1)
 
 
-def _interpolated(is_measure: Column, fraction: float) -> Column:
-    """The aggregate that reads one percentile off a group's ranked values."""
-    position = _position(fraction)
-    below, above = (
-        F.min(F.when(is_measure & (F.col("_through") > rank), F.col("_value")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    along = F.max(F.when(is_measure, position - F.floor(position)))
-    return F.when(below == above, below).otherwise((1 - along) * below + along * above)
+def _reaches(number: int, fraction: float) -> Column:
+    """Whether a ranked row of that measure is at or beyond the lower of the ranks that a percentile lies between."""
+    return (F.col("_measure") == number) & (F.col("_through") > _position(fraction))
+
+
+def _covers(number: int, fraction: float) -> Column:
+    """Whether a ranked row of that measure holds either of the ranks that a percentile lies between."""
+    return _reaches(number, fraction) & (F.col("_through") - F.col("_weight") <= F.ceil(_position(fraction)))
 
 
 def _directly(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
     """The percentiles of groups that are each small enough for one task to sort."""
-    results = []
+    results, is_used = [], F.col("_size") == 0
     for number, measure in enumerate(wanted):
-        is_measure = F.col("_measure") == number
-        results += [_interpolated(is_measure, fraction).alias(name) for name, fraction in measure.fractions.items()]
+        for name, fraction in measure.fractions.items():
+            covers = _covers(number, fraction)
+            is_used |= covers
+            below, above = (end(F.when(covers, F.col("_value"))) for end in (F.min, F.max))
+            along = F.max(F.when(covers, _position(fraction) % 1))
+            results.append(F.when(below == above, below).otherwise((1 - along) * below + along * above).alias(name))
         if measure.count:
-            results.append(F.max(F.when(is_measure, F.col("_size")).otherwise(0)).alias(measure.count))
-    return _ranked(values, keys, "_value").groupBy("_hash", *keys).agg(*results).drop("_hash")
+            results.append(F.max(F.when(F.col("_measure") == number, F.col("_size")).otherwise(0)).alias(measure.count))
+    return _ranked(values, keys, "_value").where(is_used).groupBy(*FINGERPRINT, *keys).agg(*results).drop(*FINGERPRINT)
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
@@ -215,19 +219,16 @@ def _flag_needed(bands: DataFrame, keys: Sequence[str], wanted: Sequence[Percent
 
     Each run of bands between two wanted ranks is merged into one, so few rows per group are left.
     """
-    through = F.col("_through")
-    before = through - F.col("_weight")
-    covers, passed = [], []
-    for number, measure in enumerate(wanted):
-        for position in map(_position, measure.fractions.values()):
-            is_reached = (F.col("_measure") == number) & (through > F.floor(position))
-            covers.append(is_reached & (before <= F.ceil(position)))
-            passed.append(is_reached.cast("int"))
+    targets = [(number, fraction) for number, measure in enumerate(wanted) for fraction in measure.fractions.values()]
     runs = _ranked(bands, keys, "_band").withColumns(
-        {"_run": sum(passed), "_band": F.when(reduce(or_, covers), F.col("_band"))}
+        {
+            "_run": sum(_reaches(*target).cast("int") for target in targets),
+            "_band": F.when(reduce(or_, [_covers(*target) for target in targets]), F.col("_band")),
+        }
     )
     is_needed = F.col("_band").isNotNull() & (F.col("_low") < F.col("_high"))
-    return _count_bands(runs, ["_hash", *keys, "_run"]).withColumn("_needed", is_needed).drop("_hash", "_run")
+    merged = _count_bands(runs, [*FINGERPRINT, *keys, "_run"])
+    return merged.withColumn("_needed", is_needed).drop(*FINGERPRINT, "_run")
 
 
 def _needed_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.files import Drop, month_of_file
+from farelake.functions.files import Drop, month_of_file, names_a_month
 from farelake.schemas import VERSION_COLUMNS
 
 
@@ -44,6 +44,12 @@ def file_versions(trips: DataFrame) -> DataFrame:
     return trips.select(*VERSION_COLUMNS).distinct()
 
 
+def drops_in(versions: DataFrame) -> list[Drop]:
+    """The monthly trip files among ``versions``, which has one ``etag`` per ``filename``, oldest month first."""
+    monthly = versions.where(names_a_month(F.col("filename"))).select(*Drop._fields)
+    return sorted(Drop(*row) for row in monthly.collect())
+
+
 def newest_drops(trips: DataFrame) -> list[Drop]:
     """The newest version of each file among archived trips."""
     newest = file_versions(trips).groupBy("filename").agg(F.max(_version())["etag"])

@@ -21,7 +21,8 @@ def _month(day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
-def _today(as_of: date) -> date:
+def date_of(as_of: date) -> date:
+    """The date of a clock time. The time of day never matters to a question."""
     return as_of.date() if isinstance(as_of, datetime) else as_of
 
 
@@ -49,12 +50,12 @@ class Period:
     @classmethod
     def days_before(cls, as_of: date, days: int) -> "Period":
         """The ``days`` whole days before the date of ``as_of``."""
-        return cls(_today(as_of) - timedelta(days=days), _today(as_of))
+        return cls(date_of(as_of) - timedelta(days=days), date_of(as_of))
 
     @classmethod
     def month_before(cls, as_of: date) -> "Period":
         """The last calendar month that was complete at ``as_of``."""
-        end = _today(as_of).replace(day=1)
+        end = date_of(as_of).replace(day=1)
         return cls((end - timedelta(days=1)).replace(day=1), end)
 
     @property

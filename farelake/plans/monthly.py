@@ -158,6 +158,11 @@ def shared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, SHARED_COUNTS).drop("month")
 
 
+def pay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each file's trips, gross fare and driver pay by licensee."""
+    return _stored(spark, data_dir, PAY_TOTALS)
+
+
 def rush_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each file's median rush-hour duration by borough pair."""
     return _stored(spark, data_dir, RUSH_MEDIANS)

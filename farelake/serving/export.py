@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.files import names_a_month
-from farelake.ingest.load import ingest
-from farelake.operators.versions import months_in, newest_drops, rows_of, with_month
+from farelake.ingest.load import ingest_newest
+from farelake.operators.versions import months_in, with_month
 from farelake.plans.monthly import (
     FARE_MEDIANS,
     FARE_VALUES,
@@ -122,7 +122,7 @@ def export(state: Snapshot, database: ServingDatabase, distributions: bool = Fal
     """Load the files whose ledger entry the database lacks or has outdated, and name the tables loaded.
 
     Fares and waits go out as their exact monthly percentiles, which keeps the database small however
-    many trips there are. ``distributions`` adds the counts of each value, which grow with the trips.
+    many trips there are. ``distributions`` adds the values themselves, which grow with the trips.
     """
     ledger = state.read(LEDGER).where(names_a_month(F.col("filename")))
     database.append(LEDGER.name, with_month(ledger).limit(0))
@@ -156,8 +156,7 @@ def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, "state")
-    drops = newest_drops(tables.all_versions)
-    ingest(warehouse, drops, rows_of(tables.all_versions, drops), tables.zone_lookup)
+    ingest_newest(warehouse, tables.all_versions, tables.zone_lookup)
     dry_run = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     database = ServingDatabase(spark, spark.conf.get(SERVING_URL, dry_run))
 

@@ -25,6 +25,7 @@ from farelake.plans.monthly import (
 )
 from farelake.plans.wait_cache import (
     WAIT_CACHE,
+    WORST_WAIT_ZONES,
     pool_waits,
     rebuild_wait_cache,
     stored_waits,
@@ -117,12 +118,11 @@ def dearest_cells(state: Snapshot, k: int = HOTSPOT_CELLS) -> Answer:
     return Answer.top(_span(newest), state.read(FARE_MEDIANS, newest).drop("month"), dearest_cell_first(), k)
 
 
-def longest_waits(state: Snapshot) -> Answer:
+def longest_waits(state: Snapshot, k: int = WORST_WAIT_ZONES) -> Answer:
     """Question 2: the zones with the worst 90th-percentile morning wait, from the wait cache."""
     cache = state.read(WAIT_CACHE)
     window = cache.select("start_month", "end_month").first()
-    order = worst_wait_first()
-    return Answer(_span(window or ()), cache.drop("start_month", "end_month").orderBy(*order), order)
+    return Answer.top(_span(window or ()), cache.drop("start_month", "end_month"), worst_wait_first(), k)
 
 
 def best_matching_pairs(
@@ -151,18 +151,27 @@ def pay_shares(state: Snapshot, window: Period | None = None) -> Answer:
     return Answer(window or _span(months), report.orderBy(*order), order)
 
 
-def biggest_rush_shifts(
-    state: Snapshot, min_trips: int = MIN_TRIPS_PER_HALF, k: int = SHIFTED_PAIRS
-) -> Answer:
-    """Question 5: the borough pairs whose rush-hour duration changed most from earlier to later months.
+def rush_shifts(state: Snapshot) -> DataFrame:
+    """Every borough pair's rush-hour duration in the earlier and in the later months.
 
     The months on file are cut in two, an odd one going to the later half, and a half's duration is the
     mean of its monthly medians.
     """
     months = state.months(RUSH_MEDIANS)
     half = F.when(F.col("month").isin(months[: len(months) // 2]), 1).otherwise(2)
-    pairs = compare_halves(state.read(RUSH_MEDIANS).withColumn("half", half))
-    return Answer.top(_span(months), reliable_pairs(pairs, min_trips), biggest_shift_first(), k)
+    return compare_halves(state.read(RUSH_MEDIANS).withColumn("half", half))
+
+
+def biggest_rush_shifts(state: Snapshot, min_trips: int = MIN_TRIPS_PER_HALF, k: int = SHIFTED_PAIRS) -> Answer:
+    """Question 5: the borough pairs whose rush-hour duration changed most from earlier to later months."""
+    pairs = reliable_pairs(rush_shifts(state), min_trips)
+    return Answer.top(_span(state.months(RUSH_MEDIANS)), pairs, biggest_shift_first(), k)
+
+
+def pair_match_rates(state: Snapshot, period: Period, min_requests: int = MIN_SHARED_REQUESTS) -> DataFrame:
+    """The match rate of every busy zone pair, over the months that ``period`` touches."""
+    counts = state.read(SHARED_COUNTS, period.months_among(state.months(SHARED_COUNTS)))
+    return rate_zone_pairs(counts, "shared_matches", min_requests)
 
 
 def hourly_waits(state: Snapshot, period: Period) -> DataFrame:
@@ -203,3 +212,13 @@ def rush_hour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_percentiles(spark: SparkSession, data_dir: str, months: Period = REPORTING_WINDOW) -> DataFrame:
     """The whole picture behind the wait ranking: median and 90th percentile of every zone and hour."""
     return hourly_waits(build_state(spark, data_dir, WAIT_VALUES), months)
+
+
+def match_rates(spark: SparkSession, data_dir: str, months: Period = REPORTING_WINDOW) -> DataFrame:
+    """The whole picture behind the pooling ranking: the match rate of every pair with 500 requests or more."""
+    return pair_match_rates(build_state(spark, data_dir, SHARED_COUNTS), months)
+
+
+def half_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole picture behind the rush-hour ranking: both halves of every borough pair, however small."""
+    return rush_shifts(build_state(spark, data_dir, RUSH_MEDIANS))

@@ -1,17 +1,23 @@
-"""Answering the log of user requests in bulk, each request at its own clock time."""
+"""Answering the log of user requests in bulk, each request at its own clock time.
+
+Requests never meet trips. Each distinct view is worked out once, however many users asked for it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.ranking import rank_within, top_k_within
+from farelake.operators.sequences import trailing_totals
 from farelake.operators.versions import publication_order, with_month
+from farelake.operators.zones import join_zone_pair
 from farelake.periods import REPORTING_WINDOW, SHARED_RIDE_DAYS, WAIT_DAYS, Period
-from farelake.plans.monthly import pay_sums, trip_count
+from farelake.plans.monthly import fare_values, median_fares, pay_sums, trip_count
 from farelake.plans.wait_cache import pool_waits
 from farelake.schemas import VERSION_COLUMNS
 from farelake.serving.menu import MENU
-from farelake.serving.questions import with_pay_share
+from farelake.serving.questions import dearest_cell_first, with_pay_share
 from farelake.session import cut_lineage
 from farelake.sources.tables import InputTables
 
@@ -41,6 +47,13 @@ def _asking(requests: DataFrame, question: str) -> DataFrame:
     return requests.where((F.col("question") == question) & F.col("asked_at").isNotNull())
 
 
+def _zone_clicks(requests: DataFrame, question: str, zones: DataFrame) -> DataFrame:
+    """The requests for a question that clicked a known zone, with its name and the date ``as_of`` which they ask."""
+    clicks = _asking(requests, question).join(zones, "locationid")
+    as_of = clock.day_of(F.col("asked_at")).alias("as_of")
+    return clicks.select("request_id", "locationid", F.col("zone_name").alias("pickup_zone"), as_of)
+
+
 def pay_as_published(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """For each pay request, the picked month's figures in the file version current when it was asked.
 
@@ -73,6 +86,20 @@ def pay_as_published(requests: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def clicked_zone_fares(requests: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """For each fare request, the clicked zone's dearest cell in the last complete month, and its ``city_rank``.
+
+    The cell's columns are null if the zone had no priced trip in that month.
+    """
+    view = ["month", "pickup_zone"]
+    asked = _zone_clicks(requests, "1", zones).withColumn("month", clock.month_of(F.add_months("as_of", -1)))
+    cells = rank_within(median_fares(fare_values(trips, zones)), ["month"], dearest_cell_first(), "city_rank")
+    dearest = top_k_within(cells, view, [F.asc("city_rank")], "zone_rank", 1)
+    return join_null_safe(asked, broadcast_if_small(cut_lineage(dearest)), view, "left").select(
+        "request_id", *view, "hour_of_day", "day_of_week", "median_dollars_per_mile", "trip_count", "city_rank"
+    )
+
+
 def clicked_zone_waits(
     requests: DataFrame,
     trips: DataFrame,
@@ -80,12 +107,9 @@ def clicked_zone_waits(
     days: int = WAIT_DAYS,
     hour: int = trip.MORNING_HOUR,
 ) -> DataFrame:
-    """For each wait request, the clicked zone's percentiles over the ``days`` before it was asked.
-
-    Each distinct zone and date is worked out once, however many users asked about it.
-    """
+    """For each wait request, the clicked zone's percentiles over the ``days`` before it was asked."""
     view = ["locationid", "as_of"]
-    asked = _asking(requests, "2").join(zones, "locationid").withColumn("as_of", clock.day_of(F.col("asked_at")))
+    asked = _zone_clicks(requests, "2", zones)
     views = broadcast_if_small(cut_lineage(asked.select(*view).distinct()))
     daily = (
         trips.where(trip.has_wait() & (trip.pickup_hour() == hour))
@@ -100,11 +124,29 @@ def clicked_zone_waits(
     waits = cut_lineage(daily).withColumn("as_of", F.explode(looking_back)).join(views, view, "left_semi")
     answers = broadcast_if_small(cut_lineage(pool_waits(waits, view)))
     return asked.join(answers, view, "left").select(
+        "request_id", "pickup_zone", "p50", "p90", F.zeroifnull("sample_size").alias("sample_size")
+    )
+
+
+def clicked_zone_match_rates(
+    requests: DataFrame, trips: DataFrame, zones: DataFrame, days: int = SHARED_RIDE_DAYS
+) -> DataFrame:
+    """For each pooling request, the shared rides per request from the clicked zone in the ``days`` before."""
+    counts = {"total_requests": trip.is_shared_request(), "matches": trip.is_shared_match()}
+    daily = (
+        join_zone_pair(trips.where(trip.is_shared_request() | trip.is_shared_match()), zones)
+        .where(F.col("pickup_datetime").isNotNull())
+        .groupBy(F.col("pulocationid").alias("locationid"), trip.pickup_date().alias("pickup_date"))
+        .agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
+    )
+    windows = trailing_totals(daily, ["locationid"], "pickup_date", list(counts), days)
+    answers = broadcast_if_small(cut_lineage(windows.withColumnRenamed("window_end", "as_of")))
+    asked = _zone_clicks(requests, "3", zones)
+    return asked.join(answers, ["locationid", "as_of"], "left").select(
         "request_id",
-        F.col("zone_name").alias("pickup_zone"),
-        "p50",
-        "p90",
-        F.coalesce("sample_size", F.lit(0)).alias("sample_size"),
+        "pickup_zone",
+        F.try_divide("matches", "total_requests").alias("match_rate"),
+        F.zeroifnull("total_requests").alias("total_requests"),
     )
 
 
@@ -119,7 +161,19 @@ def pay_report_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_as_published(tables.view_requests, tables.all_versions)
 
 
+def zone_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the zone that each user clicked was dearest in the month before they asked, and how that ranks."""
+    tables = InputTables(spark, data_dir)
+    return clicked_zone_fares(tables.view_requests, tables.trips, tables.zone_lookup)
+
+
 def zone_wait_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8 AM wait of the zone that each user clicked, over the 30 days before they asked."""
     tables = InputTables(spark, data_dir)
     return clicked_zone_waits(tables.view_requests, tables.trips, tables.zone_lookup)
+
+
+def zone_shared_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well pooling worked from the zone that each user clicked, over the 90 days before they asked."""
+    tables = InputTables(spark, data_dir)
+    return clicked_zone_match_rates(tables.view_requests, tables.trips, tables.zone_lookup)

@@ -5,6 +5,7 @@ that Spark can read works, such as ``s3a://bucket/prefix`` with the session's ``
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from farelake.functions.files import is_drop, month_of_file, names_a_month
 from farelake.operators.versions import with_month
 from farelake.schemas import TRIP_COLUMNS, TRIP_FILE
-from farelake.session import run_together
+from farelake.session import empty_frame, run_together
 from farelake.store.folder import Folder
 
 # How a failed read or write shows itself in Python.
@@ -111,8 +112,10 @@ def drop_faults(spark: SparkSession, folder: str, filenames: Sequence[str]) -> d
 
 def read_drops(spark: SparkSession, folder: str, filenames: Sequence[str]) -> DataFrame:
     """The trips of drops that have been checked, each stamped with its ``filename`` and ``month``."""
-    trips = _strict_reader(spark).schema(TRIP_FILE).parquet(*(f"{folder}/{name}" for name in filenames))
-    return with_month(trips.withColumn("filename", _drop_name(spark, folder)))
+    reader = _strict_reader(spark).schema(TRIP_FILE)
+    # A constant costs nothing, whereas a name taken from the file's path is worked out again for every row.
+    drops = [reader.parquet(f"{folder}/{name}").withColumn("filename", F.lit(name)) for name in filenames]
+    return with_month(reduce(DataFrame.union, drops, empty_frame(spark, f"{TRIP_FILE}, filename string")))
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
+from farelake.functions.hashing import FINGERPRINT, fingerprint
 from farelake.plans.monthly import trip_count
 from farelake.schemas import TRIP_COLUMNS, TRIP_FILE
 from farelake.sources.tables import InputTables
@@ -25,10 +26,10 @@ def live_distinct_trips(trips: DataFrame) -> LiveTable:
     """Every trip once. Rows are the same trip if all their trip columns agree, nulls included."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        unseen = batch.distinct().withColumns(trip.fingerprint())
+        unseen = batch.distinct().withColumns(fingerprint(TRIP_COLUMNS))
         if update.months(DISTINCT_TRIPS):
             landed = update.read(DISTINCT_TRIPS, months_touched(batch))
-            unseen = unseen.join(landed, list(trip.FINGERPRINT), "left_anti")
+            unseen = unseen.join(landed, list(FINGERPRINT), "left_anti")
         update.append(DISTINCT_TRIPS, unseen)
 
     month = F.coalesce(clock.month_of(F.col("pickup_datetime")), F.lit(_NO_PICKUP_TIME))

@@ -3,18 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake import schemas
 from farelake.ingest.cycle import catch_up, last_sightings, sync
-from farelake.plans.monthly import PAY_TOTALS
+from farelake.ingest.load import ingested_files
 from farelake.session import cut_lineage
 from farelake.sources.buckets import ArchiveBucket, Bucket
 from farelake.sources.drops import SPARK_FAILURES, describe_failure
 from farelake.sources.tables import InputTables
-from farelake.store.ledger import LEDGER
-from farelake.store.warehouse import ConcurrentUpdate, Snapshot, Warehouse
+from farelake.store.warehouse import ConcurrentUpdate, Warehouse
 from farelake.streaming.runner import read_file_stream, start_stream
 
 logger = logging.getLogger(__name__)
@@ -54,13 +52,6 @@ def follow_polls(
     return start_stream(last_sightings(polls), warehouse, "polls", cycle, "complete", every)
 
 
-def ingested_files(state: Snapshot) -> DataFrame:
-    """Each ingested file with its version in the ledger and its stored totals."""
-    sums = [F.sum(total).alias(total) for total in ("trip_count", "gross_fare", "driver_pay")]
-    files = state.read(PAY_TOTALS).join(state.read(LEDGER), "filename")
-    return files.groupBy("filename", "month", "etag").agg(*sums)
-
-
 def stream_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the poll log as a stream from empty state, and return the files that end up being served."""
     tables = InputTables(spark, data_dir)

@@ -103,6 +103,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     for copy in rng.sample(trips, 300):
         filed_with = rng.choice([copy, rng.choice(trips)])
         trips.append(copy | {name: filed_with[name] for name in VERSION_COLUMNS})
+    # A first-published file with a second tag, which another file has too.
+    trips.append(trip("2024-11", etag='"2024-12-a"', published_at=at("2024-10-01")))
     republished = [
         *_republish(rng, trips, "2024-08", "older", "2024-09-01"),
         *_republish(rng, trips, "2024-09", "only", "2024-11-01"),

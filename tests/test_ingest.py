@@ -6,19 +6,21 @@ import pytest
 
 from farelake.ingest import load
 from farelake.ingest.cycle import sync
-from farelake.ingest.load import ALL_AGGREGATES, init_state
+from farelake.ingest.load import ALL_AGGREGATES, ingest_newest, init_state
+from farelake.ingest.restatement import adopt_zones
 from farelake.ingest.trip_table import CURRENT_TRIPS, publish_current_trips
 from farelake.ingest.validation import ACCEPTED_TRIPS, QUARANTINED_TRIPS, count_verdicts
 from farelake.plans.aggregate import refresh
 from farelake.plans.daily import DAILY_AGGREGATES, DAILY_WAITS
 from farelake.plans.monthly import FARE_MEDIANS, MONTHLY_AGGREGATES, PAY_TOTALS
 from farelake.plans.wait_cache import WAIT_CACHE
+from farelake.serving.desk import Desk
 from farelake.serving.menu import ask
 from farelake.sources.buckets import ZONE_FILE, FolderBucket
 from farelake.store.ledger import LEDGER
 from farelake.store.warehouse import Warehouse
 from farelake.streaming.watch import watch_bucket
-from tests.builders import at, file_of, put_drop, trip, trips_frame, zones_frame
+from tests.builders import ZONES, at, file_of, put_drop, trip, trips_frame, zones_frame
 from tests.comparing import assert_same_rows, tuples
 
 
@@ -139,6 +141,32 @@ def test_a_rebuild_applies_new_zones_and_fills_new_tables(warehouse, bucket, fol
     assert warehouse.snapshot().months(DAILY_WAITS) == ["2024-09", "2024-10"]
 
 
+def test_new_zones_restate_only_the_months_with_trips_in_a_changed_zone(spark, warehouse):
+    trips = trips_frame(spark, [trip(), trip("2024-10", pulocationid=3), trip("2024-11", pulocationid=999)])
+    ingest_newest(warehouse, trips, zones_frame(spark))
+    september = warehouse.read(FARE_MEDIANS, ["2024-09"]).inputFiles()
+    edition = zones_frame(spark, [*ZONES[:2], (3, "South", "Airport", "Airport"), (999, "South", "New", "Outer")])
+    restated = adopt_zones(warehouse, trips, zones_frame(spark), edition)
+    assert [drop.month for drop in restated] == ["2024-10", "2024-11"]
+    named = [("2024-09", "Harbour"), ("2024-10", "Airport"), ("2024-11", "New")]
+    assert_same_rows(warehouse.read(FARE_MEDIANS).select("month", "pickup_zone"), named)
+    assert warehouse.read(FARE_MEDIANS, ["2024-09"]).inputFiles() == september
+
+
+def test_a_reply_is_remembered_until_the_date_or_the_state_changes(warehouse, bucket, folder):
+    init_state(warehouse, [DAILY_WAITS])
+    sync(warehouse, bucket)
+    desk = Desk(warehouse)
+    first = desk.reply(2, at("2024-10-02 08:00"))
+    assert desk.reply(2, at("2024-10-02 23:59")) is first
+    assert desk.reply(2, at("2024-10-03")).rows == ()
+
+    put_drop(folder, "2024-10", month_of_trips(fare=30.0))
+    sync(warehouse, bucket)
+    corrected = desk.reply(2, at("2024-10-02 08:00"))
+    assert [reply.rows[0].p90 for reply in (first, corrected)] == [20, 60]
+
+
 def test_the_watcher_outlasts_a_missing_bucket_and_notices_a_republished_file(spark, warehouse, tmp_path):
     def wait_until(condition):
         deadline = time.monotonic() + 120

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators import percentiles
 from farelake.operators.joins import broadcast_if_small, join_null_safe
-from farelake.operators.percentiles import Percentiles, exact_percentiles
+from farelake.operators.percentiles import Percentiles, exact_percentiles, pooled_percentiles
 from farelake.operators.sequences import merge_runs, running_totals, trailing_totals
 from farelake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.builders import frame, settings
@@ -81,6 +81,49 @@ def test_a_crowded_group_is_cut_down_before_one_task_gets_it(spark, monkeypatch)
     assert sum(gathered_rows) <= 10_000
 
 
+def test_crowded_groups_among_a_long_tail_of_small_ones(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([0, None, *rng.sample(range(3000), 4)]), rng.gauss(0, 50)) for _ in range(15_000)]
+    groups = defaultdict(list)
+    for key, value in rows:
+        groups[key].append(value)
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        values = frame(spark, rows, "key bigint, value double")
+        result = exact_percentiles(values, ["key"], Percentiles("value", {"p90": 0.9}, "n"))
+    expected = [(key, float(np.quantile(values, 0.9)), len(values)) for key, values in groups.items()]
+    assert_same_rows(result, expected)
+
+
+def test_groups_that_differ_only_in_which_key_is_null_stay_apart(spark):
+    rows = [("a", None, 1.0), (None, "a", 2.0), (None, None, 3.0), ("", None, 4.0)]
+    values = frame(spark, rows, "pickup string, dropoff string, value double")
+    assert_same_rows(exact_percentiles(values, ["pickup", "dropoff"], Percentiles("value", {"p50": 0.5})), rows)
+
+
+def test_overlapping_groups_pool_the_values_of_their_parts(spark):
+    rows = [row[:2] for row in hard_distributions() if row[0]]
+    names = sorted({name for name, _ in rows})
+    pools = {"everything": names, None: ["narrow", "spread"], "tiny": ["two", "single", "all null"]}
+    membership = [(pool, name) for pool, members in pools.items() for name in members]
+    result = pooled_percentiles(
+        frame(spark, rows, "name string, value double"),
+        frame(spark, membership, "pool string, name string"),
+        ["pool"],
+        Percentiles("value", FRACTIONS, count="n"),
+    )
+    expected = []
+    for pool, members in pools.items():
+        values = [value for name, value in rows if name in members and value is not None]
+        expected.append((pool, *np.quantile(values, list(FRACTIONS.values())).tolist(), len(values)))
+    assert_same_rows(result, expected)
+
+
+def test_a_few_rows_of_long_text_are_too_large_to_broadcast(spark):
+    names = spark.range(3).withColumn("name", F.repeat(F.lit("x"), 1000))
+    with settings(spark, {MAX_BROADCAST_BYTES: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastHashJoin" not in plan_of(spark.range(1000).join(broadcast_if_small(names), "id"))
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(800, True), (799, False)])
 def test_only_frames_within_the_limit_are_broadcast(spark, limit, is_broadcast):
     with settings(spark, {MAX_BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):

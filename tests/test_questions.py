@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from farelake.cli import main
 from farelake.ingest.load import ingest
@@ -15,7 +16,7 @@ from farelake.plans.monthly import FARE_MEDIANS, PAY_TOTALS, RUSH_MEDIANS, SHARE
 from farelake.serving import as_of, questions
 from farelake.serving.menu import MENU, UnknownQuestion, ask
 from farelake.store.warehouse import Warehouse
-from tests.builders import file_of, put_drop, trip, trips_frame, zones_frame
+from tests.builders import file_of, put_drop, trip, trips_frame, write_tables, zones_frame
 from tests.comparing import assert_same_rows, plan_of, tuples
 
 
@@ -133,3 +134,16 @@ def test_the_command_line_syncs_and_answers(spark, tmp_path, capsys):
     worst = {"row_no": 1, "pickup_zone": "Harbour", "p50": 150, "p90": 190, "sample_size": 2}
     assert run("ask", "2") == run("ask", "2", "--now", "2024-09-03T06:00") == (0, [worst])
     assert run("ask", "2", "--now", "2024-09-02T23:00") == (0, [])
+    assert [(row["month"], row["trip_count"]) for row in run("status")[1]] == [("2024-09", 2)]
+
+
+def test_the_command_line_lists_jobs_and_runs_one_without_overwriting(spark, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    listed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert "pay_totals" in [entry["job"] for entry in listed] and all(entry["purpose"] for entry in listed)
+
+    command = ["run", "pay_totals", write_tables(tmp_path / "tables", trips=[trip()]), str(tmp_path / "result")]
+    assert main(command) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
+    assert tuples(spark.read.parquet(command[-1]).select("gross_fare")) == [(20.0,)]

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake import schemas
+from farelake.ingest.load import ingested_files
 from farelake.plain_sql import plain_sql
 from farelake.sources.buckets import ArchiveBucket
 from farelake.sources.tables import InputTables
 from farelake.store.warehouse import Update
 from farelake.streaming import landing, reports, spells
 from farelake.streaming.runner import read_file_stream, read_trip_stream
-from farelake.streaming.watch import follow_polls, ingested_files
+from farelake.streaming.watch import follow_polls
 from tests.builders import arrow_table, at, file_of, trip, write_tables, zones_frame
 from tests.comparing import assert_same_rows, run_sql, tuples
 
@@ -109,3 +110,14 @@ def test_an_older_poll_never_undoes_a_newer_one(spark, warehouse, inbox, tmp_pat
     assert served_after_poll(3, "b") == ("a", 1, 1)
     assert served_after_poll(9, "unreadable") == ("a", 1, 1)
     assert served_after_poll(7, "b") == ("b", 2, 2)
+
+
+def test_a_version_archived_after_the_stream_began_is_found(spark, warehouse, inbox, tmp_path):
+    tables = tmp_path / "tables"
+    archive = ArchiveBucket(InputTables(spark, write_tables(tables, trips=[trip(etag="a")])))
+    polls = read_file_stream(spark, str(inbox.folder), schemas.POLLS)
+    for day, etag in (("2025-01-01", "a"), ("2025-01-02", "b")):
+        inbox.send(arrow_table([(at(day), file_of("2024-09"), etag)], schemas.POLLS))
+        follow_polls(warehouse, archive, polls, every=None).awaitTermination()
+        assert tuples(ingested_files(warehouse.snapshot()).select("etag")) == [(etag,)]
+        write_tables(tables, trips=[trip(etag="a")], republished_trips=[trip(etag="b")])
