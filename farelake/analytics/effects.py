@@ -34,26 +34,30 @@ def _zone_mean(value: Column) -> Column:
     return F.sum(value * F.col("trip_count")).over(zone) / F.sum("trip_count").over(zone)
 
 
-def _fit_time_effects(cells: DataFrame) -> list[float]:
-    """One solution of the normal equations; all solutions give the same fitted values."""
-    terms = F.array(*_terms())
-    indicators = F.transform(
-        F.sequence(F.lit(0), F.lit(_TERMS - 1)), lambda term: F.array_contains(terms, term).cast("double")
-    )
-    columns = F.posexplode(F.array_append(indicators, F.col("log_rate"))).alias("column", "value")
-    trips, value = F.col("trip_count"), F.col("value")
+def _normal_equations(cells: DataFrame) -> DataFrame:
+    """Each ``row`` and ``column`` of the equations with its total, and the trips that its row's effect applies to.
+
+    Column 31 is the right-hand side. Every column is centred on its mean within the zone.
+    """
+    column, trips, value = F.col("column"), F.col("trip_count"), F.col("value")
+    design = F.when(column == _TERMS, F.col("log_rate")).otherwise(column.isin(*_terms()).cast("double"))
     zone_column = Window.partitionBy("locationid", "column")
     zone_mean = F.sum(trips * value).over(zone_column) / F.sum(trips).over(zone_column)
-    sums = (
-        cells.select("locationid", "trip_count", F.explode(terms).alias("row"), columns)
+    return (
+        cells.withColumn("row", F.explode(F.array(*_terms())))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(_TERMS))))
         .groupBy("locationid", "row", "column")
-        .agg(F.sum(trips).alias("trip_count"), (F.sum(trips * value) / F.sum(trips)).alias("value"))
+        .agg(F.sum(trips).alias("trip_count"), (F.sum(trips * design) / F.sum(trips)).alias("value"))
         .withColumn("centred", value - zone_mean)
         .groupBy("row", "column")
         .agg(F.sum(trips * F.col("centred")), F.sum(trips))
     )
+
+
+def _fit_time_effects(cells: DataFrame) -> list[float]:
+    """One solution of the normal equations; all solutions give the same fitted values."""
     equations, scale = np.zeros((_TERMS, _TERMS + 1)), 0
-    for row, column, total, row_trips in sums.collect():
+    for row, column, total, row_trips in _normal_equations(cells).collect():
         equations[row, column] = total
         scale = max(scale, row_trips)
     weights, directions = np.linalg.eigh(equations[:, :-1])

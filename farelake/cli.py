@@ -92,8 +92,9 @@ def _export(args: argparse.Namespace) -> int:
 
 
 def _unused(args: argparse.Namespace) -> int:
-    for address in _warehouse(args).unused_folders():
-        print(json.dumps({"folder": address}))
+    warehouse = _warehouse(args)
+    for address in warehouse.unused_folders() + warehouse.old_commits():
+        print(json.dumps({"address": address}))
     return 0
 
 
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--driver", help="JDBC driver class, needed if its jar comes through --jars")
     load.add_argument("--distributions", action="store_true", help="include every fare and wait")
 
-    command("unused", _unused, "list the folders that the current state no longer reads")
+    command("unused", _unused, "list the folders and files that the current state no longer reads")
 
     command("jobs", _jobs, "list the one-off jobs and what each is for", on_warehouse=False)
     job = command("run", _run, "run a one-off job on archived input tables", on_warehouse=False)

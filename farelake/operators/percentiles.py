@@ -12,8 +12,6 @@ still be crowded, the step repeats with finer bands.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,33 +146,45 @@ def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def _position(fraction: float) -> Column:
-    return fraction * (F.col("_size") - 1)
+def _position(fraction: float) -> str:
+    """SQL for where a percentile lies among a group's values, counted from 0."""
+    return f"(double({fraction}) * (_size - 1))"
 
 
-def _reaches(number: int, fraction: float) -> Column:
-    """Whether a ranked row of that measure is at or beyond the lower of the ranks that a percentile lies between."""
-    return (F.col("_measure") == number) & (F.col("_through") > _position(fraction))
+def _reaches(number: int, fraction: float) -> str:
+    """SQL for whether a ranked row is at or beyond the lower of the two ranks around a measure's percentile."""
+    return f"(_measure = {number} AND _through > {_position(fraction)})"
 
 
-def _covers(number: int, fraction: float) -> Column:
-    """Whether a ranked row of that measure holds either of the ranks that a percentile lies between."""
-    return _reaches(number, fraction) & (F.col("_through") - F.col("_weight") <= F.ceil(_position(fraction)))
+def _covers(number: int, fraction: float) -> str:
+    """SQL for whether a ranked row holds either of the two ranks around a measure's percentile."""
+    return f"({_reaches(number, fraction)} AND _through - _weight <= ceil({_position(fraction)}))"
+
+
+def _targets(wanted: Sequence[Percentiles]) -> list[tuple[int, float]]:
+    return [(number, fraction) for number, measure in enumerate(wanted) for fraction in measure.fractions.values()]
+
+
+def _covers_any(wanted: Sequence[Percentiles]) -> str:
+    return " OR ".join(_covers(*target) for target in _targets(wanted))
+
+
+def _interpolated(number: int, fraction: float) -> Column:
+    """The aggregate that reads one percentile off a group's ranked values."""
+    around = f"FILTER (WHERE {_covers(number, fraction)})"
+    below, above, along = f"min(_value) {around}", f"max(_value) {around}", f"max({_position(fraction)} % 1) {around}"
+    return F.expr(f"IF({below} = {above}, {below}, (1 - {along}) * {below} + {along} * {above})")
 
 
 def _directly(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
     """The percentiles of groups that are each small enough for one task to sort."""
-    results, is_used = [], F.col("_size") == 0
+    results = []
     for number, measure in enumerate(wanted):
-        for name, fraction in measure.fractions.items():
-            covers = _covers(number, fraction)
-            is_used |= covers
-            below, above = (end(F.when(covers, F.col("_value"))) for end in (F.min, F.max))
-            along = F.max(F.when(covers, _position(fraction) % 1))
-            results.append(F.when(below == above, below).otherwise((1 - along) * below + along * above).alias(name))
+        results += [_interpolated(number, fraction).alias(name) for name, fraction in measure.fractions.items()]
         if measure.count:
-            results.append(F.max(F.when(F.col("_measure") == number, F.col("_size")).otherwise(0)).alias(measure.count))
-    return _ranked(values, keys, "_value").where(is_used).groupBy(*FINGERPRINT, *keys).agg(*results).drop(*FINGERPRINT)
+            results.append(F.expr(f"max(IF(_measure = {number}, _size, 0))").alias(measure.count))
+    deciding = _ranked(values, keys, "_value").where(f"_size = 0 OR {_covers_any(wanted)}")
+    return deciding.groupBy(*FINGERPRINT, *keys).agg(*results).drop(*FINGERPRINT)
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
@@ -219,12 +229,9 @@ def _flag_needed(bands: DataFrame, keys: Sequence[str], wanted: Sequence[Percent
 
     Each run of bands between two wanted ranks is merged into one, so few rows per group are left.
     """
-    targets = [(number, fraction) for number, measure in enumerate(wanted) for fraction in measure.fractions.values()]
+    ranks_reached = " + ".join(f"int({_reaches(*target)})" for target in _targets(wanted))
     runs = _ranked(bands, keys, "_band").withColumns(
-        {
-            "_run": sum(_reaches(*target).cast("int") for target in targets),
-            "_band": F.when(reduce(or_, [_covers(*target) for target in targets]), F.col("_band")),
-        }
+        {"_run": F.expr(ranks_reached), "_band": F.expr(f"IF({_covers_any(wanted)}, _band, NULL)")}
     )
     is_needed = F.col("_band").isNotNull() & (F.col("_low") < F.col("_high"))
     merged = _count_bands(runs, [*FINGERPRINT, *keys, "_run"])

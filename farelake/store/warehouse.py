@@ -7,7 +7,7 @@ numbered file in ``_commits`` then says which folders are current. Hence:
 * a month can be replaced, even by nothing, without touching the others;
 * a running query keeps the files it started with, because nothing is overwritten or deleted.
 
-``Warehouse.unused_folders`` names the leftovers for whatever retention tooling the site runs.
+``unused_folders`` and ``old_commits`` name the leftovers for whatever retention tooling the site runs.
 """
 
 import json
@@ -26,6 +26,9 @@ from farelake.store.folder import Folder
 _COMMITS = "_commits"
 _WHOLE_TABLE = ""
 
+# A month that a stream has added to this often is rewritten in one piece, so that it stays quick to open.
+MAX_LOADS_PER_MONTH = 100
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer published first. Nothing of this update is visible, and it can be run again."""
@@ -115,6 +118,8 @@ class Update(Snapshot):
         loads = self._loads.setdefault(table.name, {})
         for month, path in written.items():
             loads.setdefault(month, []).append(path)
+        if fragmented := [month for month in written if len(loads[month]) > MAX_LOADS_PER_MONTH]:
+            self.replace_months(table, self.read(table, fragmented))
         return sorted(written)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -186,3 +191,7 @@ class Warehouse:
             parts = self._folder.matches(f"{load}/month=*") if load in partly_current else [load]
             unused += [self._folder.address(part) for part in parts if part not in current]
         return unused
+
+    def old_commits(self) -> list[str]:
+        """The addresses of all commit files but the newest. They can be expired like the unused folders."""
+        return [self._folder.address(path) for path in self._folder.matches(f"{_COMMITS}/*.json")[:-1]]

@@ -101,7 +101,9 @@ def test_distinct_routes(spark, data_dir):
 
 
 def test_heavy_routes(spark, data_dir):
-    sql = f"SELECT pulocationid, dolocationid, count(*) FROM {KNOWN_ROUTES} WHERE shared_request_flag = 'Y' GROUP BY ALL"
+    sql = f"""
+        SELECT pulocationid, dolocationid, count(*) FROM {KNOWN_ROUTES} WHERE shared_request_flag = 'Y' GROUP BY ALL
+    """
     exact = {row[:2]: row[2] for row in tuples(run_sql(sql, data_dir))}
     total = sum(exact.values())
     for *route, estimate, total_requests in tuples(estimates.approx_heavy_routes(spark, data_dir)):

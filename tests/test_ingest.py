@@ -76,6 +76,14 @@ def test_a_correction_replaces_its_month_only_and_shows_in_the_next_answer(wareh
     assert_equals_fresh_build(warehouse, bucket, DAILY_AGGREGATES)
 
 
+def test_a_month_that_arrives_after_later_ones_gives_the_same_state(warehouse, bucket, folder):
+    put_drop(folder, "2024-12", month_of_trips())
+    sync(warehouse, bucket)
+    put_drop(folder, "2024-11", month_of_trips(fare=30.0))
+    assert outcomes(sync(warehouse, bucket)) == ["unchanged", "unchanged", "new", "unchanged"]
+    assert_equals_fresh_build(warehouse, bucket)
+
+
 def test_a_correction_without_rows_clears_its_month_everywhere(warehouse, bucket, folder):
     init_state(warehouse, ALL_AGGREGATES)
     sync(warehouse, bucket)

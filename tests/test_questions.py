@@ -106,7 +106,9 @@ def test_empty_state_gives_an_empty_answer_of_the_usual_types(warehouse, ingeste
     assert rows.dtypes == ask(ingested.snapshot(), number).rows.dtypes
 
 
-@pytest.mark.parametrize("number, first", [(1, "2024-12"), (2, "2024-11"), (3, "2024-09"), (4, "2024-06"), (5, "2024-06")])
+@pytest.mark.parametrize(
+    "number, first", [(1, "2024-12"), (2, "2024-11"), (3, "2024-09"), (4, "2024-06"), (5, "2024-06")]
+)
 def test_an_answer_names_its_period_and_is_one_join_free_read_of_stored_state(ingested, number, first):
     answer = ask(ingested.snapshot(), number)
     assert answer.period == Period.of_months(first, "2024-12")

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -112,7 +112,9 @@ def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
     slots = dict(tuples(run_sql(sql, data_dir)))
     profiles = {zone: np.bincount(hours, minlength=48) / len(hours) for zone, hours in slots.items()}
     rows = zone_profile_clusters(spark, data_dir).collect()
-    members = {row.cluster_id: [other.locationid for other in rows if other.cluster_id == row.cluster_id] for row in rows}
+    members = defaultdict(list)
+    for row in rows:
+        members[row.cluster_id].append(row.locationid)
     centres = {name: np.mean([profiles[zone] for zone in zones], axis=0) for name, zones in members.items()}
 
     assert sorted(row.locationid for row in rows) == sorted(profiles)

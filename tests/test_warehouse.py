@@ -73,6 +73,22 @@ def test_unused_folders_are_exactly_those_no_longer_read(spark, warehouse):
     assert {name for name in files if not name.startswith(tuple(unused))} == read
 
 
+def test_the_newest_commit_is_never_listed_as_old(warehouse):
+    for version in range(3):
+        put(warehouse, [("2024-09", version)])
+    assert [int(Path(address).stem) for address in warehouse.old_commits()] == [1, 2]
+
+
+def test_a_month_that_keeps_growing_is_compacted_without_losing_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("farelake.store.warehouse.MAX_LOADS_PER_MONTH", 2)
+    rows = [("2024-09", number) for number in range(4)]
+    for row in rows:
+        with warehouse.update() as update:
+            update.append(COUNTS, frame(spark, [row], COUNTS.columns))
+    assert len(warehouse.snapshot().folders()) == 2
+    assert_same_rows(warehouse.read(COUNTS), rows)
+
+
 def test_merging_the_ledger_ignores_order_and_repeats(spark, tmp_path):
     entries = [("a", "1", at("2024-01-01")), ("a", "3", at("2024-01-02")), ("a", "2", at("2024-01-02"))]
     for name, batches in {"at once": [entries], "singly": [[entry] for entry in entries[::-1] * 2]}.items():
