@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import trip
 from farelake.operators.graphs import page_rank, shortest_paths
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.percentiles import Percentiles, percentiles_from_counts
+from farelake.operators.percentiles import Percentiles, duration_percentiles
 from farelake.operators.zones import join_zone_pair
 from farelake.session import cut_lineage
 from farelake.sources.tables import InputTables
@@ -30,7 +30,7 @@ def rush_travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) ->
     rush = join_zone_pair(trips.where(trip.is_rush_hour() & (F.col("trip_time") > 0)), zones)
     between_zones = rush.withColumnsRenamed(_AS_EDGE).where(F.col("src") != F.col("dst"))
     median = Percentiles("trip_time", {"cost": 0.5}, count="trips")
-    routes = percentiles_from_counts(between_zones, ["src", "dst"], median)
+    routes = duration_percentiles(between_zones, ["src", "dst"], median)
     legs = cut_lineage(routes.where(F.col("trips") >= min_trips))
     return (
         shortest_paths(legs)

@@ -66,17 +66,26 @@ def exact_percentiles(
     return join_null_safe(result, rows.groupBy(*keys).agg(*totals), keys) if totals else result
 
 
-def percentiles_from_counts(
-    rows: DataFrame, keys: Sequence[str], *wanted: Percentiles, weight: str | None = None
-) -> DataFrame:
-    """``exact_percentiles`` for values that repeat a lot, such as whole seconds.
+def percentiles_from_counts(rows: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+    """``exact_percentiles`` for values that mostly repeat, such as waits.
 
     ``rows`` is read only once, into a count per distinct value, and the rest works on those counts.
     """
-    counts = cut_lineage(_distinct(_stack(rows, keys, wanted, weight), keys))
+    counts = cut_lineage(_distinct(_stack(rows, keys, wanted), keys))
     return _from_values(counts, keys, wanted, _find_crowding(counts, keys))
 
 
+def duration_percentiles(
+    rows: DataFrame, keys: Sequence[str], *wanted: Percentiles, weight: str | None = None
+) -> DataFrame:
+    """``exact_percentiles`` for ride durations in whole seconds, as one lazy plan that reads ``rows`` once.
+
+    Counted by value, a group has at most one row per second from its shortest ride to its longest,
+    however many trips it holds. So there are no crowded groups to look for.
+    """
+    return _directly(_distinct(_stack(rows, keys, wanted, weight), keys), keys, wanted)
+
+
 def pooled_percentiles(rows: DataFrame, membership: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
     """``exact_percentiles`` for groups that overlap, such as a zone, its borough and the whole city.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import trip
 from farelake.functions.files import file_of_month
-from farelake.operators.percentiles import Percentiles, exact_percentiles, percentiles_from_counts
+from farelake.operators.percentiles import Percentiles, duration_percentiles, exact_percentiles
 from farelake.operators.versions import with_month
 from farelake.operators.zones import BOROUGH_PAIR, ZONE_PAIR, join_pickup_zone, join_zone_pair
 from farelake.plans.aggregate import Aggregate, build_state
@@ -72,7 +72,7 @@ def median_rush_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The exact median duration and the number of rush-hour trips per file and directed borough pair."""
     rush = join_zone_pair(trips.where(trip.is_timed_rush_trip()), zones)
     median = Percentiles("trip_time", {"median_time": 0.5}, count="sample_size")
-    return with_month(percentiles_from_counts(rush, [*BOROUGH_PAIR, "filename"], median))
+    return with_month(duration_percentiles(rush, [*BOROUGH_PAIR, "filename"], median))
 
 
 FARE_VALUES = Aggregate(

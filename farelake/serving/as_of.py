@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import MICROS_PER_SECOND
 from farelake.functions.trip import MORNING_HOUR
-from farelake.operators.percentiles import Percentiles, percentiles_from_counts
+from farelake.operators.percentiles import Percentiles, duration_percentiles
 from farelake.operators.zones import BOROUGH_PAIR
 from farelake.periods import DEFAULT_AS_OF, REPORTING_WINDOW, SHARED_RIDE_DAYS, WAIT_DAYS, Period
 from farelake.plans.aggregate import build_state
@@ -77,7 +77,7 @@ def biggest_rush_shifts_in(state: Snapshot, window: Period, k: int = questions.S
     """Question 5 with the true median of each half of ``window``, and no minimum number of trips."""
     durations = label_halves(state.read(DAILY_RUSH_TIMES).dropna(subset=BOROUGH_PAIR), window)
     median = Percentiles("trip_time", {"median_time": 0.5}, count="sample_size")
-    halves = percentiles_from_counts(durations, [*BOROUGH_PAIR, "half"], median, weight="trip_count")
+    halves = duration_percentiles(durations, [*BOROUGH_PAIR, "half"], median, weight="trip_count")
     return Answer.top(window, questions.compare_halves(halves), questions.biggest_shift_first(), k)
 
 
