@@ -50,15 +50,18 @@ def changed_rows(versions: DataFrame, chain: DataFrame) -> DataFrame:
     """The rows by which each version differs from the one before it, in the form of ``TRIP_CHANGES``.
 
     A row counts +1 for its own version and -1 for the next. Rows that stayed cancel out in one
-    aggregation, so trips need no id and copies are never paired up with each other.
+    aggregation, so trips need no id and copies are never paired up with each other. Files that were
+    published only once are not read.
     """
+    republished = chain.where(F.col("previous_etag").isNotNull()).select("filename").distinct()
     votes = F.array(
         F.struct(F.when(F.col("previous_etag").isNotNull(), F.col("etag")), F.lit(1)),
         F.struct(F.when(F.col("next_etag").isNotNull(), F.col("next_etag")), F.lit(-1)),
     )
     net = F.col("net")
     return with_month(
-        versions.join(broadcast_if_small(chain), _VERSION)
+        versions.where(F.col("filename").isin([row.filename for row in republished.collect()]))
+        .join(broadcast_if_small(chain), _VERSION)
         .select("filename", *schemas.TRIP_COLUMNS, F.inline(votes).alias("etag", "vote"))
         .where(F.col("etag").isNotNull())
         .groupBy(*_VERSION, *schemas.TRIP_COLUMNS)
