@@ -14,6 +14,7 @@ from farelake.session import cut_lineage
 from farelake.sources.buckets import ArchiveBucket, Bucket
 from farelake.sources.drops import SPARK_FAILURES, describe_failure
 from farelake.sources.tables import InputTables
+from farelake.sources.zone_csv import UnusableZones
 from farelake.store.ledger import LEDGER, compare_with_ledger, due_files, merge_entries
 from farelake.store.warehouse import Snapshot, Warehouse
 
@@ -47,7 +48,7 @@ def ingest_from(
         batch = drops[start : start + files_per_commit]
         try:
             ingest(warehouse, batch, bucket.read(batch), bucket.zone_lookup())
-        except SPARK_FAILURES as failure:
+        except (*SPARK_FAILURES, UnusableZones) as failure:
             if len(batch) > 1:
                 ingested += ingest_from(warehouse, bucket, batch, files_per_commit=1)
             else:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from farelake.functions.files import Drop, is_drop
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.versions import rows_of
-from farelake.session import cut_lineage
 from farelake.sources.drops import drop_faults, list_folder, read_drops
 from farelake.sources.tables import InputTables
-from farelake.sources.zone_csv import accepted_zones, read_csv_lines
+from farelake.sources.zone_csv import read_csv_lines, usable_zones
 
 # The name under which the provider publishes the zone lookup beside the trip files.
 ZONE_FILE = "taxi_zone_lookup.csv"
@@ -54,7 +53,7 @@ class FolderBucket:
 
     def zone_lookup(self) -> DataFrame:
         lines = read_csv_lines(self.spark, f"{self.folder}/{ZONE_FILE}")
-        return broadcast_if_small(cut_lineage(accepted_zones(lines)))
+        return broadcast_if_small(usable_zones(lines))
 
 
 def latest_listing(polls: DataFrame) -> DataFrame:

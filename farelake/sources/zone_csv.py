@@ -4,6 +4,8 @@ Spark's CSV reader repairs stray quotes and pads short lines, which would turn a
 zone. Lines are matched against the exact grammar instead, and what does not fit is set aside.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from farelake.session import cut_lineage
 from farelake.sources.tables import InputTables
 from farelake.store.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 ZONE_TABLE = Table("zones", f"line_no bigint, {schemas.ZONES}", monthly=False)
 ZONE_QUARANTINE = Table(
     "zone_quarantine", f"{schemas.ZONE_CSV_LINES}, status string, {schemas.ZONES}", monthly=False
@@ -25,6 +29,10 @@ _TEXT_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _ZONE_LINE = rf"\A{_ID_FIELD},{_TEXT_FIELD},{_TEXT_FIELD},{_TEXT_FIELD}\z"
 
 
+class UnusableZones(ValueError):
+    """The lookup defines no zone, so ingesting with it would leave out every trip."""
+
+
 def _field(number: int) -> Column:
     """The value of a line's field without its quoting; null if empty or the line is malformed."""
     written = F.regexp_extract("raw_line", _ZONE_LINE, number)
@@ -59,9 +67,24 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok").select(*_ZONE_COLUMNS)
+
+
 def accepted_zones(lines: DataFrame) -> DataFrame:
     """The zones that the lines define, one row per id."""
-    return parse_zone_lines(lines).where(F.col("status") == "ok").select(*_ZONE_COLUMNS)
+    return _accepted(parse_zone_lines(lines))
+
+
+def usable_zones(lines: DataFrame) -> DataFrame:
+    """``accepted_zones`` to ingest with: read once, with a warning about bad lines, and refused if empty."""
+    parsed = cut_lineage(parse_zone_lines(lines))
+    statuses = dict(parsed.groupBy("status").count().collect())
+    if not statuses.pop("ok", 0):
+        raise UnusableZones("the zone lookup has no well-formed line")
+    if statuses:
+        logger.warning("Some lines of the zone lookup are left out: %s", statuses)
+    return _accepted(parsed)
 
 
 def load_zone_edition(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -113,6 +113,16 @@ def test_a_file_that_only_fails_while_being_read_is_singled_out(warehouse, bucke
     assert warehouse.snapshot().months(PAY_TOTALS) == ["2024-10"]
 
 
+def test_nothing_is_ingested_while_the_zone_lookup_is_unusable(warehouse, bucket, folder, caplog):
+    sound = (folder / ZONE_FILE).read_text()
+    # Made up for the test: the lookup saved with the wrong separator, and then with one bad line.
+    (folder / ZONE_FILE).write_text(sound.replace(",", ";"))
+    assert outcomes(sync(warehouse, bucket)) == ["failed", "failed"]
+    (folder / ZONE_FILE).write_text(f"{sound}7,Too,Few\n")
+    assert outcomes(sync(warehouse, bucket)) == ["new", "new"]
+    assert "left out: {'malformed': 1}" in caplog.text
+
+
 def test_a_file_that_left_the_bucket_keeps_its_state(spark, warehouse, bucket, tmp_path):
     sync(warehouse, bucket)
     put_drop(tmp_path / "later", "2024-11", month_of_trips())
@@ -139,10 +149,11 @@ def test_a_restart_redoes_only_the_half_written_file(spark, warehouse, bucket, m
     assert_equals_fresh_build(restarted, bucket)
 
 
-def test_a_rebuild_applies_new_zones_and_fills_new_tables(warehouse, bucket, folder):
+def test_a_rebuild_applies_new_zones_and_fills_new_tables(warehouse, bucket, folder, caplog):
     sync(warehouse, bucket)
     (folder / ZONE_FILE).write_text((folder / ZONE_FILE).read_text().replace("Harbour", "Marina"))
     init_state(warehouse, [DAILY_WAITS])
+    assert "daily_waits lacks the files" in caplog.text
     assert warehouse.read(LEDGER).count() == 2
     assert outcomes(sync(warehouse, bucket, rebuild=True)) == ["updated", "updated"]
     assert tuples(warehouse.read(FARE_MEDIANS).select("pickup_zone").distinct()) == [("Marina",)]
