@@ -8,6 +8,8 @@ A crowded group is never shuffled whole. Its values are counted in narrow bands,
 bands that hold a wanted rank. Only those bands' distinct values are fetched. Every other band becomes
 one row carrying the band's weight, which leaves the wanted ranks as they were. Should a fetched band
 still be crowded, the step repeats with finer bands.
+
+Between these steps, ``values`` always have the keys, a ``_measure``, a ``_value`` and a ``_weight``.
 """
 
 from collections.abc import Mapping, Sequence

@@ -32,7 +32,7 @@ class UnreadableDrop(ValueError):
 
 
 def describe_failure(failure: Exception) -> str:
-    """The gist of a Spark failure, without its stack trace."""
+    """The gist of a failure, without its stack trace."""
     text = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
     return text.strip().partition("\n")[0]
 
