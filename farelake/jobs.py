@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import farelake
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+JOB_PACKAGES = ("analytics", "audits", "ingest", "models", "plans", "serving", "sources", "store", "streaming")
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -18,8 +18,9 @@ def _is_job(function: Callable) -> bool:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name. A function becomes one by requiring just ``spark`` and ``data_dir``."""
-    modules = [found.name for found in pkgutil.walk_packages(farelake.__path__, "farelake.")]
+    """Every job on trips by name. A function becomes one by requiring just ``spark`` and ``data_dir``."""
+    packages = [importlib.import_module(f"farelake.{name}") for name in JOB_PACKAGES]
+    modules = [found.name for each in packages for found in pkgutil.iter_modules(each.__path__, f"{each.__name__}.")]
     return {
         name: function
         for module in modules

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import farelake
-from farelake.jobs import all_jobs
+from farelake.jobs import JOB_PACKAGES, all_jobs
 from farelake.plain_sql import plain_sql
 from farelake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.builders import settings
@@ -20,7 +20,7 @@ each_job = pytest.mark.parametrize("job", DEFINED_JOBS, ids=lambda job: job.__na
 
 
 def test_every_sql_file_belongs_to_a_job():
-    statements = Path(farelake.__file__).parent.glob("*/sql/*.sql")
+    statements = [path for name in JOB_PACKAGES for path in Path(farelake.__file__).parent.glob(f"{name}/sql/*.sql")]
     assert sorted(path.stem for path in statements) == sorted(job.__name__ for job in DEFINED_JOBS)
 
 
