@@ -28,13 +28,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(anchors: np.ndarray, forced: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the runs of equal anchors, cut at the ``forced`` places and after ``longest`` windows."""
+def _runs(hashes: np.ndarray, anchors: np.ndarray, forced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the runs of equal anchors, cut at the ``forced`` places.
+
+    A run that outlasts the string that gave it its anchor is periodic, and may repeat its own windows. It is cut
+    there, so that it is not alone with its anchor, and from there on into parts of a bounded length.
+    """
     opens = np.append(True, anchors[1:] != anchors[:-1])
     opens[forced[(forced >= 0) & (forced < len(anchors))]] = True
     starts = np.flatnonzero(opens)
-    parts = -(-np.diff(starts, append=len(anchors)) // longest)
-    starts = np.repeat(starts, parts) + longest * ranges(np.zeros_like(parts), parts)
+    outlasts = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[:-1]) & ~opens[1:]) + 1
+    if len(outlasts):
+        starts = np.union1d(starts, outlasts[np.diff(np.searchsorted(starts, outlasts), prepend=0) > 0])
+        longest = len(hashes) - len(anchors) + 1
+        parts = -(-np.diff(starts, append=len(anchors)) // longest)
+        starts = np.repeat(starts, parts) + longest * ranges(np.zeros_like(parts), parts)
     return starts, np.diff(starts, append=len(anchors))
 
 
@@ -52,7 +60,7 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> I
             np.cumsum(powers[: len(chunk)] * chunk, out=sums[1:])
             hashes = (sums[anchor_bytes:] - sums[:-anchor_bytes]) * inverses[: len(sums) - anchor_bytes]
             anchors = _sliding_minimum(hashes, length - anchor_bytes + 1)
-            starts, windows = _runs(anchors, text_edges - base, length - anchor_bytes + 1)
+            starts, windows = _runs(hashes, anchors, text_edges - base)
             rows = np.searchsorted(offsets, base + starts, "right") - 1
             inside = base + starts + length <= offsets[rows + 1]
             starts, sizes, rows = starts[inside], windows[inside] + length - 1, rows[inside]
