@@ -28,21 +28,22 @@ from farelake.operators.joins import broadcast_if_small
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 _PLACE = "piece_key long, sequence_id long, offset long"
 _PLACE_BYTES = 24
+_TOLERANCES = (1, 2, 3, 5, 8, 13, 21)
 _SEQUENCES_PER_POOL = 2**32
 
 
-def fullest_fill(stock: Mapping[int, int], lengths: Sequence[int], room: int) -> list[int]:
+def fullest_fill(stock: Mapping[int, int], lengths: Sequence[int], room: int, tolerance: int = 0) -> list[int]:
     """The lengths, each at most as often as it is in ``stock``, whose sum comes closest to ``room`` from below.
 
     ``lengths`` lists the stock in ascending order. Long pieces are tried first, which saves the short ones for
-    later gaps, and the search ends at the first exact fit.
+    later gaps, and the search ends at the first fit that leaves at most ``tolerance`` free.
     """
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length in reversed(lengths[: bisect_right(lengths, room)]):
         for _ in range(min(stock[length], room // length)):
             steps.append((length, sums))
             sums |= (sums << length) & within_room
-        if sums >> room:
+        if sums.bit_length() > room - tolerance:
             break
     total, chosen = sums.bit_length() - 1, []
     for length, sums_without in reversed(steps):
@@ -52,14 +53,14 @@ def fullest_fill(stock: Mapping[int, int], lengths: Sequence[int], room: int) ->
     return chosen
 
 
-def minimum_slack_bins(sizes: Iterable[int], capacity: int) -> Iterator[list[int]]:
-    """Bins that together hold all ``sizes``, which lie between 1 and ``capacity``. A fill repeats while stock lasts."""
+def _fill_bins(sizes: Iterable[int], capacity: int, tolerance: int) -> Iterator[list[int]]:
+    """One bin after another until all ``sizes`` are placed. A fill repeats while stock lasts."""
     stock = Counter(sizes)
     lengths = sorted(stock)
     while lengths:
         longest = lengths[-1]
         stock[longest] -= 1
-        filled = [longest, *fullest_fill(stock, lengths, capacity - longest)]
+        filled = [longest, *fullest_fill(stock, lengths, capacity - longest, tolerance)]
         stock[longest] += 1
         needs = Counter(filled)
         times = min(stock[length] // need for length, need in needs.items())
@@ -70,6 +71,19 @@ def minimum_slack_bins(sizes: Iterable[int], capacity: int) -> Iterator[list[int
         yield from [filled] * times
 
 
+def minimum_slack_bins(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+    """Few bins that together hold all ``sizes``, which lie between 1 and ``capacity``.
+
+    Filling early bins to the brim can use up the short pieces that later ones need. So if that takes more bins than
+    the sizes' total demands, the search is repeated with a little slack tolerated, and the fewest bins win.
+    """
+    best = list(_fill_bins(sizes, capacity, 0))
+    for tolerance in _TOLERANCES:
+        if len(best) > math.ceil(sum(sizes) / capacity):
+            best = min(best, list(_fill_bins(sizes, capacity, tolerance)), key=len)
+    return best
+
+
 def _cut(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, capacity: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
