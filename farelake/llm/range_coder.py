@@ -26,7 +26,7 @@ MAX_ID = 2**20 - 1
 _MAGIC = b"CMR1"
 _HEADER = "<4sIII"
 _LANE_IDS = 512
-_MAX_LANES = 2048
+_MAX_LANES = 4096
 
 # A probability has 30 bits: 8 of a weight times 22 of one order's prediction.
 _WEIGHT_BITS, _PREDICTION_BITS = 8, 22
@@ -43,28 +43,33 @@ class DamagedBlock(ValueError):
 
 
 class _Favourites:
-    """For each context the id that it backs, and the trust in it: up with a hit, down with a miss, replaced at 0."""
+    """For each context the id that it backs, and the trust in it: up with a hit, down with a miss, replaced at 0.
 
-    def __init__(self, contexts: int):
-        self._entries = np.zeros(contexts, np.int64)
+    Orders 1 and 2 share the table, and are the two rows of every array here.
+    """
 
-    def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, entries = contexts, self._entries[contexts]
-        self.ids, self.trust = entries >> 3, entries & _MAX_TRUST
+    def __init__(self, alphabet: int, lanes: int):
+        self._table = np.zeros(_ORDER2_SLOTS + alphabet, np.int32)
+        self._contexts = np.repeat([[_ORDER2_SLOTS], [0]], lanes, axis=1)
 
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        backed = hit | (self.trust == 0)
-        trust = np.minimum(self.trust - 1 + 2 * backed, _MAX_TRUST)
-        self._entries[self._contexts] = (self.ids + (ids - self.ids) * backed) << 3 | trust
+    def predict(self) -> None:
+        self._entries = self._table.take(self._contexts)
+        self.ids, self.trust = self._entries >> 3, self._entries & _MAX_TRUST
+
+    def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
+        # An entry is an id with the trust in its three lowest bits.
+        entries = self._entries - self.trust + np.minimum(self.trust + 2 * hits - 1, _MAX_TRUST)
+        entries += ((ids << 3 | 1) - entries) * (self.trust == 0)
+        self._table[self._contexts.ravel()] = entries.ravel()
+        self._contexts[1] = (self._contexts[0] * 40503 + ids) & (_ORDER2_SLOTS - 1)
+        self._contexts[0] = ids + _ORDER2_SLOTS
 
 
 class _Mixer:
     """The mixed distribution of each lane's next id. It uses whole numbers only, so it is the same on any machine."""
 
     def __init__(self, alphabet: int, lanes: int):
-        self._counts = np.zeros(alphabet, np.int64)
-        self._first, self._second = _Favourites(alphabet), _Favourites(_ORDER2_SLOTS)
-        self._last = self._before_last = np.zeros(lanes, np.int64)
+        self._counts, self._favourites = np.zeros(alphabet, np.int64), _Favourites(alphabet, lanes)
         # Per state, how often no favourite was right, only that of order 1, and that of order 2.
         self._credits = np.tile([8, 1, 1], (_STATES, 1))
         self._steps, self._new_ids, self._new_credits = 0, [], []
@@ -73,55 +78,50 @@ class _Mixer:
     def _refresh(self) -> None:
         """Bring order 0 and the weights up to date. Every id keeps a probability above zero."""
         smoothed = 32 * self._counts + 1
-        self._widths = 1 + smoothed * (2**_PREDICTION_BITS - len(smoothed)) // smoothed.sum()
-        self._starts, self._shortcuts = offsets_of(self._widths), None
-        weights = self._credits.T * (2**_WEIGHT_BITS - 1) // self._credits.sum(axis=1)
-        self._base_weights = 2**_WEIGHT_BITS - weights[1] - weights[2]
-        self._first_bonuses, self._second_bonuses = weights[1] << _PREDICTION_BITS, weights[2] << _PREDICTION_BITS
+        self._widths = (1 + smoothed * (2**_PREDICTION_BITS - len(smoothed)) // smoothed.sum()).astype(np.int32)
+        self._starts, self._shortcuts = offsets_of(self._widths).astype(np.int32), None
+        weights = (self._credits.T * (2**_WEIGHT_BITS - 1) // self._credits.sum(axis=1)).astype(np.int32)
+        self._weights = np.vstack([2**_WEIGHT_BITS - weights[1] - weights[2], weights[1:] << _PREDICTION_BITS])
 
     def predict(self) -> None:
-        """Work out the distributions for the next step."""
-        first, second = self._first, self._second
-        first.predict(self._last)
-        second.predict((self._before_last * 40503 + self._last) & (_ORDER2_SLOTS - 1))
-        self._states = first.trust << 4 | second.trust << 1 | (first.ids == second.ids)
-        self._base_weight = self._base_weights[self._states]
-        self._first_bonus, self._second_bonus = self._first_bonuses[self._states], self._second_bonuses[self._states]
+        """Work out the next step's distributions: order 0 times a weight, and a bonus for each favourite."""
+        favourites = self._favourites
+        favourites.predict()
+        self._states = favourites.trust[0] << 4 | favourites.trust[1] << 1 | (favourites.ids[0] == favourites.ids[1])
+        weights = self._weights.take(self._states, axis=1)
+        self._weight, self._bonuses = weights[0], weights[1:]
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``. Taking out the favourites' bonuses leaves a search of order 0."""
-        first, second = self._first.ids, self._second.ids
-        first_at = self._base_weight * self._starts[first] + self._second_bonus * (second < first)
-        second_at = self._base_weight * self._starts[second] + self._first_bonus * (first <= second)
-        passed = np.minimum(np.maximum(points - first_at, 0), self._first_bonus)
-        passed += np.minimum(np.maximum(points - second_at, 0), self._second_bonus)
-        points = (points - passed) // self._base_weight
+        favourites = self._favourites.ids
+        bonus_starts = self._weight * self._starts.take(favourites)
+        bonus_starts[0] += self._bonuses[1] * (favourites[1] < favourites[0])
+        bonus_starts[1] += self._bonuses[0] * (favourites[0] <= favourites[1])
+        passed = np.minimum(np.maximum(points, bonus_starts) - bonus_starts, self._bonuses)
+        points = ((points - passed[0] - passed[1]) / self._weight).astype(np.int32)
         if self._shortcuts is None:
             self._shortcuts = np.repeat(np.arange(len(self._widths)), np.diff(-(-self._starts >> _SHORTCUT_BITS)))
-        ids = self._shortcuts[points >> _SHORTCUT_BITS]
-        further = np.flatnonzero(self._starts[ids + 1] <= points)
-        ids[further] = self._starts.searchsorted(points[further], "right") - 1
+        ids = self._shortcuts.take(points >> _SHORTCUT_BITS)
+        (further,) = (self._starts[1:].take(ids) <= points).nonzero()
+        ids[further] = self._starts.searchsorted(points.take(further), "right") - 1
         return ids
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the ids that came, and return the start and width of the intervals that they had."""
-        first, second = self._first, self._second
-        first_hit, second_hit = ids == first.ids, ids == second.ids
-        starts, widths = self._base_weight * self._starts[ids], self._base_weight * self._widths[ids]
-        starts += self._first_bonus * (first.ids < ids) + self._second_bonus * (second.ids < ids)
-        widths += self._first_bonus * first_hit + self._second_bonus * second_hit
-        first.learn(ids, first_hit)
-        second.learn(ids, second_hit)
+        hits = (self._favourites.ids == ids).astype(np.int32)
+        passed, won = self._bonuses * (self._favourites.ids < ids), self._bonuses * hits
+        starts = self._weight * self._starts.take(ids) + passed[0] + passed[1]
+        widths = self._weight * self._widths.take(ids) + won[0] + won[1]
+        self._favourites.learn(ids, hits)
         self._new_ids.append(ids)
-        self._new_credits.append(3 * self._states + (first_hit | second_hit) + second_hit)
-        self._last, self._before_last = ids, self._last
+        self._new_credits.append(3 * self._states + (hits[0] | hits[1]) + hits[1])
         self._steps += 1
         if self._steps % _STEPS_PER_REFRESH == 0 or self._steps.bit_count() == 1:
             self._counts += np.bincount(np.concatenate(self._new_ids), minlength=len(self._counts))
             self._credits += np.bincount(np.concatenate(self._new_credits), minlength=3 * _STATES).reshape(-1, 3)
             self._new_ids, self._new_credits = [], []
             self._refresh()
-        return starts.view(np.uint64), widths.view(np.uint64)
+        return starts.astype(np.uint64), widths.astype(np.uint64)
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -150,7 +150,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     if ids.min(initial=0) < 0 or alphabet - 1 > MAX_ID:
         raise ValueError(f"Token ids must lie between 0 and {MAX_ID}")
     lanes, steps = _shape(len(ids))
-    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int64, order="C")
+    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C")
     mixer, words, writers = _Mixer(alphabet, lanes), [], []
     low, span, carry = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, bool)
 
@@ -184,20 +184,20 @@ def decode_block(block: bytes) -> np.ndarray:
     _, count, alphabet, checksum = struct.unpack_from(_HEADER, body)
     stream = np.frombuffer(body, "<u4", offset=struct.calcsize(_HEADER)).astype(np.uint64)
     lanes, steps = _shape(count)
-    mixer, grid, read = _Mixer(alphabet, lanes), np.empty((steps, lanes), np.uint32), 2 * lanes
+    mixer, grid, read = _Mixer(alphabet, lanes), np.empty((steps, lanes), np.int32), 2 * lanes
     code, span = stream[:lanes] << 32 | stream[lanes:read], np.full(lanes, 2**64 - 1, np.uint64)
     for row in grid:
         mixer.predict()
         span >>= _PROBABILITY_BITS
-        row[:] = ids = mixer.find((code // span).view(np.int64))
-        starts, widths = mixer.advance(ids)
+        row[:] = mixer.find((code // span).astype(np.int32))
+        starts, widths = mixer.advance(row)
         code -= starts * span
         span *= widths
         short = np.flatnonzero(span < 2**32)
         code[short] = code[short] << 32 | stream[read : read + len(short)]
         span[short] <<= 32
         read += len(short)
-    ids = grid.T.ravel()[:count]
+    ids = grid.T.ravel()[:count].view(np.uint32)
     if ids_checksum(ids) != checksum:
         raise DamagedBlock("A block of token ids decodes to other ids than were written")
     return ids

@@ -69,7 +69,7 @@ def _decode(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.Re
             yield pa.record_batch(documents)
 
 
-def write_token_files(docs: DataFrame, encoder: TextEncoder, folder: str, block_tokens: int = 2**20) -> None:
+def write_token_files(docs: DataFrame, encoder: TextEncoder, folder: str, block_tokens: int = 2**21) -> None:
     """Encode each ``text`` and write the ids, in ascending order of ``doc_id``, to a folder that must not exist yet.
 
     A block ends with the first document that brings it to ``block_tokens`` ids, so no document is cut however

@@ -1,23 +1,37 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 import zlib
-from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from farelake.llm.arrays import flat_bytes, offsets_of
+from farelake.llm.arrays import flat_bytes, list_array, offsets_of
 
 SLICE_BYTES = 8 * 2**20
 
-_REMEMBERED_WORDS = 750_000
-_REMEMBERED_WORD_CHARS = 32
-_WORDS_PER_CALL = 4096
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64 * 2**20
+_WORDS_PER_CALL = 256
+
+# A word that is put after each of many others, to find where their ids end when all are encoded in one call.
+_DIVIDER = " 0"
+_DIVISIBLE = "^ [A-Za-z][^0]*$"
+
+
+def _byte_class(members: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(members.encode()))
+
+
+_LETTER = _byte_class(string.ascii_letters)
+_CLOSING_MARK = _byte_class(".,;:!?")
+_AFTER_WORD = _byte_class(" \n.,;:!?#$%&*")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -30,11 +44,61 @@ def ids_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Places in some bytes where a word ends, or where it begins together with the space before it."""
+    marks = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, mark, after = data.take(marks - 1), data.take(marks), data.take(marks + 1)
+    word_follows = _LETTER.take(after)
+    edges = marks[(_LETTER.take(before) & _AFTER_WORD.take(mark)) | ((mark == ord(" ")) & word_follows)]
+    return np.append(edges, marks[_CLOSING_MARK.take(before) & (mark == ord("\n")) & word_follows] + 1)
+
+
+class _Lexicon:
+    """A worker's tokenizer, and the ids of the first parts of texts that it met, up to a bounded size."""
+
+    def __init__(self, definition: str, by_word: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._parts, self._ids = pa.array([], pa.large_string()), self._encode_each([])
+
+    def ids_of(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part. Only those never met before go to the tokenizer."""
+        numbered = pa.concat_arrays([self._parts, parts]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[len(self._parts) :])])
+        found = ids.take(numbered.indices[len(self._parts) :])
+        if self._by_word and len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= _REMEMBERED_BYTES:
+            self._parts, self._ids = numbered.dictionary, ids
+        return found
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
+        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return pa.array([encoding.ids for encoding in chain.from_iterable(encodings)], pa.list_(pa.uint32()))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """The same as ``_encode_each`` at half the cost, as long as the divider is an id that no word has."""
+        firsts, divider = range(0, len(words), _WORDS_PER_CALL), self._encode_each([_DIVIDER]).values.to_numpy()
+        joined = [_DIVIDER.join(words[first : first + _WORDS_PER_CALL]) + _DIVIDER for first in firsts]
+        ids = self._encode_each(joined).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _encode(self, parts: pa.Array) -> pa.ListArray:
+        together = np.asarray(pc.match_substring_regex(parts, _DIVISIBLE)) & self._by_word
+        texts = parts.to_numpy(zero_copy_only=False)
+        ids = [self._encode_each(texts[~together].tolist()), self._encode_together(texts[together].tolist())]
+        return pa.concat_arrays(ids).take(together.argsort(kind="stable").argsort())
+
+
 class TextEncoder:
     """Encodes texts without adding special tokens, and puts ``end_id`` after each. The file is sent to the executors.
 
-    Set ``by_word`` if no token of the vocabulary reaches back across the space before a word, as in byte-level
-    and word-level BPE. Each distinct word is then encoded once per worker, which gives the same ids much faster.
+    Set ``by_word`` if the tokenizer splits a text around every run of letters before it merges, as byte-level
+    and word-level BPE do. A worker then encodes each distinct word once, which gives the same ids much faster.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: str | Path, end_id: int, by_word: bool = False):
@@ -44,36 +108,16 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, null being empty, and their offsets."""
+        state = self._per_worker.value
+        if "lexicon" not in state:
+            state["lexicon"] = _Lexicon(state["definition"], self.by_word)
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = _IS_ALPHANUMERIC[data[spaces + 1]]
         is_cut[text_offsets] = True
+        if self.by_word:
+            is_cut[_word_edges(data)] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        parts = parts.dictionary_encode()
-        encoded = pa.array(self._packed_ids(parts.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, part_offsets = flat_bytes(encoded.take(parts.indices))
-        ids = packed.view(np.uint32)
-        offsets = part_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize
-        return np.insert(ids, offsets[1:], self.end_id), offsets_of(np.diff(offsets) + 1)
-
-    def _packed_ids(self, parts: np.ndarray) -> list[bytes]:
-        state = self._per_worker.value
-        if "tokenizer" not in state:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state.update(tokenizer=Tokenizer.from_str(state["definition"]), words={})
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        tokenizer, words = state["tokenizer"], state["words"]
-        packed = list(map(words.get, parts))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            fresh = parts[places].tolist()
-            for place, part, encoding in zip(places, fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(words) < _REMEMBERED_WORDS and len(part) <= _REMEMBERED_WORD_CHARS:
-                    words[part] = packed[place]
-        return packed
+        encoded = state["lexicon"].ids_of(parts)
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id), offsets_of(np.diff(offsets) + 1)
