@@ -46,10 +46,14 @@ def _wishes(placed: DataFrame, edges: DataFrame, rooms: list[float], size: int)
 
 
 def _unopposed(wishes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
-    """The wishes that outrank those of all neighbours. Were two neighbours to move at once, they could just swap."""
-    claim = F.struct(F.col("size") <= F.col("room"), "gain", F.xxhash64("doc_id"), "doc_id")
+    """Of two neighbours, one of which wants to leave the shard that the other wants to enter, only one may move."""
+    claim = F.struct(F.col("size") <= F.col("room"), "gain", F.xxhash64("doc_id"), "doc_id", "shard", "target")
     claims = broadcast_if_small(wishes.select("doc_id", claim.alias("claim")), size)
-    outranked = edges.join(claims, "doc_id").join(claims.toDF("neighbour", "rival"), "neighbour").where("rival > claim")
+    outranked = (
+        edges.join(claims, "doc_id")
+        .join(claims.toDF("neighbour", "rival"), "neighbour")
+        .where("rival > claim AND (rival.shard = claim.target OR rival.target = claim.shard)")
+    )
     return wishes.join(broadcast_if_small(outranked.select("doc_id"), size), "doc_id", "left_anti")
 
 
