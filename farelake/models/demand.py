@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
 from farelake.models.evaluation import absolute_errors, report
+from farelake.operators.versions import months_in
 from farelake.periods import REPORTING_WINDOW, Period
 from farelake.sources.tables import InputTables
 from farelake.store.warehouse import Table, Warehouse
@@ -44,12 +45,13 @@ def _poisson_median(mean: Column) -> Column:
     return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0))
 
 
-def forecast_pickups(daily: DataFrame, first_day: date) -> DataFrame:
+def forecast_pickups(daily: DataFrame, first_day: date, baseline_from: date) -> DataFrame:
     """Forecast the days of ``daily`` from ``first_day`` on, using only the days before it.
 
     A zone's usual level on weekdays or weekends is scaled by how the same weekday has run lately. The
     scaling is the update of a gamma prior on a Poisson rate: strong for a busy zone, and weak for a
-    quiet one, whose recent days are mostly noise. The baseline is the zone's plain daily mean.
+    quiet one, whose recent days are mostly noise. The baseline is the zone's plain daily mean
+    since ``baseline_from``.
     """
     day, pickups = F.col("day"), F.col("pickups")
     age = F.when(day < first_day, F.date_diff(F.lit(first_day), day))
@@ -60,7 +62,7 @@ def forecast_pickups(daily: DataFrame, first_day: date) -> DataFrame:
     seen = F.sum(recent_weight * pickups).over(same_weekday)
     expected = F.sum(recent_weight).over(same_weekday) * usual
     rate = F.coalesce(usual * (seen + _CONVINCING_PICKUPS) / (expected + _CONVINCING_PICKUPS), usual)
-    baseline = F.avg(F.when(day < first_day, pickups)).over(Window.partitionBy("locationid"))
+    baseline = F.avg(F.when((day >= baseline_from) & (day < first_day), pickups)).over(Window.partitionBy("locationid"))
     return daily.select(
         "locationid",
         day.alias("forecast_date"),
@@ -71,8 +73,13 @@ def forecast_pickups(daily: DataFrame, first_day: date) -> DataFrame:
 
 
 def publish_forecast(warehouse: Warehouse, trips: DataFrame, zones: DataFrame, window: Period) -> None:
-    """Forecast the window's last week from its earlier days, and store that with its error and the baseline's."""
-    forecast = forecast_pickups(daily_pickups(trips, zones, window), window.end - timedelta(days=FORECAST_DAYS))
+    """Forecast the window's last week, and store that with its error and that of the window's daily mean.
+
+    The forecast learns from every earlier day that a file covers, also those before the window.
+    """
+    file_starts = [Period.of_months(month, month).start for month in months_in(trips)]
+    daily = daily_pickups(trips, zones, Period(min([window.start, *file_starts]), window.end))
+    forecast = forecast_pickups(daily, window.end - timedelta(days=FORECAST_DAYS), window.start)
     errors = absolute_errors("actual_pickups", "forecast_pickups", F.col("baseline_pickups"))
     with warehouse.update() as update:
         update.replace_table(DEMAND_FORECAST, forecast)

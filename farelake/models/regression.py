@@ -1,18 +1,18 @@
-"""Ridge regression on trip features: fitted by MLlib, kept as a table of effects, applied by joins.
+"""Ridge regression on trip features: fitted by backfitting, kept as a table of effects, applied by joins.
 
-Examples that look alike are merged into weighted cells first, and the fit is solved in closed form
-from one pass over the cells. So training costs one aggregation of the trips, and has no randomness.
-Scoring adds up looked-up effects in generated code, without building a feature vector per trip.
+Examples that look alike are merged into weighted cells first, so the trips are aggregated once. Each pass
+then refits one factor after another to what the others leave unexplained, with one aggregation of the cells
+per factor. Every level gets its effect, however many there are, and the effects never leave the cluster.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small
@@ -21,13 +21,14 @@ from farelake.session import cut_lineage
 # A fitted model: one row per level of each factor, and one without a level per slope and for the intercept.
 EFFECT_COLUMNS = "term string, level string, level_id bigint, effect double"
 _INTERCEPT = "intercept"
-
-# The most common levels get an effect of their own. Rarer and unseen ones rely on their other factors.
-_FITTED_LEVELS = 1000
+_LOOKUP_ROW_BYTES = 16
 
 # Each effect is pulled towards zero as if by this many trips, which steadies rarely seen levels.
 _PRIOR_TRIPS = 5.0
 
+# Fitting ends with the first pass that takes less than this share off the squared error.
+_LEAST_GAIN = 0.01
+
 
 def log_percentile(examples: DataFrame, logarithm: Column, fraction: float) -> float:
     """A percentile of a logarithm, to four decimals. The rounding keeps its distinct values few."""
@@ -39,7 +40,8 @@ def log_percentile(examples: DataFrame, logarithm: Column, fraction: float) -> f
 class Regression:
     """Explains the ``label`` of examples by one effect per factor, plus a slope per ``numeric`` column.
 
-    ``factors`` names the columns whose values, nulls included, together make a level of each factor.
+    ``factors`` names the columns whose values, nulls included, together make a level of each factor. List
+    a factor before any that subdivides it, so that an unseen level can fall back on the coarser one.
     The prediction is the expected label or, given a ``quantile``, one which that share stays under.
     """
 
@@ -53,57 +55,65 @@ class Regression:
         bins = [F.rint(F.col(name) * 10) for name in self.numeric]
         means = [F.avg(name).alias(name) for name in ("label", *self.numeric)]
         cells = cut_lineage(examples.groupBy(*columns, *bins).agg(F.count("*").alias("trips"), *means))
-        levels = self._common_levels(cells)
-        solution = self._solve(cells, levels)
-        terms = [level.asDict() for level in levels] + [{"term": name} for name in (*self.numeric, _INTERCEPT)]
-        fitted = [*solution.coefficients.toArray(), solution.intercept]
-        rows = pa.Table.from_pylist([term | {"effect": effect} for term, effect in zip(terms, fitted, strict=True)])
-        effects = examples.sparkSession.createDataFrame(rows, EFFECT_COLUMNS).coalesce(1)
+        constants, error = self._fit_constants(self._add_up({}, {}, cells))
+        levels, lookups, error_before = {}, {}, math.inf
+        while error < (1 - _LEAST_GAIN) * error_before:
+            for factor in self.factors:
+                lookups.pop(factor, None)
+                levels[factor] = cut_lineage(self._fit_levels(factor, self._add_up(constants, lookups, cells)))
+                lookups[factor] = self._lookup(levels[factor])
+            error_before = error
+            constants, error = self._fit_constants(self._add_up({}, lookups, cells))
+        rows = cells.sparkSession.createDataFrame(pa.table({"term": [*constants], "effect": [*constants.values()]}))
+        effects = reduce(DataFrame.union, levels.values()).unionByName(rows, allowMissingColumns=True)
         return effects if self.quantile is None else self._raised_to_quantile(effects, examples)
 
     def predict(self, effects: DataFrame, examples: DataFrame) -> DataFrame:
         """Add the ``prediction`` that the effects make for each example."""
         constants = dict(effects.where(F.col("level_id").isNull()).select("term", "effect").collect())
-        lookup = broadcast_if_small(effects.select("level_id", "effect"))
-        slopes = [constants[name] * F.col(name) for name in self.numeric]
-        examples = examples.withColumn("prediction", sum(slopes, F.lit(constants[_INTERCEPT])))
-        for factor in self.factors:
-            examples = (
-                examples.join(lookup, self._level_id(factor) == F.col("level_id"), "left")
-                .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
-                .drop(*lookup.columns)
-            )
-        return examples
+        return self._add_up(constants, dict.fromkeys(self.factors, self._lookup(effects)), examples)
 
     def _level_id(self, factor: str) -> Column:
         columns = self.factors[factor]
         return F.xxhash64(F.lit(factor), *columns, *map(F.isnull, columns))
 
-    def _common_levels(self, cells: DataFrame) -> list[Row]:
-        levels = [
-            F.struct(F.lit(factor), F.struct(*columns).cast("string"), self._level_id(factor))
-            for factor, columns in self.factors.items()
-        ]
-        level = ["term", "level", "level_id"]
-        return (
-            cells.select(F.inline(F.array(*levels)).alias(*level), "trips")
-            .groupBy(*level)
-            .agg(F.sum("trips").alias("trips"))
-            .orderBy(F.desc("trips"), *level)
-            .drop("trips")
-            .take(_FITTED_LEVELS)
+    @staticmethod
+    def _lookup(effects: DataFrame) -> DataFrame:
+        return broadcast_if_small(effects.select("level_id", "effect"), effects.count() * _LOOKUP_ROW_BYTES)
+
+    def _add_up(self, constants: Mapping[str, float], lookups: Mapping[str, DataFrame], rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of just these constants and factors."""
+        terms = [F.lit(value) if term == _INTERCEPT else value * F.col(term) for term, value in constants.items()]
+        rows = rows.withColumn("prediction", sum(terms, F.lit(0.0)))
+        for factor, lookup in lookups.items():
+            rows = (
+                rows.join(lookup, self._level_id(factor) == F.col("level_id"), "left")
+                .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
+                .drop(*lookup.columns)
+            )
+        return rows
+
+    def _fit_levels(self, factor: str, cells: DataFrame) -> DataFrame:
+        """The factor's effects that best explain what the cells' ``prediction`` leaves of their label."""
+        columns = self.factors[factor]
+        effect = F.sum(F.col("trips") * (F.col("label") - F.col("prediction"))) / (F.sum("trips") + _PRIOR_TRIPS)
+        return cells.groupBy(*columns).agg(effect.alias("effect")).select(
+            F.lit(factor).alias("term"),
+            F.struct(*columns).cast("string").alias("level"),
+            self._level_id(factor).alias("level_id"),
+            "effect",
         )
 
-    def _solve(self, cells: DataFrame, levels: Sequence[Row]) -> LinearRegressionModel:
-        """The fit, whose coefficients are those of ``levels`` and then those of the numeric columns."""
-        penalty = _PRIOR_TRIPS / cells.select(F.sum("trips")).first()[0]
-        stages = [
-            CountVectorizerModel.from_vocabulary([str(level.level_id) for level in levels], "levels", "indicators"),
-            VectorAssembler(inputCols=["indicators", *self.numeric], outputCol="features"),
-            LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal"),
-        ]
-        level_ids = F.array(*map(self._level_id, self.factors)).cast("array<string>")
-        return Pipeline(stages=stages).fit(cells.withColumn("levels", level_ids)).stages[-1]
+    def _fit_constants(self, cells: DataFrame) -> tuple[dict[str, float], float]:
+        """The same for the slopes and the intercept, from the normal equations, with the squared error left."""
+        values = [*map(F.col, self.numeric), F.lit(1.0), F.col("label") - F.col("prediction")]
+        sums = cells.select(*(F.sum(F.col("trips") * one * other) for one in values for other in values)).first()
+        moments = np.reshape(sums, (len(values), len(values)))
+        penalty = np.diag([_PRIOR_TRIPS] * len(self.numeric) + [0.0])
+        solution = np.linalg.solve(moments[:-1, :-1] + penalty, moments[-1, :-1])
+        # The prior counts as error too, so that a perfect fit does not go on chasing rounding.
+        error = moments[-1, -1] - solution @ moments[-1, :-1] + _PRIOR_TRIPS
+        return dict(zip([*self.numeric, _INTERCEPT], solution.tolist())), error
 
     def _raised_to_quantile(self, effects: DataFrame, examples: DataFrame) -> DataFrame:
         """The effects with the intercept raised by the margin that the wanted share of residuals keep."""

@@ -16,10 +16,6 @@ from farelake.operators.zones import BOROUGH_PAIR, ROUTE, join_pickup_zone, join
 from farelake.sources.tables import InputTables
 from farelake.store.warehouse import Snapshot, Table, Warehouse
 
-# As inputs, longer distances and durations are taken for meter faults and count as these.
-_PLAUSIBLE_MILES = 100
-_PLAUSIBLE_MINUTES = 240
-
 _TIME_OF_WEEK = ("is_weekend", "hour_of_day")
 _LICENSEE = ("hvfhs_license_num",)
 
@@ -28,10 +24,6 @@ def _time_of_week(moment: str) -> dict[str, Column]:
     return {"is_weekend": clock.is_weekend(F.col(moment)), "hour_of_day": F.hour(moment)}
 
 
-def _log_miles() -> Column:
-    return F.log1p(F.least("trip_miles", F.lit(_PLAUSIBLE_MILES)))
-
-
 class TripModel(ABC):
     """What a model must say about itself to be trained, saved, applied and measured."""
 
@@ -108,7 +100,7 @@ class DurationModel(TripModel):
         timed = F.col("pickup_datetime").isNotNull() & (F.col("trip_miles") > 0) & (F.col("trip_time") > 0)
         return join_zone_pair(trips.where(timed), zones, "left").withColumns(
             _time_of_week("pickup_datetime")
-            | {"is_rush": trip.is_rush_hour(), "log_miles": _log_miles(), "label": F.log("trip_time")}
+            | {"is_rush": trip.is_rush_hour(), "log_miles": F.log1p("trip_miles"), "label": F.log("trip_time")}
         )
 
 
@@ -130,8 +122,8 @@ class FareModel(TripModel):
         metered = (F.col("trip_miles") > 0) & (F.col("trip_time") > 0) & (F.col("base_passenger_fare") > 0)
         return trips.where(metered).withColumns(
             {
-                "log_miles": _log_miles(),
-                "log_minutes": F.log1p(F.least(F.col("trip_time") / 60, F.lit(_PLAUSIBLE_MINUTES))),
+                "log_miles": F.log1p("trip_miles"),
+                "log_minutes": F.log1p(F.col("trip_time") / 60),
                 "label": F.log("base_passenger_fare"),
             }
         )

@@ -140,3 +140,33 @@ def test_the_forecast_week_plays_no_part_in_its_forecast(spark, warehouse, awkwa
     publish_forecast(warehouse, earlier, tables.zones, REPORTING_WINDOW)
     forecast = zone_demand_forecast(spark, awkward_dir).drop("actual_pickups")
     assert_same_rows(warehouse.read(DEMAND_FORECAST).select(*forecast.columns), forecast)
+
+
+def test_the_forecast_learns_from_files_before_its_window(spark, tmp_path):
+    august = [trip("2024-08", f"2024-08-{day:02d} 09:00") for day in range(1, 32)] * 20
+    window = Period(date(2024, 9, 1), date(2024, 9, 9))
+    forecast = zone_demand_forecast(spark, write_tables(tmp_path, trips=august), window)
+    assert all(row.forecast_pickups > 10 for row in forecast.where("locationid = 1").collect())
+
+
+def test_the_rarest_of_thousands_of_routes_has_an_effect_of_its_own(spark, tmp_path):
+    def request(month, dropoff, matched="N"):
+        return trip(month, dolocationid=dropoff, shared_request_flag="Y", shared_match_flag=matched)
+
+    common = [request("2024-09", dropoff) for dropoff in range(100, 3100)] * 3
+    rows = [*common, request("2024-09", 9000, "Y"), request("2024-10", 9000), request("2024-10", 9001)]
+    scores = models.shared_match_model(spark, write_tables(tmp_path, trips=rows))
+    chances = dict(tuples(scores.select("dolocationid", "match_probability")))
+    assert chances[9000] > chances[9001] + 0.1
+
+
+@pytest.mark.parametrize("model", [models.DurationModel, models.FareModel], ids=lambda model: model.__name__)
+def test_a_ride_of_200_miles_is_expected_to_exceed_one_of_100(spark, tmp_path, model):
+    def ride(month, miles):
+        return trip(month, trip_miles=float(miles), trip_time=180 * miles, base_passenger_fare=3.0 * miles)
+
+    job, *_ = MODELS[model]
+    rows = [*(ride("2024-09", miles) for miles in range(1, 40)), ride("2024-10", 100), ride("2024-10", 200)]
+    scores = job(spark, write_tables(tmp_path, trips=rows)).orderBy("trip_miles")
+    (shorter,), (longer,) = tuples(scores.select(model.table.schema.names[-1]))
+    assert longer > 1.5 * shorter
