@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PREFIX = "fhvhv_tripdata_"
-_SUFFIX = ".parquet"
+DROP_SUFFIX = ".parquet"
 _MONTH_LENGTH = len("YYYY-MM")
 
 
@@ -23,17 +23,17 @@ class Drop(NamedTuple):
 
 def is_drop(filename: Column) -> Column:
     """Whether an object of the bucket is meant for ingestion."""
-    return filename.endswith(_SUFFIX)
+    return filename.endswith(DROP_SUFFIX)
 
 
 def names_a_month(filename: Column) -> Column:
     """Whether the name is that of a monthly trip file. There is one such name per calendar month."""
-    return filename.rlike(rf"\A{_PREFIX}[0-9]{{4}}-(0[1-9]|1[0-2])\Q{_SUFFIX}\E\z")
+    return filename.rlike(rf"\A{_PREFIX}[0-9]{{4}}-(0[1-9]|1[0-2])\Q{DROP_SUFFIX}\E\z")
 
 
 def file_of_month(month: Column) -> Column:
     """The name of a ``YYYY-MM`` month's trip file."""
-    return F.concat(F.lit(_PREFIX), month, F.lit(_SUFFIX))
+    return F.concat(F.lit(_PREFIX), month, F.lit(DROP_SUFFIX))
 
 
 def month_of_file(filename: Column) -> Column:

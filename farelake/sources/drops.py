@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.files import is_drop, month_of_file, names_a_month
+from farelake.functions.files import DROP_SUFFIX, month_of_file, names_a_month
 from farelake.operators.versions import with_month
 from farelake.schemas import TRIP_COLUMNS, TRIP_FILE
 from farelake.session import empty_frame, run_together
@@ -23,12 +24,14 @@ from farelake.store.folder import Folder
 # How a failed read or write shows itself in Python.
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
+NAMES_NO_MONTH = "its name is not that of a monthly trip file"
+
 # Narrower types that the Parquet reader widens to the declared ones without loss.
 _WIDENED = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
 
 class UnreadableDrop(ValueError):
-    """A drop is corrupt or does not have the declared columns."""
+    """A drop is misnamed, empty or corrupt, or does not have the declared columns."""
 
 
 def describe_failure(failure: Exception) -> str:
@@ -48,23 +51,29 @@ def _drop_name(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
 
 
+def _content_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash of all the bytes of each ``filename`` in the folder that has any."""
+    files = _strict_reader(spark).format("binaryFile").load(folder)
+    total = F.sum(F.xxhash64("content").cast("decimal(38, 0)"))
+    return files.groupBy(_drop_name(spark, folder).alias("filename")).agg(F.md5(total.cast("string")).alias("hash"))
+
+
 def list_folder(spark: SparkSession, folder: str, by_content: bool = False) -> DataFrame:
-    """Every drop in the folder: its ``filename``, ``month`` and an ``etag`` that a rewrite changes.
+    """Every drop in the folder, even an empty one: its ``filename``, ``month`` and an ``etag`` that a rewrite changes.
 
-    The tag comes from the names, sizes and modification times of the drop's files, so no content is
-    read. ``by_content`` hashes the bytes instead, which also tells apart two rewrites of equal size
-    within one clock tick, but reads everything and needs files under 2 GB. Empty files are not listed.
+    The tag comes from the store's own ETags where it has them, so the same bytes uploaded again are no change.
+    Elsewhere it comes from sizes and modification times. ``by_content`` hashes the bytes instead, which also tells
+    apart two rewrites of equal size within one clock tick, but reads everything and needs files under 2 GB.
     """
-    files = _strict_reader(spark).format("binaryFile").load(folder)
-    evidence = ["content"] if by_content else ["_metadata.file_name", "length", "modificationTime"]
+    entries = Folder(spark, folder)
+    names = [name for name in entries.names() if name.endswith(DROP_SUFFIX)]
+    versions = pa.table({"filename": names, "versions": ["\n".join(entries.versions(name)) for name in names]})
+    listed, etag = spark.createDataFrame(versions, "filename string, versions string"), F.md5("versions")
+    if by_content:
+        listed, etag = listed.join(_content_hashes(spark, folder), "filename", "left"), F.coalesce("hash", etag)
     filename = F.col("filename")
-    return (
-        files.select(_drop_name(spark, folder).alias("filename"), F.xxhash64(*evidence).alias("part"))
-        .where(is_drop(filename))
-        .groupBy("filename")
-        .agg(F.md5(F.sum(F.col("part").cast("decimal(38, 0)")).cast("string")).alias("etag"))
-        .withColumn("month", F.when(names_a_month(filename), month_of_file(filename)))
-    )
+    month = F.when(names_a_month(filename), month_of_file(filename))
+    return listed.select(filename, etag.alias("etag"), month.alias("month"))
 
 
 def _schema_faults(schema: StructType) -> list[str]:
@@ -119,10 +128,11 @@ def read_drops(spark: SparkSession, folder: str, filenames: Sequence[str]) -> Da
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips of every monthly drop in the folder. Raises ``UnreadableDrop`` if any drop is bad."""
-    monthly = list_folder(spark, folder).where(F.col("month").isNotNull())
-    filenames = sorted(row.filename for row in monthly.collect())
-    if faults := drop_faults(spark, folder, filenames):
+    """The trips of every drop in the folder. Raises ``UnreadableDrop`` if any drop is bad or misnamed."""
+    months = dict(list_folder(spark, folder).select("filename", "month").collect())
+    filenames = sorted(filename for filename, month in months.items() if month)
+    misnamed = {filename: NAMES_NO_MONTH for filename, month in months.items() if not month}
+    if faults := drop_faults(spark, folder, filenames) | misnamed:
         raise UnreadableDrop("\n".join(f"{filename}: {fault}" for filename, fault in faults.items()))
     return read_drops(spark, folder, filenames)
 

@@ -1,10 +1,22 @@
 """Small text files and folder listings on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+
+
+def file_sizes(spark: SparkSession, addresses: Iterable[str]) -> Iterator[int]:
+    """The bytes in each file, for addresses as ``DataFrame.inputFiles`` gives them."""
+    path_class, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+    for path in map(path_class, map(unquote, addresses)):
+        yield path.getFileSystem(settings).getFileStatus(path).getLen()
+
 
 class Folder:
     """A folder or bucket prefix, reached through Hadoop with the session's own credentials.
@@ -14,7 +26,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(root).getFileSystem(settings)
 
@@ -37,6 +50,31 @@ class Folder:
         found = self._glob(pattern)
         return self._relative(found[len(found) - 1], pattern) if found else None
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path(path))
+
+    def names(self) -> list[str]:
+        """The names of all files and folders directly in this one, empty ones included."""
+        return sorted(name for name, _ in self._visible(self._path("")))
+
+    def versions(self, path: str) -> list[str]:
+        """For each file at or below the path, its name and what a rewrite changes, without reading it.
+
+        That is the store's own ETag where it has one, and otherwise the size and modification time.
+        """
+        has_etag = self._hadoop.EtagSource._java_lang_class.isInstance
+        found, folders = [], [self._path(path)]
+        while folders:
+            for name, status in self._visible(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                elif has_etag(status) and status.getEtag():
+                    found.append(f"{name} {status.getEtag()}")
+                else:
+                    found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+        return sorted(found)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files of a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
@@ -56,6 +94,10 @@ class Folder:
     def _path(self, path: str):
         return self._path_class(self.address(path))
 
+    def _visible(self, path) -> Iterator[tuple]:
+        named = ((status.getPath().getName(), status) for status in self._files.listStatus(path))
+        return ((name, status) for name, status in named if not name.startswith(_HIDDEN))
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 

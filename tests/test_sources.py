@@ -9,9 +9,30 @@ import pytest
 from farelake import schemas
 from farelake.sources.drops import UnreadableDrop, completeness, list_folder, scan_folder
 from farelake.sources.zone_csv import ZONE_QUARANTINE, ZONE_TABLE, load_zone_edition, read_csv_lines
+from farelake.store.folder import Folder
 from tests.builders import arrow_table, file_of, put_drop, settings, trip
 from tests.comparing import assert_same_rows, tuples
 
+# Made up for the test: a local file system that reports a hash of each file as its ETag, as object stores do.
+STORE_WITH_ETAGS = """
+    import java.io.IOException;
+    import org.apache.hadoop.fs.*;
+
+    public class StoreWithEtags extends RawLocalFileSystem {
+        public static class Tagged extends FileStatus implements EtagSource {
+            String etag;
+            Tagged(FileStatus status) throws IOException { super(status); }
+            public String getEtag() { return etag; }
+        }
+
+        public FileStatus[] listStatus(Path path) throws IOException {
+            Tagged status = new Tagged(getFileStatus(path));
+            status.etag = "" + java.util.Arrays.hashCode(java.nio.file.Files.readAllBytes(pathToFile(path).toPath()));
+            return new FileStatus[] {status};
+        }
+    }
+"""
+
 
 @pytest.fixture
 def bucket(tmp_path):
@@ -53,6 +74,24 @@ def test_tags_by_content_see_through_an_unchanged_size_and_time(spark, bucket):
     assert tags(spark, bucket, by_content=True) != before
 
 
+def test_a_store_with_etags_is_followed_rather_than_size_and_time(spark, bucket):
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(STORE_WITH_ETAGS)
+    store = compiler.getClassLoader().loadClass("StoreWithEtags").newInstance()
+    store.initialize(spark._jvm.java.net.URI("file:///"), spark._jsc.hadoopConfiguration())
+    with_etags, without = Folder(spark, str(bucket)), Folder(spark, str(bucket))
+    with_etags._files = store
+
+    def versions(fare, seconds):
+        path = put_drop(bucket, "2024-09", [trip(base_passenger_fare=fare)])
+        os.utime(path, (seconds, seconds))
+        return [folder.versions(path.name) for folder in (with_etags, without)]
+
+    first, uploaded_again, changed_at_once = versions(11.0, 1000), versions(11.0, 2000), versions(12.0, 1000)
+    assert [before == after for before, after in zip(first, uploaded_again)] == [True, False]
+    assert [before == after for before, after in zip(first, changed_at_once)] == [False, True]
+
+
 def test_a_large_folder_is_listed_completely(spark, tmp_path):
     names = {f"drop {number}+%é.parquet" for number in range(1200)}
     for name in names:
@@ -80,6 +119,28 @@ def test_a_folder_without_drops_has_no_trips(spark, tmp_path):
     assert completeness(scan_folder(spark, str(tmp_path))).count() == 0
 
 
+@pytest.mark.parametrize("by_content", [False, True])
+def test_an_empty_drop_is_listed_and_refused(spark, bucket, by_content):
+    (bucket / file_of("2024-10")).touch()
+    (bucket / file_of("2024-11")).mkdir()
+    assert len(tags(spark, bucket, by_content=by_content)) == 3
+    with pytest.raises(UnreadableDrop, match="(?s)2024-10.*2024-11"):
+        scan_folder(spark, str(bucket))
+
+
+def test_a_drop_with_an_empty_part_is_refused(spark, bucket):
+    put_parts(bucket, "2024-10", one_trip())
+    (bucket / file_of("2024-10") / "part-1.parquet").touch()
+    with pytest.raises(UnreadableDrop, match="2024-10"):
+        scan_folder(spark, str(bucket))
+
+
+def test_a_misnamed_drop_is_refused(spark, bucket):
+    pq.write_table(one_trip(), bucket / "october.parquet")
+    with pytest.raises(UnreadableDrop, match="october.parquet: its name"):
+        scan_folder(spark, str(bucket))
+
+
 def test_a_corrupt_drop_is_refused_even_if_the_session_would_skip_it(spark, bucket):
     # Made up for the test: bytes that are not Parquet.
     (bucket / file_of("2024-10")).write_bytes(b"not a parquet file")
