@@ -12,7 +12,7 @@ numbered file in ``_commits`` then says which folders are current. Hence:
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -40,7 +40,8 @@ class Table:
 
     A ``monthly`` table has a ``month`` column and is partitioned by it. ``sorted_by`` orders the rows
     in each file so that filters skip row groups. A ``compact`` table, whose size is set by the number
-    of zones rather than trips, gets one file per month so that it is quick to open.
+    of zones rather than trips, gets one file per month so that it is quick to open. ``split_by`` names a
+    text column that partitions each month further, so that a reader can leave some of its values unopened.
     """
 
     name: str
@@ -48,23 +49,44 @@ class Table:
     monthly: bool = True
     sorted_by: tuple[str, ...] = ()
     compact: bool = False
+    split_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
 
+def _commit_file(commit_no: int) -> str:
+    return f"{_COMMITS}/{commit_no:012d}.json"
+
+
+def _partition(path: str, column: str) -> str:
+    """The value that a partition column has in a folder."""
+    return path.partition(f"/{column}=")[2].partition("/")[0]
+
+
+def _newest_commit(folder: Folder, known: int) -> str | None:
+    """The newest commit file. From a ``known`` one it is searched forward, rather than by listing all of them."""
+    if not folder.exists(_commit_file(known)):
+        return folder.last_match(f"{_COMMITS}/*.json")
+    while folder.exists(_commit_file(known + 1)):
+        known += 1
+    return _commit_file(known)
+
+
 class Snapshot:
     """The tables as of one commit. Later commits do not change what it reads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, known_commit: int = 0):
         self.spark = spark
         self._folder = folder
-        newest = folder.last_match(f"{_COMMITS}/*.json")
+        newest = _newest_commit(folder, known_commit)
         commit = json.loads(folder.read_text(newest)) if newest else {}
         self.commit_no: int = commit.get("commit_no", 0)
         self._loads: dict[str, dict[str, list[str]]] = commit.get("tables", {})
         self.stream_batches: dict[str, int] = commit.get("stream_batches", {})
+        # By table, month and split, the rows of the largest group, for the tables whose writer measures that.
+        self.largest_groups: dict[str, dict[str, dict[str, int]]] = commit.get("largest_groups", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was created, with or without rows."""
@@ -72,13 +94,22 @@ class Snapshot:
 
     def months(self, table: Table) -> list[str]:
         """The months in which a monthly table has rows, oldest first. Runs no Spark job."""
-        return sorted(self._loads.get(table.name, ()))
+        return sorted(month for month, paths in self._loads.get(table.name, {}).items() if paths)
 
-    def read(self, table: Table, months: Iterable[str] | None = None) -> DataFrame:
-        """The table, or only some of its months. What was never written reads as empty and typed."""
+    def was_written(self, table: Table, month: str) -> bool:
+        """Whether the month was ever worked out for the table, even if that gave no rows."""
+        return month in self._loads.get(table.name, {})
+
+    def read(self, table: Table, months: Iterable[str] | None = None, splits: Container[str] | None = None) -> DataFrame:
+        """The table, or only some of its months and ``splits``. What was never written reads as empty and typed."""
         loads = self._loads.get(table.name, {})
         chosen = loads if months is None else set(months)
-        paths = [self._folder.address(path) for month in chosen for path in loads.get(month, ())]
+        paths = [
+            self._folder.address(path)
+            for month in chosen
+            for path in loads.get(month, ())
+            if splits is None or _partition(path, table.split_by) in splits
+        ]
         if not paths:
             return empty_frame(self.spark, table.columns)
         reader = self.spark.read.schema(f"{table.columns}, load string")
@@ -102,45 +133,51 @@ class Update(Snapshot):
 
     def replace_table(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._loads[table.name] = {month: [path] for month, path in self._write(table, rows).items()}
+        self._loads[table.name] = self._write(table, rows)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[str] = ()) -> None:
         """Replace the months that occur in ``rows``, and empty those of ``months`` that do not."""
         written = self._write(table, rows)
-        loads = self._loads.setdefault(table.name, {})
-        for month in months:
-            loads.pop(month, None)
-        loads.update({month: [path] for month, path in written.items()})
+        self._loads.setdefault(table.name, {}).update({month: [] for month in months} | written)
 
     def append(self, table: Table, rows: DataFrame) -> list[str]:
         """Add ``rows`` to what the table holds, and return the months that grew."""
         written = self._write(table, rows)
         loads = self._loads.setdefault(table.name, {})
-        for month, path in written.items():
-            loads.setdefault(month, []).append(path)
+        for month, paths in written.items():
+            loads.setdefault(month, []).extend(paths)
         if fragmented := [month for month in written if len(loads[month]) > MAX_LOADS_PER_MONTH]:
             self.replace_months(table, self.read(table, fragmented))
         return sorted(written)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write a new load and return its folder for each month."""
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        """Write a new load and return its folders for each month."""
         load = f"{table.name}/load={uuid.uuid4().hex}"
         rows = rows.to(table.schema)
         if not table.monthly:
             rows.write.parquet(self._folder.address(load))
-            return {_WHOLE_TABLE: load}
+            return {_WHOLE_TABLE: [load]}
+        partitions = ["month", table.split_by] if table.split_by else ["month"]
         if table.compact:
-            rows = rows.hint("rebalance", "month")
+            rows = rows.hint("rebalance", *partitions)
         if table.sorted_by:
-            rows = rows.sortWithinPartitions("month", *table.sorted_by)
-        rows.write.partitionBy("month").parquet(self._folder.address(load))
-        return {path.rpartition("=")[2]: path for path in self._folder.matches(f"{load}/month=*")}
+            rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
+        rows.write.partitionBy(*partitions).parquet(self._folder.address(load))
+        written = {}
+        for path in self._folder.matches("/".join([load, *(f"{column}=*" for column in partitions)])):
+            written.setdefault(_partition(path, "month"), []).append(path)
+        return written
 
     def publish(self) -> None:
         """Make all the changes visible in one step."""
         commit_no = self.commit_no + 1
-        commit = {"commit_no": commit_no, "tables": self._loads, "stream_batches": self.stream_batches}
-        if not self._folder.create_text(f"{_COMMITS}/{commit_no:012d}.json", json.dumps(commit, indent=1)):
+        commit = {
+            "commit_no": commit_no,
+            "tables": self._loads,
+            "stream_batches": self.stream_batches,
+            "largest_groups": self.largest_groups,
+        }
+        if not self._folder.create_text(_commit_file(commit_no), json.dumps(commit, indent=1)):
             raise ConcurrentUpdate(f"Another writer made commit {commit_no} in {self._folder.root}")
         self.commit_no = commit_no
 
@@ -152,6 +189,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
+        self._known_commit = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -160,7 +198,9 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The tables as they are now."""
-        return Snapshot(self.spark, self._folder)
+        state = Snapshot(self.spark, self._folder, self._known_commit)
+        self._known_commit = state.commit_no
+        return state
 
     def read(self, table: Table, months: Iterable[str] | None = None) -> DataFrame:
         """One table as it is now. Take a ``snapshot`` to read several that must agree."""
@@ -169,9 +209,10 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them when the block ends. An exception publishes nothing."""
-        update = Update(self.spark, self._folder)
+        update = Update(self.spark, self._folder, self._known_commit)
         yield update
         update.publish()
+        self._known_commit = update.commit_no
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table, and return it as stored."""
@@ -184,7 +225,7 @@ class Warehouse:
 
         They can be expired once no writer is running and no query still reads an older snapshot.
         """
-        current = self.snapshot().folders()
+        current = {"/".join(path.split("/")[:3]) for path in self.snapshot().folders()}
         partly_current = {path.rpartition("/month=")[0] for path in current}
         unused = []
         for load in self._folder.matches("*/load=*"):
@@ -193,5 +234,5 @@ class Warehouse:
         return unused
 
     def old_commits(self) -> list[str]:
-        """The addresses of all commit files but the newest. They can be expired like the unused folders."""
+        """The addresses of all commit files but the newest. They can be expired too, oldest first."""
         return [self._folder.address(path) for path in self._folder.matches(f"{_COMMITS}/*.json")[:-1]]

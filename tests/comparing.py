@@ -2,12 +2,14 @@
 
 import io
 import math
-from collections.abc import Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import TABLE_SCHEMAS
 
@@ -32,6 +34,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended: the ``rows_read`` and ``rows_shuffled`` of its jobs, and its queries' ``plans``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, group)
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, queries = context.statusTracker(), spark._jsparkSession.sharedState().statusStore()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in filter(tracker.getStageInfo, stage_ids)]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    known = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(queries.executionsList())
+    work.plans = "\n".join(query.physicalPlanDescription() for query in known if query.description() == group)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [(index, float(f"{value:.7g}")) for index, value in enumerate(row) if isinstance(value, float)]

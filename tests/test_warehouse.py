@@ -7,6 +7,7 @@ import pytest
 
 from farelake import schemas
 from farelake.session import scratch_folder, scratch_root
+from farelake.store.folder import Folder
 from farelake.store.ledger import LEDGER, merge_entries
 from farelake.store.warehouse import ConcurrentUpdate, Table, Warehouse
 from tests.builders import at, frame
@@ -119,3 +120,17 @@ def test_scratch_space_is_the_folder_that_the_session_names():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(session_with("yarn"))
+
+
+def test_a_reader_finds_new_commits_without_listing_them_all(spark, warehouse, monkeypatch):
+    def commit():
+        with warehouse.update():
+            pass
+
+    commit()
+    reader = Warehouse(spark, warehouse.root)
+    assert reader.snapshot().commit_no == 1
+    monkeypatch.delattr(Folder, "last_match")
+    commit()
+    commit()
+    assert reader.snapshot().commit_no == 3
