@@ -7,25 +7,31 @@ cheap count first finds the groups that are too crowded even for that.
 A crowded group is never shuffled whole. Its values are counted in narrow bands, which shows the few
 bands that hold a wanted rank. Only those bands' distinct values are fetched. Every other band becomes
 one row carrying the band's weight, which leaves the wanted ranks as they were. Should a fetched band
-still be crowded, the step repeats with finer bands.
+still be crowded, the step repeats with finer bands. In a huge input crowding is the rule, so there the
+first count is left out and all groups go by bands. Either way the input's files are read twice at most.
 
 Between these steps, ``values`` always have the keys, a ``_measure``, a ``_value`` and a ``_weight``.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import FINGERPRINT, fingerprint
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.sequences import all_rows, rows_so_far
 from farelake.session import MAX_GROUP_ROWS, cut_lineage, size_limit
+from farelake.store.folder import file_sizes
 
 # How many of the largest groups are looked at. Beyond that many crowded ones, all count as crowded.
 _LISTED_GROUPS = 1000
 
+# An input is huge if its files have this many bytes for each row that a group may have: 10 GB by default.
+_HUGE_BYTES_PER_GROUP_ROW = 100_000
+
 # Bands per factor of e in each pass. The last pass leaves some ten thousand doubles to a band at most.
 _RESOLUTIONS = (2.0**6, 2.0**15, 2.0**27, 2.0**39)
 
@@ -63,17 +69,36 @@ def exact_percentiles(
     Group sizes are measured when this is called, and ``rows`` is read more than once, so it must
     give the same rows each time.
     """
-    is_crowded = _find_crowding(rows, keys)
-    result = _from_values(_stack(rows, keys, wanted, weight), keys, wanted, is_crowded)
-    return join_null_safe(result, rows.groupBy(*keys).agg(*totals), keys) if totals else result
+    values, files = _stack(rows, keys, wanted, weight), rows.inputFiles()
+    if _is_huge(rows.sparkSession, files):
+        bands, groups = _bands_and_totals(_stack(rows, rows.columns, wanted, weight), keys, totals)
+        result = _directly(_narrow(values, keys, wanted, bands), keys, wanted)
+    else:
+        groups = cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals)) if totals else None
+        is_crowded = _find_crowding(groups, keys, F.col("_rows")) if totals else _find_crowding(rows, keys)
+        if is_crowded is not None and files:
+            values = cut_lineage(values)
+        result = _from_values(values, keys, wanted, is_crowded)
+    return join_null_safe(result, groups.drop("_rows"), keys) if totals else result
+
+
+def bounded_percentiles(
+    rows: DataFrame, keys: Sequence[str], *wanted: Percentiles, weight: str | None = None, group_rows: int
+) -> DataFrame:
+    """``exact_percentiles`` for groups known to have at most ``group_rows`` rows. ``rows`` is read only once."""
+    if group_rows > size_limit(rows.sparkSession, MAX_GROUP_ROWS):
+        return percentiles_from_counts(rows, keys, *wanted, weight=weight)
+    return _directly(_stack(rows, keys, wanted, weight), keys, wanted)
 
 
-def percentiles_from_counts(rows: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+def percentiles_from_counts(
+    rows: DataFrame, keys: Sequence[str], *wanted: Percentiles, weight: str | None = None
+) -> DataFrame:
     """``exact_percentiles`` for values that mostly repeat, such as waits.
 
     ``rows`` is read only once, into a count per distinct value, and the rest works on those counts.
     """
-    counts = cut_lineage(_distinct(_stack(rows, keys, wanted), keys))
+    counts = cut_lineage(_distinct(_stack(rows, keys, wanted, weight), keys))
     return _from_values(counts, keys, wanted, _find_crowding(counts, keys))
 
 
@@ -88,20 +113,27 @@ def duration_percentiles(
     return _directly(_distinct(_stack(rows, keys, wanted, weight), keys), keys, wanted)
 
 
-def pooled_percentiles(rows: DataFrame, membership: DataFrame, keys: Sequence[str], *wanted: Percentiles) -> DataFrame:
+def pooled_percentiles(
+    rows: DataFrame,
+    membership: DataFrame,
+    keys: Sequence[str],
+    *wanted: Percentiles,
+    weight: str | None = None,
+    part: Sequence[str] = (),
+) -> DataFrame:
     """``exact_percentiles`` for groups that overlap, such as a zone, its borough and the whole city.
 
-    ``membership`` has one row for each group of ``keys`` and each part of ``rows`` in it. Its other
-    columns name the part. Bands are counted once per part and those counts are pooled, so a row is
-    copied only to the groups that have a wanted rank in its band.
+    ``membership`` has one row for each group of ``keys`` and each part of ``rows`` in it. The ``part``
+    columns are by default all its others. Bands are counted once per part and those counts are pooled,
+    so a row is copied only to the groups that have a wanted rank in its band.
     """
-    part = [column for column in membership.columns if column not in keys]
+    part = part or [column for column in membership.columns if column not in keys]
     membership = broadcast_if_small(membership)
-    banded = _stack(rows, part, wanted).withColumn("_band", _band(_POOLING_RESOLUTION))
-    part_bands = _count_bands(_as_bands(banded), part).join(membership, part)
+    banded = _stack(rows, part, wanted, weight).withColumn("_band", _band(_POOLING_RESOLUTION))
+    part_bands = join_null_safe(_count_bands(_as_bands(banded), part), membership, part)
     bands = cut_lineage(_flag_needed(_count_bands(part_bands, keys), keys, wanted))
     needed = cut_lineage(join_null_safe(_needed_bands(bands, keys), membership, keys))
-    opened = banded.join(broadcast_if_small(needed), [*part, "_measure", "_band"])
+    opened = join_null_safe(banded, broadcast_if_small(needed), [*part, "_measure", "_band"])
     values = cut_lineage(_distinct(opened, keys).unionByName(_idle_bands(bands, keys)))
     return _from_values(values, keys, wanted, _find_crowding(values, keys))
 
@@ -123,10 +155,29 @@ def _distinct(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "_measure", "_value").agg(F.sum("_weight").alias("_weight"))
 
 
-def _find_crowding(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _is_huge(spark: SparkSession, files: Sequence[str]) -> bool:
+    limit = _HUGE_BYTES_PER_GROUP_ROW * size_limit(spark, MAX_GROUP_ROWS)
+    return any(total > limit for total in accumulate(file_sizes(spark, files)))
+
+
+def _bands_and_totals(
+    stacked: DataFrame, keys: Sequence[str], totals: Sequence[Column]
+) -> tuple[DataFrame, DataFrame | None]:
+    """From one read of whole stacked rows, the counts of the coarsest bands and each group's ``totals``."""
+    banded = _as_bands(stacked.withColumn("_band", _band(_RESOLUTIONS[0])))
+    if not totals:
+        return _count_bands(banded, keys), None
+    group = [*keys, "_measure"]
+    levels = banded.groupingSets([[*group, "_band"], group], *group, "_band")
+    both = cut_lineage(levels.agg(F.grouping("_band").alias("_whole"), F.struct(*totals).alias("_totals"), *_band_sums()))
+    return both.where("_whole = 0"), both.where("_whole = 1 AND _measure = 0").select(*keys, "_totals.*")
+
+
+def _find_crowding(rows: DataFrame, keys: Sequence[str], stands_for: Column | int = 1) -> Column | None:
     """A condition that holds for every group with more rows than one task should sort, if there is any."""
     limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    largest = rows.groupBy(F.hash(*keys)).count().orderBy(F.desc("count")).take(_LISTED_GROUPS)
+    sizes = rows.groupBy(F.hash(*keys)).agg(F.sum(F.lit(stands_for)).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(_LISTED_GROUPS)
     crowded = [group for group, size in largest if size > limit]
     if not crowded:
         return None
@@ -198,12 +249,15 @@ def _directly(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentil
     return deciding.groupBy(*FINGERPRINT, *keys).agg(*results).drop(*FINGERPRINT)
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:
-    """Far fewer weighted values that have the same ``wanted`` percentiles."""
+def _narrow(
+    values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles], coarsest: DataFrame | None = None
+) -> DataFrame:
+    """Far fewer weighted values that have the same ``wanted`` percentiles. The ``coarsest`` bands may be given."""
     limit = size_limit(values.sparkSession, MAX_GROUP_ROWS)
     for resolution in _RESOLUTIONS:
         banded = values.withColumn("_band", _band(resolution))
-        bands = cut_lineage(_flag_needed(_count_bands(_as_bands(banded), keys), keys, wanted))
+        is_given = coarsest is not None and resolution == _RESOLUTIONS[0]
+        bands = cut_lineage(_flag_needed(coarsest if is_given else _count_bands(_as_bands(banded), keys), keys, wanted))
         needed = broadcast_if_small(_needed_bands(bands, keys))
         # Spark moves a broadcast semi-join below this aggregate; a shuffled one gets distinct values only.
         opened = join_null_safe(_distinct(banded, [*keys, "_band"]), needed, needed.columns, "left_semi")
@@ -214,25 +268,28 @@ def _narrow(values: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles
     return values
 
 
-def _band(resolution: float) -> Column:
-    """Numbers ranges of equal relative width in the order of their values; null for null."""
-    value = F.col("_value")
+def band_of(value: Column, resolution: float) -> Column:
+    """Numbers ranges of equal relative width, ``resolution`` to a factor of e, in the order of their values."""
     level = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * resolution)
     return F.when(value > 0, level).when(value < 0, -level).when(value == 0, 0)
 
 
+def _band(resolution: float) -> Column:
+    return band_of(F.col("_value"), resolution)
+
+
+def _band_sums() -> list[Column]:
+    merges = {"_weight": F.sum, "_rows": F.sum, "_low": F.min, "_high": F.max}
+    return [merge(column).alias(column) for column, merge in merges.items()]
+
+
 def _as_bands(banded: DataFrame) -> DataFrame:
     return banded.withColumns({"_rows": F.lit(1), "_low": F.col("_value"), "_high": F.col("_value")})
 
 
 def _count_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group, measure and band, with its weight, its rows and its least and greatest value."""
-    return bands.groupBy(*keys, "_measure", "_band").agg(
-        F.sum("_weight").alias("_weight"),
-        F.sum("_rows").alias("_rows"),
-        F.min("_low").alias("_low"),
-        F.max("_high").alias("_high"),
-    )
+    return bands.groupBy(*keys, "_measure", "_band").agg(*_band_sums())
 
 
 def _flag_needed(bands: DataFrame, keys: Sequence[str], wanted: Sequence[Percentiles]) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trip import MORNING_HOUR
-from farelake.operators.percentiles import Percentiles, exact_percentiles
+from farelake.operators.percentiles import Percentiles, exact_percentiles, pooled_percentiles
 from farelake.operators.ranking import comparable, highest_first, top_k
 from farelake.periods import WAIT_DAYS, Period
 from farelake.plans.monthly import WAIT_VALUES
+from farelake.session import cut_lineage
 from farelake.store.warehouse import Snapshot, Table, Update
 
 WORST_WAIT_ZONES = 25
+WAIT_PERCENTILES = Percentiles("wait_seconds", {"p50": 0.5, "p90": 0.9}, count="sample_size")
 
 WAIT_CACHE = Table(
     "wait_cache",
@@ -27,8 +29,16 @@ WAIT_CACHE = Table(
 
 def pool_waits(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact ``p50``, ``p90`` and ``sample_size`` per group from ``wait_seconds`` and ``trip_count``."""
-    waits = Percentiles("wait_seconds", {"p50": 0.5, "p90": 0.9}, count="sample_size")
-    return exact_percentiles(counts, keys, waits, weight="trip_count")
+    return exact_percentiles(counts, keys, WAIT_PERCENTILES, weight="trip_count")
+
+
+def pool_wait_windows(counts: DataFrame, windows: DataFrame, place: str) -> DataFrame:
+    """``pool_waits`` per ``place`` and ``as_of``, for overlapping ``windows`` that list each one's ``pickup_date``s.
+
+    A day's counts per band are copied to its windows, and a wait itself only to those that have a rank near it.
+    """
+    view, day = [place, "as_of"], [place, "pickup_date"]
+    return pooled_percentiles(counts, cut_lineage(windows), view, WAIT_PERCENTILES, weight="trip_count", part=day)
 
 
 def worst_wait_first() -> list[Column]:

@@ -9,7 +9,7 @@ from farelake.operators.sequences import trailing_totals
 from farelake.operators.zones import ZONE_PAIR
 from farelake.periods import REPORTING_WINDOW, SHARED_RIDE_DAYS, WAIT_DAYS, Period
 from farelake.plans.daily import count_daily_shared_rides, count_daily_waits
-from farelake.plans.wait_cache import WORST_WAIT_ZONES, pool_waits, worst_wait_first
+from farelake.plans.wait_cache import WORST_WAIT_ZONES, pool_wait_windows, worst_wait_first
 from farelake.serving.as_of import waits_at_hour
 from farelake.serving.questions import LEADING_PAIRS, MIN_SHARED_REQUESTS, best_match_first
 from farelake.session import cut_lineage
@@ -28,7 +28,8 @@ def longest_waits_by_day(
     last = F.least(F.date_add("pickup_date", days), F.lit(window.end))
     in_reach = waits_at_hour(daily_waits, hour).where(first <= last)
     counts = cut_lineage(in_reach.select("pickup_date", "pickup_zone", "wait_seconds", "trip_count"))
-    zones = pool_waits(counts.withColumn("as_of", F.explode(F.sequence(first, last))), ["pickup_zone", "as_of"])
+    zone_days = counts.select("pickup_zone", "pickup_date").distinct()
+    zones = pool_wait_windows(counts, zone_days.withColumn("as_of", F.explode(F.sequence(first, last))), "pickup_zone")
     ranked = top_k_within(zones, ["as_of"], worst_wait_first(), "zone_rank", k)
     return ranked.select("as_of", "pickup_zone", "zone_rank", "p50", "p90", "sample_size")
 

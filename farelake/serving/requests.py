@@ -14,7 +14,7 @@ from farelake.operators.versions import publication_order, with_month
 from farelake.operators.zones import join_zone_pair
 from farelake.periods import REPORTING_WINDOW, SHARED_RIDE_DAYS, WAIT_DAYS, Period
 from farelake.plans.monthly import fare_values, median_fares, pay_sums, trip_count
-from farelake.plans.wait_cache import pool_waits
+from farelake.plans.wait_cache import pool_wait_windows
 from farelake.schemas import VERSION_COLUMNS
 from farelake.serving.menu import MENU
 from farelake.serving.questions import dearest_cell_first, with_pay_share
@@ -111,7 +111,7 @@ def clicked_zone_waits(
     view = ["locationid", "as_of"]
     asked = _zone_clicks(requests, "2", zones)
     views = broadcast_if_small(cut_lineage(asked.select(*view).distinct()))
-    daily = (
+    daily = cut_lineage(
         trips.where(trip.has_wait() & (trip.pickup_hour() == hour))
         .groupBy(
             F.col("pulocationid").alias("locationid"),
@@ -121,8 +121,9 @@ def clicked_zone_waits(
         .agg(trip_count())
     )
     looking_back = F.sequence(F.date_add("pickup_date", 1), F.date_add("pickup_date", days))
-    waits = cut_lineage(daily).withColumn("as_of", F.explode(looking_back)).join(views, view, "left_semi")
-    answers = broadcast_if_small(cut_lineage(pool_waits(waits, view)))
+    zone_days = daily.select("locationid", "pickup_date").distinct()
+    windows = zone_days.withColumn("as_of", F.explode(looking_back)).join(views, view, "left_semi")
+    answers = broadcast_if_small(cut_lineage(pool_wait_windows(daily, windows, "locationid")))
     return asked.join(answers, view, "left").select(
         "request_id", "pickup_zone", "p50", "p90", F.zeroifnull("sample_size").alias("sample_size")
     )
