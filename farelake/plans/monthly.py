@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import trip
 from farelake.functions.files import file_of_month
-from farelake.operators.percentiles import Percentiles, duration_percentiles, exact_percentiles
+from farelake.operators.percentiles import Percentiles, band_of, duration_percentiles, exact_percentiles
 from farelake.operators.versions import with_month
 from farelake.operators.zones import BOROUGH_PAIR, ZONE_PAIR, join_pickup_zone, join_zone_pair
 from farelake.plans.aggregate import Aggregate, build_state
@@ -21,6 +21,9 @@ from farelake.plans.aggregate import Aggregate, build_state
 # A fare cell. It goes by the zone's name, so ids that share a name share their cells.
 FARE_CELL = ("pickup_zone", "hour_of_day", "day_of_week")
 
+# Bands per factor of e in which a list's values are sorted.
+_LIST_BANDS = 8.0
+
 
 def trip_count() -> Column:
     """The number of rows in a group, as ``trip_count``."""
@@ -120,15 +123,24 @@ RUSH_MEDIANS = Aggregate(
 MONTHLY_AGGREGATES = (FARE_VALUES, WAIT_VALUES, SHARED_COUNTS, PAY_TOTALS, RUSH_MEDIANS)
 
 
-def as_value_lists(values: DataFrame, value: str, name: str) -> DataFrame:
+def as_value_lists(values: DataFrame, value: str, name: str, count: str | None = None) -> DataFrame:
     """Stored values as one ascending list per file and group, the group being all the other columns.
 
+    Bands of values are sorted side by side, and only joined up in the end. If a column holds each value's
+    ``count``, the value is repeated only then, so it crosses the shuffles once.
+
     This form is for handing to tools that want plain lists. A list must fit in one row, so nothing
     in the library reads it: percentiles are taken from the stored rows.
     """
-    keys = [column for column in values.columns if column not in (value, "month")]
-    groups = values.groupBy(F.xxhash64("month", *keys), "month", *keys)
-    lists = groups.agg(F.sort_array(F.collect_list(value)).alias(name))
+    keys = [column for column in values.columns if column not in (value, count, "month")]
+    group = [F.xxhash64("month", *keys), "month", *keys]
+    entry = F.struct(value, count) if count else F.col(value)
+    bands = values.groupBy(*group, band_of(F.col(value), _LIST_BANDS).alias("band"))
+    sorted_bands = bands.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    entries = F.flatten(F.sort_array(F.collect_list(F.struct("band", "entries")))["entries"])
+    if count:
+        entries = F.flatten(F.transform(entries, lambda each: F.array_repeat(each[value], each[count].cast("int"))))
+    lists = sorted_bands.groupBy(*group).agg(entries.alias(name))
     return lists.select(file_of_month(F.col("month")).alias("filename"), *keys, name)
 
 
@@ -148,9 +160,7 @@ def fare_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all waits, and list them in seconds per file, pickup id and hour as ``wait_values``."""
-    each_wait = F.explode(F.array_repeat("wait_seconds", F.col("trip_count").cast("int")))
-    waits = _stored(spark, data_dir, WAIT_VALUES).withColumn("wait_seconds", each_wait).drop("trip_count")
-    return as_value_lists(waits, "wait_seconds", "wait_values")
+    return as_value_lists(_stored(spark, data_dir, WAIT_VALUES), "wait_seconds", "wait_values", "trip_count")
 
 
 def shared_counts(spark: SparkSession, data_dir: str) -> DataFrame:

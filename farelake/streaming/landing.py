@@ -3,6 +3,7 @@
 With no bound on that distance, Spark's streaming deduplication would hold a second copy of every trip
 as state. The landed table is the memory instead. Copies share their pickup time, so a batch is only
 compared with the months that it has pickups in, and of those only the fingerprints are read.
+A small batch sends its fingerprints to those months' files, so that no landed row is shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +11,37 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
 from farelake.functions.hashing import FINGERPRINT, fingerprint
+from farelake.operators.joins import broadcast_if_small
 from farelake.plans.monthly import trip_count
 from farelake.schemas import TRIP_COLUMNS, TRIP_FILE
 from farelake.sources.tables import InputTables
-from farelake.store.warehouse import Table, Update
-from farelake.streaming.runner import LiveTable, months_touched, read_trip_stream
+from farelake.store.warehouse import Snapshot, Table, Update
+from farelake.streaming.runner import LiveTable, read_trip_stream
 
 # Here ``month`` is that of the pickup, not of the file.
 DISTINCT_TRIPS = Table("distinct_trips", f"{TRIP_FILE}, fingerprint_high bigint, fingerprint_low bigint, month string")
 
 _NO_PICKUP_TIME = "undated"
+_FINGERPRINT_BYTES = 16
+
+
+def unseen_trips(state: Snapshot, batch: DataFrame) -> DataFrame:
+    """The batch's distinct trips that have not been landed yet, with their fingerprints."""
+    unseen = batch.distinct().withColumns(fingerprint(TRIP_COLUMNS))
+    if not state.months(DISTINCT_TRIPS):
+        return unseen
+    arriving = dict(batch.groupBy("month").count().collect())
+    key, size = list(FINGERPRINT), sum(arriving.values()) * _FINGERPRINT_BYTES
+    sought = batch.withColumns(fingerprint(TRIP_COLUMNS)).select(key)
+    repeated = state.read(DISTINCT_TRIPS, arriving).select(key).join(broadcast_if_small(sought, size), key, "left_semi")
+    return unseen.join(broadcast_if_small(repeated, size), key, "left_anti")
 
 
 def live_distinct_trips(trips: DataFrame) -> LiveTable:
     """Every trip once. Rows are the same trip if all their trip columns agree, nulls included."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        unseen = batch.distinct().withColumns(fingerprint(TRIP_COLUMNS))
-        if update.months(DISTINCT_TRIPS):
-            landed = update.read(DISTINCT_TRIPS, months_touched(batch))
-            unseen = unseen.join(landed, list(FINGERPRINT), "left_anti")
-        update.append(DISTINCT_TRIPS, unseen)
+        update.append(DISTINCT_TRIPS, unseen_trips(update, batch))
 
     month = F.coalesce(clock.month_of(F.col("pickup_datetime")), F.lit(_NO_PICKUP_TIME))
     return LiveTable(DISTINCT_TRIPS, trips.select(*TRIP_COLUMNS, month.alias("month")), "append", apply)
