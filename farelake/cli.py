@@ -18,7 +18,6 @@ from farelake.ingest.cycle import sync
 from farelake.ingest.load import ingested_files, init_state
 from farelake.jobs import all_jobs, purpose
 from farelake.periods import REPORTING_WINDOW, Period
-from farelake.plans.daily import DAILY_AGGREGATES
 from farelake.plans.sketches import SKETCH_AGGREGATES
 from farelake.serving.desk import Desk
 from farelake.serving.export import ServingDatabase, export
@@ -30,8 +29,6 @@ from farelake.streaming.watch import POLL_INTERVAL, watch_bucket
 
 logger = logging.getLogger(__name__)
 
-_EXTRAS = {"daily": DAILY_AGGREGATES, "sketches": SKETCH_AGGREGATES}
-
 # The serving database's credentials come from the environment, to keep them out of process listings.
 _CREDENTIALS = {"user": "FARELAKE_DB_USER", "password": "FARELAKE_DB_PASSWORD"}
 
@@ -50,7 +47,7 @@ def _bucket(args: argparse.Namespace) -> FolderBucket:
 
 
 def _init(args: argparse.Namespace) -> int:
-    init_state(_warehouse(args), [table for kind in args.keep for table in _EXTRAS[kind]])
+    init_state(_warehouse(args), SKETCH_AGGREGATES if args.sketches else ())
     return 0
 
 
@@ -86,7 +83,7 @@ def _export(args: argparse.Namespace) -> int:
     state = _warehouse(args).snapshot()
     credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     driver = {"driver": args.driver} if args.driver else {}
-    loaded = export(state, ServingDatabase(state.spark, args.url, credentials | driver), args.distributions)
+    loaded = export(state, ServingDatabase(state.spark, args.url, credentials | driver, args.connections))
     logger.info("Loaded %s", ", ".join(loaded) or "nothing, as the database is current")
     return 0
 
@@ -122,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     init = command("init", _init, "create the state tables that are absent")
-    init.add_argument("--keep", nargs="+", choices=_EXTRAS, default=[], help="further tables to keep current")
+    init.add_argument("--sketches", action="store_true", help="also keep the sketches that estimates need")
 
     once = command("sync", _sync, "ingest new and republished files once; exits with 1 if any failed")
     watch = command("watch", _watch, "keep ingesting new and republished files until stopped")
@@ -150,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("export", _export, "load changed files into a relational database")
     load.add_argument("url", help=f"JDBC URL; credentials are read from {' and '.join(_CREDENTIALS.values())}")
     load.add_argument("--driver", help="JDBC driver class, needed if its jar comes through --jars")
-    load.add_argument("--distributions", action="store_true", help="include every fare and wait")
+    load.add_argument("--connections", type=int, default=ServingDatabase.connections, help="writers per table")
 
     command("unused", _unused, "list the folders and files that the current state no longer reads")
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.files import Drop, names_a_month
-from farelake.ingest.load import ingest
+from farelake.functions.files import Drop, month_of_file, names_a_month
+from farelake.ingest.load import ingest, kept_aggregates, unfilled_months
 from farelake.operators.versions import drops_in
 from farelake.plans.monthly import PAY_TOTALS
 from farelake.session import cut_lineage
 from farelake.sources.buckets import ArchiveBucket, Bucket
-from farelake.sources.drops import SPARK_FAILURES, describe_failure
+from farelake.sources.drops import NAMES_NO_MONTH, SPARK_FAILURES, describe_failure
 from farelake.sources.tables import InputTables
 from farelake.sources.zone_csv import UnusableZones
 from farelake.store.ledger import LEDGER, compare_with_ledger, due_files, merge_entries
@@ -24,6 +24,10 @@ logger = logging.getLogger(__name__)
 FILES_PER_COMMIT = 12
 
 
+class IngestFailed(RuntimeError):
+    """Some readable files could not be ingested. The others were, and these stay due."""
+
+
 def _leave_due(filename: str, reason: str) -> None:
     logger.warning("Could not ingest %s, which stays due: %s", filename, reason)
 
@@ -84,10 +88,14 @@ def sync(
     An outcome is ``new``, ``updated``, ``failed``, ``unchanged`` or ``unlisted``. A file that left the
     bucket keeps its state. All that a cycle needs is in the warehouse, so after a crash the same call
     resumes. ``rebuild`` counts every listed file as updated, as is wanted after a change to the zones.
+    A file that some table lacks, because the table was added later, counts as updated in any case.
     """
-    compared = cut_lineage(compare_with_ledger(bucket.listing(), warehouse.read(LEDGER)))
-    if rebuild:
-        compared = compared.replace("unchanged", "updated", "change")
+    state, filename, change = warehouse.snapshot(), F.col("filename"), F.col("change")
+    redo = F.lit(rebuild) | month_of_file(filename).isin(unfilled_months(state, kept_aggregates(state)))
+    compared = cut_lineage(compare_with_ledger(bucket.listing(), state.read(LEDGER)))
+    compared = compared.withColumn("change", F.when(redo & (change == "unchanged"), "updated").otherwise(change))
+    for misnamed in due_files(compared).where(~names_a_month(filename)).collect():
+        _leave_due(misnamed.filename, NAMES_NO_MONTH)
     due = drops_in(due_files(compared))
     ingested = ingest_from(warehouse, bucket, _readable(bucket, due), files_per_commit)
     return _report(compared, ingested, warehouse.snapshot())
@@ -103,7 +111,10 @@ def catch_up(warehouse: Warehouse, archive: ArchiveBucket, sightings: DataFrame)
     """Bring each file to the readable version that was sighted last.
 
     Only versions sighted after the one in the ledger are looked for. So an old poll never undoes a
-    newer one, and polls that show no change read no trips.
+    newer one, and polls that show no change read no trips. While a listed version is missing from the
+    archive, each cycle looks for it in the files' statistics and dictionaries.
+
+    Raises ``IngestFailed`` if a version that the archive has could not be ingested.
     """
     recorded = warehouse.read(LEDGER).select("filename", F.col("etag").alias("ledger_etag"))
     sighted = F.col("listed_at")
@@ -115,7 +126,9 @@ def catch_up(warehouse: Warehouse, archive: ArchiveBucket, sightings: DataFrame)
     )
     if not newer.isEmpty():
         due = archive.readable(newer).groupBy("filename").agg(F.max_by("etag", sighted).alias("etag"))
-        ingest_from(warehouse, archive, drops_in(due))
+        drops = drops_in(due)
+        if failed := sorted(set(drops) - set(ingest_from(warehouse, archive, drops))):
+            raise IngestFailed(f"Could not ingest {', '.join(drop.filename for drop in failed)}")
 
 
 def sync_drops(spark: SparkSession, data_dir: str) -> DataFrame:

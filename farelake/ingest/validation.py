@@ -11,6 +11,7 @@ from farelake.plans.monthly import trip_count
 from farelake.store.warehouse import Snapshot
 
 _OK = "ok"
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 
 def _requirements() -> dict[str, Column]:
@@ -32,24 +33,35 @@ def with_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return checked.replace("", _OK, "verdict")
 
 
-ACCEPTED_TRIPS = Aggregate(
-    "accepted_trips",
-    f"{schemas.ARCHIVED_TRIPS}, month string",
-    plan=lambda trips, zones: with_verdict(trips, zones).where(F.col("verdict") == _OK),
-)
-QUARANTINED_TRIPS = Aggregate(
-    "quarantined_trips",
-    f"{schemas.ARCHIVED_TRIPS}, verdict string, month string",
-    plan=lambda trips, zones: with_verdict(trips, zones).where(F.col("verdict") != _OK),
+def _checked(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    status = F.when(F.col("verdict") == _OK, _ACCEPTED).otherwise(_QUARANTINED)
+    return with_verdict(trips, zones).withColumn("status", status)
+
+
+# The accepted trips and the quarantine lie in folders of their own, which one pass over the trips writes.
+CHECKED_TRIPS = Aggregate(
+    "checked_trips",
+    f"{schemas.ARCHIVED_TRIPS}, verdict string, month string, status string",
+    split_by="status",
+    plan=_checked,
 )
 
 
+def accepted_trips(state: Snapshot) -> DataFrame:
+    """The sound trips, as they came."""
+    return state.read(CHECKED_TRIPS, splits=[_ACCEPTED]).drop("verdict", "status")
+
+
+def quarantined_trips(state: Snapshot) -> DataFrame:
+    """The other trips, each with its ``verdict``."""
+    return state.read(CHECKED_TRIPS, splits=[_QUARANTINED]).drop("status")
+
+
 def count_verdicts(state: Snapshot) -> DataFrame:
     """The stored trips per file and verdict."""
-    accepted = state.read(ACCEPTED_TRIPS).withColumn("verdict", F.lit(_OK))
-    return accepted.unionByName(state.read(QUARANTINED_TRIPS)).groupBy("filename", "verdict").agg(trip_count())
+    return state.read(CHECKED_TRIPS).groupBy("filename", "verdict").agg(trip_count())
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the trips into accepted and quarantined, with no shuffle, and count each file's verdicts."""
-    return count_verdicts(build_state(spark, data_dir, ACCEPTED_TRIPS, QUARANTINED_TRIPS))
+    return count_verdicts(build_state(spark, data_dir, CHECKED_TRIPS))

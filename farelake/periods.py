@@ -79,6 +79,12 @@ class Period:
     def last_month(self) -> str:
         return _month(self.last_day)
 
+    @property
+    def months(self) -> list[str]:
+        """The ``YYYY-MM`` months that the period touches."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.start, self.last_day))
+        return [_month(date(number // 12, number % 12 + 1, 1)) for number in range(first, last + 1)]
+
     def months_among(self, months: list[str]) -> list[str]:
         """Those of ``months`` that the period touches."""
         return [month for month in months if self.first_month <= month <= self.last_month]

@@ -13,9 +13,28 @@ from farelake.store.warehouse import Snapshot, Table, Update, Warehouse
 
 @dataclass(frozen=True)
 class Aggregate(Table):
-    """A monthly table with the ``plan`` that computes its rows from trips and the zone lookup."""
+    """A monthly table with the ``plan`` that computes its rows from trips and the zone lookup.
+
+    If questions take percentiles within a ``group`` of a split table's columns, the largest such group is
+    measured when it is written, so that no question has to look for crowded ones.
+    """
 
     plan: Callable[[DataFrame, DataFrame], DataFrame] = field(kw_only=True)
+    group: tuple[str, ...] = ()
+
+
+def _measure_groups(update: Update, aggregate: Aggregate, months: Sequence[str]) -> None:
+    groups = update.read(aggregate, months).groupBy("month", aggregate.split_by, *aggregate.group).count()
+    largest = {month: {} for month in months}
+    for month, split, rows in groups.groupBy("month", aggregate.split_by).max("count").collect():
+        largest[month][split] = rows
+    update.largest_groups.setdefault(aggregate.name, {}).update(largest)
+
+
+def most_group_rows(state: Snapshot, aggregate: Aggregate, splits: Sequence[str]) -> int:
+    """A bound on the rows that any one ``group`` has in these splits of all months. Runs no Spark job."""
+    measured = state.largest_groups.get(aggregate.name, {})
+    return sum(largest.get(split, 0) for largest in measured.values() for split in splits)
 
 
 def write_aggregates(
@@ -29,6 +48,8 @@ def write_aggregates(
 
     def write(aggregate: Aggregate) -> None:
         update.replace_months(aggregate, aggregate.plan(trips, zones), months)
+        if aggregate.group:
+            _measure_groups(update, aggregate, months or update.months(aggregate))
 
     run_together(update.spark, write, aggregates)
 
@@ -36,8 +57,9 @@ def write_aggregates(
 def refresh(warehouse: Warehouse, aggregates: Sequence[Aggregate], trips: DataFrame, zones: DataFrame) -> None:
     """Store the aggregates of the files in ``trips``, in place of those files' earlier rows."""
     with warehouse.update() as update:
-        has_earlier_rows = any(update.months(aggregate) for aggregate in aggregates)
-        write_aggregates(update, aggregates, trips, zones, months_in(trips) if has_earlier_rows else [])
+        # The months that come out empty matter only beside earlier rows or other tables.
+        stands_alone = update.commit_no == 0 and len(aggregates) == 1
+        write_aggregates(update, aggregates, trips, zones, [] if stands_alone else months_in(trips))
 
 
 def build_state(spark: SparkSession, data_dir: str, *aggregates: Aggregate) -> Snapshot:

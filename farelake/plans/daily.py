@@ -1,18 +1,39 @@
 """Pre-aggregates by pickup date, from which any range of days can be answered exactly.
 
 A slice is still one monthly file. A trip filed late keeps its own date inside its file's slice, so
-a correction replaces one slice and a range of days looks into all of them.
+a correction replaces one slice. Each slice is split by the month of pickup, so a range of days opens
+only its own months, in whichever files they came.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, trip
 from farelake.operators.zones import BOROUGH_PAIR, ZONE_PAIR, join_pickup_zone, join_zone_pair
+from farelake.periods import Period
 from farelake.plans.aggregate import Aggregate, build_state
 from farelake.plans.monthly import trip_count
+from farelake.store.warehouse import Snapshot
 
 _FILED_DAY = ("month", "pickup_date")
+_PICKUP_MONTH = "pickup_month"
+
+
+def daily_aggregate(name: str, columns: str, plan: Callable[[DataFrame, DataFrame], DataFrame], **layout) -> Aggregate:
+    """A table of the rows of ``plan``, which have a ``pickup_date``, split by that date's month."""
+
+    def split_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
+        return plan(trips, zones).withColumn(_PICKUP_MONTH, clock.month_of(F.col("pickup_date")))
+
+    return Aggregate(name, f"{columns}, {_PICKUP_MONTH} string", split_by=_PICKUP_MONTH, plan=split_plan, **layout)
+
+
+def read_days(state: Snapshot, table: Aggregate, period: Period, months: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a daily table with a pickup in the period, and in ``months`` if given. Opens no other month."""
+    rows = state.read(table, splits=period.months if months is None else months)
+    return rows.where(period.holds(F.col("pickup_date"))).drop(_PICKUP_MONTH)
 
 
 def _dated(trips: DataFrame) -> DataFrame:
@@ -49,14 +70,26 @@ def count_daily_rush_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return rush.groupBy(*_FILED_DAY, *BOROUGH_PAIR, "trip_time").agg(trip_count())
 
 
-DAILY_WAITS = Aggregate(
+def count_monthly_rush_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same with each month of pickups booked to its first day, which spares a long period most of its rows."""
+    rush = join_zone_pair(_dated(trips).where(trip.is_timed_rush_trip()), zones)
+    first_day = F.trunc("pickup_date", "month").alias("pickup_date")
+    return rush.groupBy("month", first_day, *BOROUGH_PAIR, "trip_time").agg(trip_count())
+
+
+_RUSH_TIMES = (
+    "month string, pickup_date date, pickup_borough string, dropoff_borough string, trip_time bigint, trip_count bigint"
+)
+
+DAILY_WAITS = daily_aggregate(
     "daily_waits",
     "month string, pickup_date date, pickup_zone string, hour_of_day int,"
     " wait_micros bigint, trip_count bigint",
     sorted_by=("hour_of_day", "pickup_date"),
+    group=("pickup_zone", "hour_of_day"),
     plan=count_daily_waits,
 )
-DAILY_SHARED_COUNTS = Aggregate(
+DAILY_SHARED_COUNTS = daily_aggregate(
     "daily_shared_counts",
     "month string, pickup_date date, pickup_zone string, dropoff_zone string,"
     " shared_requests bigint, all_matches bigint, requested_matches bigint",
@@ -64,25 +97,24 @@ DAILY_SHARED_COUNTS = Aggregate(
     compact=True,
     plan=count_daily_shared_rides,
 )
-DAILY_RUSH_TIMES = Aggregate(
-    "daily_rush_times",
-    "month string, pickup_date date, pickup_borough string, dropoff_borough string,"
-    " trip_time bigint, trip_count bigint",
-    sorted_by=("pickup_date",),
-    plan=count_daily_rush_times,
-)
+DAILY_RUSH_TIMES = daily_aggregate("daily_rush_times", _RUSH_TIMES, count_daily_rush_times, sorted_by=("pickup_date",))
+MONTHLY_RUSH_TIMES = daily_aggregate("monthly_rush_times", _RUSH_TIMES, count_monthly_rush_times, compact=True)
+
+DAILY_AGGREGATES = (DAILY_WAITS, DAILY_SHARED_COUNTS, DAILY_RUSH_TIMES, MONTHLY_RUSH_TIMES)
+
 
-DAILY_AGGREGATES = (DAILY_WAITS, DAILY_SHARED_COUNTS, DAILY_RUSH_TIMES)
+def _stored(spark: SparkSession, data_dir: str, table: Aggregate) -> DataFrame:
+    return build_state(spark, data_dir, table).read(table).drop(_PICKUP_MONTH)
 
 
 def daily_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the daily wait counts that give exact percentiles over any range of days."""
-    return build_state(spark, data_dir, DAILY_WAITS).read(DAILY_WAITS)
+    return _stored(spark, data_dir, DAILY_WAITS)
 
 
 def daily_shared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the daily shared-ride counts that give match rates over any range of days."""
-    return build_state(spark, data_dir, DAILY_SHARED_COUNTS).read(DAILY_SHARED_COUNTS)
+    return _stored(spark, data_dir, DAILY_SHARED_COUNTS)
 
 
 def daily_rush_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +123,7 @@ def daily_rush_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     ``trip_times`` holds the distinct durations, ascending, and ``trip_counts`` the trips of each. Being
     whole seconds, they number at most the length of the longest ride, however many trips there are.
     """
-    stored = build_state(spark, data_dir, DAILY_RUSH_TIMES).read(DAILY_RUSH_TIMES)
+    stored = _stored(spark, data_dir, DAILY_RUSH_TIMES)
     bars = F.sort_array(F.collect_list(F.struct("trip_time", "trip_count")))
     return stored.groupBy(*_FILED_DAY, *BOROUGH_PAIR).agg(
         bars["trip_time"].alias("trip_times"),

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import MICROS_PER_SECOND
+from farelake.functions.ratios import abs_pct_change
 from farelake.functions.trip import MORNING_HOUR
-from farelake.operators.percentiles import Percentiles, duration_percentiles
+from farelake.operators.percentiles import bounded_percentiles
 from farelake.operators.zones import BOROUGH_PAIR
 from farelake.periods import DEFAULT_AS_OF, REPORTING_WINDOW, SHARED_RIDE_DAYS, WAIT_DAYS, Period
-from farelake.plans.aggregate import build_state
-from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS
+from farelake.plans.aggregate import build_state, most_group_rows
+from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS, MONTHLY_RUSH_TIMES, read_days
 from farelake.plans.monthly import FARE_MEDIANS
-from farelake.plans.wait_cache import WORST_WAIT_ZONES, pool_waits, worst_wait_first
+from farelake.plans.wait_cache import WAIT_PERCENTILES, WORST_WAIT_ZONES, worst_wait_first
 from farelake.serving import questions
 from farelake.serving.answer import Answer
 from farelake.store.warehouse import Snapshot
@@ -52,8 +53,10 @@ def longest_waits_at(
 ) -> Answer:
     """Question 2 over the ``days`` whole days before ``as_of``."""
     period = Period.days_before(as_of, days)
-    waits = waits_at_hour(state.read(DAILY_WAITS), hour).where(period.holds(F.col("pickup_date")))
-    return Answer.top(period, pool_waits(waits, ["pickup_zone"]), worst_wait_first(), k)
+    waits = waits_at_hour(read_days(state, DAILY_WAITS, period), hour)
+    zone_rows = most_group_rows(state, DAILY_WAITS, period.months)
+    zones = bounded_percentiles(waits, ["pickup_zone"], WAIT_PERCENTILES, weight="trip_count", group_rows=zone_rows)
+    return Answer.top(period, zones, worst_wait_first(), k)
 
 
 def best_matching_pairs_at(
@@ -68,17 +71,31 @@ def best_matching_pairs_at(
     Every shared ride counts as a match here, requested or not, so a rate can exceed 1.
     """
     period = Period.days_before(as_of, days)
-    counts = state.read(DAILY_SHARED_COUNTS).where(period.holds(F.col("pickup_date")))
+    counts = read_days(state, DAILY_SHARED_COUNTS, period)
     pairs = questions.rate_zone_pairs(counts, "all_matches", min_requests)
     return Answer.top(period, pairs, questions.best_match_first(), k)
 
 
+def _rush_times(state: Snapshot, window: Period) -> DataFrame:
+    """The window's duration counts: by the day in a month that its ends or midpoint cut, and else by the month."""
+    cuts = (window.start, window.midpoint, window.end)
+    cut_months = [Period.days_before(day, 1).first_month for day in cuts if day.day > 1]
+    whole_months = [month for month in window.months if month not in cut_months]
+    counts = read_days(state, MONTHLY_RUSH_TIMES, window, whole_months)
+    return counts.union(read_days(state, DAILY_RUSH_TIMES, window, cut_months)) if cut_months else counts
+
+
 def biggest_rush_shifts_in(state: Snapshot, window: Period, k: int = questions.SHIFTED_PAIRS) -> Answer:
-    """Question 5 with the true median of each half of ``window``, and no minimum number of trips."""
-    durations = label_halves(state.read(DAILY_RUSH_TIMES).dropna(subset=BOROUGH_PAIR), window)
-    median = Percentiles("trip_time", {"median_time": 0.5}, count="sample_size")
-    halves = duration_percentiles(durations, [*BOROUGH_PAIR, "half"], median, weight="trip_count")
-    return Answer.top(window, questions.compare_halves(halves), questions.biggest_shift_first(), k)
+    """Question 5 with the true median of each half of ``window``, and no minimum number of trips.
+
+    Both halves come from one aggregation. It holds a count per whole second, however many trips a pair has.
+    """
+    durations = label_halves(_rush_times(state, window).dropna(subset=BOROUGH_PAIR), window)
+    trips = {half: F.when(F.col("half") == half, F.col("trip_count")) for half in (1, 2)}
+    medians = [F.percentile("trip_time", 0.5, count).alias(f"med_{half}") for half, count in trips.items()]
+    sizes = [F.sum(count).alias(f"size_{half}") for half, count in trips.items()]
+    pairs = durations.groupBy(*BOROUGH_PAIR).agg(*medians, abs_pct_change(*medians).alias("pct_change"), *sizes)
+    return Answer.top(window, pairs.dropna(subset=["size_1", "size_2"]), questions.biggest_shift_first(), k)
 
 
 def surge_hotspots_as_of(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -98,4 +115,4 @@ def shared_ride_leaders_as_of(spark: SparkSession, data_dir: str, as_of: date =
 
 def rush_hour_shift_exact(spark: SparkSession, data_dir: str, window: Period = REPORTING_WINDOW) -> DataFrame:
     """The 10 borough pairs whose median rush-hour duration changed most between the window's halves."""
-    return biggest_rush_shifts_in(build_state(spark, data_dir, DAILY_RUSH_TIMES), window).rows
+    return biggest_rush_shifts_in(build_state(spark, data_dir, DAILY_RUSH_TIMES, MONTHLY_RUSH_TIMES), window).rows

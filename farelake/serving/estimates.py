@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelake.operators.zones import ROUTE
 from farelake.periods import ALL_MONTHS, DEFAULT_AS_OF, WAIT_DAYS, Period
 from farelake.plans.aggregate import build_state
+from farelake.plans.daily import read_days
 from farelake.plans.monthly import FARE_CELL
 from farelake.plans.sketches import (
     BUSY_ROUTES,
@@ -39,7 +40,7 @@ def estimate_fare_medians(state: Snapshot) -> DataFrame:
 
 def estimate_waits(state: Snapshot, period: Period) -> DataFrame:
     """Each zone and hour's exact number of waits in the period, and their estimated percentiles."""
-    days = state.read(WAIT_SKETCHES).where(period.holds(F.col("pickup_date")))
+    days = read_days(state, WAIT_SKETCHES, period)
     fractions = {"p50_estimate": 0.5, "p90_estimate": 0.9}
     return _merged_quantiles(days, ["pickup_zone", "hour_of_day"], "sample_size", fractions)
 

@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from farelake.functions.files import names_a_month
 from farelake.ingest.load import ingest_newest
 from farelake.operators.versions import months_in, with_month
-from farelake.plans.monthly import (
-    FARE_MEDIANS,
-    FARE_VALUES,
-    PAY_TOTALS,
-    RUSH_MEDIANS,
-    SHARED_COUNTS,
-    WAIT_VALUES,
-)
+from farelake.plans.monthly import FARE_MEDIANS, MONTHLY_AGGREGATES, WAIT_VALUES
 from farelake.plans.wait_cache import WAIT_CACHE, pool_waits
 from farelake.session import cut_lineage, empty_frame, run_together
 from farelake.sources.tables import InputTables
@@ -33,18 +26,25 @@ from farelake.store.warehouse import Snapshot, Warehouse
 # The session setting that names the serving database, as a JDBC URL.
 SERVING_URL = "spark.farelake.servingUrl"
 
-_CONNECTIONS_PER_TABLE = 4
 _ROWS_PER_BATCH = 10_000
 _STAGING_ATTEMPTS = 3
+_COPIED_TABLES = (*MONTHLY_AGGREGATES, FARE_MEDIANS)
+
+# Some databases cannot compare or index values of the unbounded text type that Spark would choose.
+_KEY_TYPES = {"filename": "VARCHAR(255)", "month": "VARCHAR(7)", "end_month": "VARCHAR(7)"}
 
 
 @dataclass(frozen=True)
 class ServingDatabase:
-    """A database that Spark can reach over JDBC. ``properties`` holds the user, password and the like."""
+    """A database that Spark can reach over JDBC. ``properties`` holds the user, password and the like.
+
+    Each table is loaded through at most ``connections`` at a time; set that to what the database can take.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 4
 
     def read(self, table: str) -> DataFrame:
         """A table, or a parenthesised and named query."""
@@ -53,10 +53,9 @@ class ServingDatabase:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
-        writer = rows.write.options(numPartitions=_CONNECTIONS_PER_TABLE, batchsize=_ROWS_PER_BATCH)
-        if "month" in rows.columns:
-            # Some databases cannot compare values of the unbounded text type that Spark would choose.
-            writer = writer.option("createTableColumnTypes", "month VARCHAR(7)")
+        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_BATCH)
+        if key_types := [f"{column} {kind}" for column, kind in _KEY_TYPES.items() if column in rows.columns]:
+            writer = writer.option("createTableColumnTypes", ", ".join(key_types))
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
 
     @contextmanager
@@ -75,6 +74,20 @@ class ServingDatabase:
             quote = connection.getMetaData().getIdentifierQuoteString()
         return f"{quote}{column}{quote}"
 
+    def has(self, table: str) -> bool:
+        """Whether a table of this unquoted name exists."""
+        with self.connect() as connection:
+            catalogue = connection.getMetaData()
+            name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+            with closing(catalogue.getTables(None, connection.getSchema(), name, None)) as found:
+                return found.next()
+
+    def count_by(self, table: str, column: str) -> DataFrame:
+        """Each value of a column with its ``row_count``. The database does the counting."""
+        key = self.quoted(column)
+        counted = self.read(f"(SELECT {key}, COUNT(*) AS row_count FROM {table} GROUP BY {key}) counted")
+        return counted.select(column, F.col("row_count").cast("long").alias("row_count"))
+
     def transact(self, statements: Sequence[str]) -> None:
         """Run the statements as one transaction."""
         with self.connect() as connection, closing(connection.createStatement()) as runner:
@@ -104,32 +117,33 @@ def _stage(database: ServingDatabase, rows: DataFrame, created: list[str]) -> st
     raise RuntimeError(f"No exact copy of {expected} rows after {_STAGING_ATTEMPTS} attempts")
 
 
-def _serving_rows(state: Snapshot, months: Sequence[str], distributions: bool) -> dict[str, DataFrame]:
+def _serving_rows(state: Snapshot, months: Sequence[str]) -> dict[str, DataFrame]:
     """What each table of the database should hold for ``months``."""
-    copied = [FARE_MEDIANS, SHARED_COUNTS, PAY_TOTALS, RUSH_MEDIANS]
-    if distributions:
-        copied += [FARE_VALUES, WAIT_VALUES]
     waits = pool_waits(state.read(WAIT_VALUES, months), ["pickup_zone", "hour_of_day", "month"])
     return {
-        **{table.name: state.read(table, months) for table in copied},
+        **{table.name: state.read(table, months) for table in _COPIED_TABLES},
         "wait_percentiles": cut_lineage(waits),
         WAIT_CACHE.name: state.read(WAIT_CACHE),
         LEDGER.name: with_month(state.read(LEDGER)).where(F.col("month").isin(months)),
     }
 
 
-def export(state: Snapshot, database: ServingDatabase, distributions: bool = False) -> list[str]:
+def export(state: Snapshot, database: ServingDatabase) -> list[str]:
     """Load the files whose ledger entry the database lacks or has outdated, and name the tables loaded.
 
-    Fares and waits go out as their exact monthly percentiles, which keeps the database small however
-    many trips there are. ``distributions`` adds the values themselves, which grow with the trips.
+    All five pre-aggregates go out, so any months can be pooled in SQL, and with them the finished fare medians,
+    wait percentiles and wait cache. The ledger is keyed by filename. If a table is missing, every file is loaded.
     """
-    ledger = state.read(LEDGER).where(names_a_month(F.col("filename")))
-    database.append(LEDGER.name, with_month(ledger).limit(0))
-    months = months_in(ledger.join(database.read(LEDGER.name), ledger.columns, "left_anti"))
+    due = state.read(LEDGER).where(names_a_month(F.col("filename")))
+    if not database.has(LEDGER.name):
+        database.append(LEDGER.name, with_month(due).limit(0))
+        database.transact([f"CREATE UNIQUE INDEX ledger_key ON {LEDGER.name} ({database.quoted('filename')})"])
+    if all(database.has(table.name) for table in _COPIED_TABLES):
+        due = due.join(database.read(LEDGER.name), due.columns, "left_anti")
+    months = months_in(due)
     if not months:
         return []
-    tables = _serving_rows(state, months, distributions)
+    tables = _serving_rows(state, months)
     in_months = f"{database.quoted('month')} IN ({', '.join(map(repr, months))})"
     staging_tables: list[str] = []
 
@@ -161,9 +175,8 @@ def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     database = ServingDatabase(spark, spark.conf.get(SERVING_URL, dry_run))
 
     def row_counts(name: str) -> DataFrame:
-        month = F.col("end_month" if name == WAIT_CACHE.name else "month").alias("month")
-        rows = database.read(name).groupBy(F.lit(name).alias("table_name"), month)
-        return rows.agg(F.count("*").alias("row_count"))
+        counted = database.count_by(name, "end_month" if name == WAIT_CACHE.name else "month")
+        return counted.toDF("month", "row_count").withColumn("table_name", F.lit(name))
 
     nothing = empty_frame(spark, "table_name string, month string, row_count bigint")
     return reduce(DataFrame.unionByName, map(row_counts, export(warehouse.snapshot(), database)), nothing)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.ingest.cycle import catch_up, last_sightings
+from farelake.ingest.load import unfilled_months
 from farelake.operators.versions import newest_rows
 from farelake.periods import REPORTING_WINDOW, Period
 from farelake.plans.aggregate import Aggregate, refresh
-from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS
+from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS, MONTHLY_RUSH_TIMES
 from farelake.plans.monthly import FARE_MEDIANS, PAY_TOTALS
 from farelake.serving import as_of, questions
 from farelake.serving.answer import Answer
@@ -29,7 +30,7 @@ class Question:
     name: str
     newest: Callable[[Snapshot], Answer]
     by_clock: Callable[[Snapshot, date, Period], Answer]
-    clock_table: Aggregate
+    clock_tables: tuple[Aggregate, ...]
 
 
 MENU = {
@@ -37,31 +38,31 @@ MENU = {
         "fares",
         questions.dearest_cells,
         lambda state, now, _window: as_of.dearest_cells_at(state, now),
-        FARE_MEDIANS,
+        (FARE_MEDIANS,),
     ),
     "2": Question(
         "waits",
         questions.longest_waits,
         lambda state, now, _window: as_of.longest_waits_at(state, now),
-        DAILY_WAITS,
+        (DAILY_WAITS,),
     ),
     "3": Question(
         "shared_rides",
         questions.best_matching_pairs,
         lambda state, now, _window: as_of.best_matching_pairs_at(state, now),
-        DAILY_SHARED_COUNTS,
+        (DAILY_SHARED_COUNTS,),
     ),
     "4": Question(
         "driver_pay",
         questions.pay_shares,
         lambda state, _now, window: questions.pay_shares(state, window),
-        PAY_TOTALS,
+        (PAY_TOTALS,),
     ),
     "5": Question(
         "rush_hour",
         questions.biggest_rush_shifts,
         lambda state, _now, window: as_of.biggest_rush_shifts_in(state, window),
-        DAILY_RUSH_TIMES,
+        (DAILY_RUSH_TIMES, MONTHLY_RUSH_TIMES),
     ),
 }
 
@@ -77,7 +78,8 @@ def ask(
 
     Without ``now`` the answer covers the newest whole months on file. With it, questions 1 to 3 look
     back from that clock time, and 4 and 5 cover ``window``. Take a new snapshot for each request, and
-    a correction shows in the first answer after it was ingested.
+    a correction shows in the first answer after it was ingested. Rather than answer from a table that
+    lacks some ingested files, this raises ``LookupError``.
     """
     question = MENU.get(str(number))
     if question is None:
@@ -86,8 +88,9 @@ def ask(
         raise UnknownQuestion(f"{problem}; choose one of {choices}")
     if now is None:
         return question.newest(state)
-    if state.months(PAY_TOTALS) and not state.has(question.clock_table):
-        raise LookupError(f"This warehouse does not keep {question.clock_table.name}, which the clock needs")
+    if unfilled := unfilled_months(state, question.clock_tables):
+        tables = " or ".join(table.name for table in question.clock_tables)
+        raise LookupError(f"The files of {', '.join(unfilled)} are missing from {tables}; a sync adds them")
     return question.by_clock(state, now, window)
 
 

@@ -87,6 +87,10 @@ class ArchiveBucket:
         return ArchiveBucket(InputTables(self.tables.spark, self.tables.folder))
 
     def readable(self, versions: DataFrame) -> DataFrame:
-        """Those rows of ``versions`` whose ``filename`` and ``etag`` the archive has trips for."""
-        archived = self.tables.all_versions.select("filename", "etag").distinct()
-        return versions.join(archived, ["filename", "etag"])
+        """Those rows of ``versions`` whose ``filename`` and ``etag`` the archive has trips for.
+
+        The scan is told which names and tags to look for, so it skips the row groups of all other versions.
+        """
+        filenames, etags = versions.select(F.collect_set("filename"), F.collect_set("etag")).first()
+        sought = self.tables.all_versions.where(F.col("etag").isin(etags) & F.col("filename").isin(filenames))
+        return versions.join(sought.select("filename", "etag").distinct(), ["filename", "etag"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake import schemas
-from farelake.ingest.cycle import catch_up, last_sightings, sync
+from farelake.ingest.cycle import IngestFailed, catch_up, last_sightings, sync
 from farelake.ingest.load import ingested_files
 from farelake.session import cut_lineage
 from farelake.sources.buckets import ArchiveBucket, Bucket
@@ -43,11 +43,17 @@ def follow_polls(
 ) -> StreamingQuery:
     """Keep the state at the last readable version of each file in a stream of polls made elsewhere.
 
-    The stream's state is one time per version, so polls may arrive in any order and any batches.
+    The stream's state is one time per version, so polls may arrive in any order and any batches. A file
+    that fails is tried again with the next poll. Without ``every`` there is none, so the stream fails instead.
     """
 
     def cycle(sightings: DataFrame, _batch_id: int) -> None:
-        catch_up(warehouse, archive.reopened(), cut_lineage(sightings))
+        try:
+            catch_up(warehouse, archive.reopened(), cut_lineage(sightings))
+        except IngestFailed as failure:
+            if every is None:
+                raise
+            logger.warning("%s; the next poll tries again", failure)
 
     return start_stream(last_sightings(polls), warehouse, "polls", cycle, "complete", every)
 

@@ -3,24 +3,26 @@
 import time
 
 import pytest
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from farelake.ingest import load
-from farelake.ingest.cycle import sync
-from farelake.ingest.load import ALL_AGGREGATES, ingest_newest, init_state
+from farelake.ingest import cycle, load
+from farelake.ingest.cycle import IngestFailed, sync
+from farelake.ingest.load import ALL_AGGREGATES, STANDARD_AGGREGATES, ingest_newest, init_state
 from farelake.ingest.restatement import adopt_zones
 from farelake.ingest.trip_table import CURRENT_TRIPS, publish_current_trips
-from farelake.ingest.validation import ACCEPTED_TRIPS, QUARANTINED_TRIPS, count_verdicts
+from farelake.ingest.validation import CHECKED_TRIPS, accepted_trips, count_verdicts, quarantined_trips
+from farelake.operators.versions import drops_in
 from farelake.plans.aggregate import refresh
-from farelake.plans.daily import DAILY_AGGREGATES, DAILY_WAITS
 from farelake.plans.monthly import FARE_MEDIANS, MONTHLY_AGGREGATES, PAY_TOTALS
+from farelake.plans.sketches import ROUTE_SKETCHES
 from farelake.plans.wait_cache import WAIT_CACHE
 from farelake.serving.desk import Desk
-from farelake.serving.menu import ask
+from farelake.serving.menu import ask, serve_all_questions
 from farelake.sources.buckets import ZONE_FILE, FolderBucket
 from farelake.store.ledger import LEDGER
 from farelake.store.warehouse import Warehouse
-from farelake.streaming.watch import watch_bucket
-from tests.builders import ZONES, at, file_of, put_drop, trip, trips_frame, zones_frame
+from farelake.streaming.watch import stream_drops, watch_bucket
+from tests.builders import ZONES, at, file_of, put_drop, trip, trips_frame, write_tables, zones_frame
 from tests.comparing import assert_same_rows, tuples
 
 
@@ -48,11 +50,10 @@ def outcomes(report):
     return [outcome for _, outcome in sorted(tuples(report.select("filename", "outcome")))]
 
 
-def assert_equals_fresh_build(warehouse, bucket, extras=()):
+def assert_equals_fresh_build(warehouse, bucket):
     fresh = Warehouse(warehouse.spark, f"{warehouse.root}-fresh")
-    init_state(fresh, extras)
     sync(fresh, bucket)
-    for table in (*MONTHLY_AGGREGATES, *extras, FARE_MEDIANS, WAIT_CACHE, LEDGER):
+    for table in (*STANDARD_AGGREGATES, FARE_MEDIANS, WAIT_CACHE, LEDGER):
         assert_same_rows(warehouse.read(table).drop("processed_at"), fresh.read(table).drop("processed_at"))
 
 
@@ -64,7 +65,6 @@ def test_a_second_cycle_writes_nothing(warehouse, bucket):
 
 
 def test_a_correction_replaces_its_month_only_and_shows_in_the_next_answer(warehouse, bucket, folder):
-    init_state(warehouse, DAILY_AGGREGATES)
     sync(warehouse, bucket)
     september = {path for path in warehouse.snapshot().folders() if path.endswith("2024-09")}
     assert ask(warehouse.snapshot(), 1).rows.first().median_dollars_per_mile == 5
@@ -73,7 +73,7 @@ def test_a_correction_replaces_its_month_only_and_shows_in_the_next_answer(wareh
     assert outcomes(sync(warehouse, bucket)) == ["unchanged", "updated"]
     assert ask(warehouse.snapshot(), 1).rows.first().median_dollars_per_mile == 15
     assert september < warehouse.snapshot().folders()
-    assert_equals_fresh_build(warehouse, bucket, DAILY_AGGREGATES)
+    assert_equals_fresh_build(warehouse, bucket)
 
 
 def test_a_month_that_arrives_after_later_ones_gives_the_same_state(warehouse, bucket, folder):
@@ -95,15 +95,53 @@ def test_a_correction_without_rows_clears_its_month_everywhere(warehouse, bucket
     assert tuples(warehouse.read(WAIT_CACHE).select("end_month", "sample_size")) == [("2024-09", 3)]
 
 
-def test_an_unreadable_file_blocks_nothing_and_is_retried(warehouse, bucket, folder, caplog):
+@pytest.mark.parametrize("content", [b"half an upload", b""])
+def test_an_unreadable_file_blocks_nothing_and_is_retried(warehouse, bucket, folder, caplog, content):
     # Made up for the test: a drop that is not Parquet.
-    (folder / file_of("2024-09")).write_bytes(b"half an upload")
+    (folder / file_of("2024-09")).write_bytes(content)
     assert outcomes(sync(warehouse, bucket)) == ["failed", "new"]
     assert f"Could not ingest {file_of('2024-09')}" in caplog.text
     put_drop(folder, "2024-09", month_of_trips())
     assert outcomes(sync(warehouse, bucket)) == ["new", "unchanged"]
 
 
+def test_a_misnamed_drop_is_reported(warehouse, bucket, folder, caplog):
+    (folder / "trips_october.parquet").write_bytes((folder / file_of("2024-10")).read_bytes())
+    assert outcomes(sync(warehouse, bucket)) == ["new", "new", "failed"]
+    assert "trips_october.parquet, which stays due: its name is not" in caplog.text
+
+
+@pytest.mark.parametrize("job", [serve_all_questions, stream_drops])
+def test_a_job_that_runs_to_its_end_fails_if_a_readable_file_does(spark, tmp_path, monkeypatch, job):
+    def refuse_october(warehouse, drops, *inputs):
+        if any(drop.month == "2024-10" for drop in drops):
+            raise PySparkException("a failure made up for the test")
+        load.ingest(warehouse, drops, *inputs)
+
+    monkeypatch.setattr(cycle, "ingest", refuse_october)
+    polls = [(at("2025-01-10"), file_of(month), '"first"') for month in ("2024-09", "2024-10")]
+    with pytest.raises((IngestFailed, StreamingQueryException), match=f"Could not ingest {file_of('2024-10')}"):
+        job(spark, write_tables(tmp_path, trips=[trip(), trip("2024-10")], bucket_listings=polls))
+
+
+def test_half_filled_daily_tables_are_refused_until_a_plain_sync_fills_them(spark, warehouse, tmp_path, monkeypatch):
+    bucket, now = FolderBucket(spark, str(tmp_path / "drops")), at("2024-12-10")
+    put_drop(tmp_path / "drops", "2024-11", [trip(pickup="2024-11-20 08:10")])
+    with monkeypatch.context() as patch:
+        patch.setattr(load, "STANDARD_AGGREGATES", MONTHLY_AGGREGATES)
+        sync(warehouse, bucket)
+    put_drop(tmp_path / "drops", "2024-12", [trip(pickup="2024-12-02 08:10")])
+    cycle.ingest_from(warehouse, bucket, drops_in(bucket.listing())[1:])
+    for question in (2, 3, 5):
+        with pytest.raises(LookupError, match="2024-11 are missing from daily_"):
+            ask(warehouse.snapshot(), question, now)
+
+    assert outcomes(sync(warehouse, bucket)) == ["updated", "unchanged"]
+    assert outcomes(sync(warehouse, bucket)) == ["unchanged", "unchanged"]
+    assert ask(warehouse.snapshot(), 2, now).rows.first().sample_size == 2
+    assert_equals_fresh_build(warehouse, bucket)
+
+
 def test_a_file_that_only_fails_while_being_read_is_singled_out(warehouse, bucket, folder):
     # Made up for the test: the footer is intact, but the first data pages are wiped.
     path = folder / file_of("2024-09")
@@ -149,15 +187,14 @@ def test_a_restart_redoes_only_the_half_written_file(spark, warehouse, bucket, m
     assert_equals_fresh_build(restarted, bucket)
 
 
-def test_a_rebuild_applies_new_zones_and_fills_new_tables(warehouse, bucket, folder, caplog):
+def test_a_rebuild_applies_new_zones_and_fills_new_tables(warehouse, bucket, folder):
     sync(warehouse, bucket)
     (folder / ZONE_FILE).write_text((folder / ZONE_FILE).read_text().replace("Harbour", "Marina"))
-    init_state(warehouse, [DAILY_WAITS])
-    assert "daily_waits lacks the files" in caplog.text
+    init_state(warehouse, [ROUTE_SKETCHES])
     assert warehouse.read(LEDGER).count() == 2
     assert outcomes(sync(warehouse, bucket, rebuild=True)) == ["updated", "updated"]
     assert tuples(warehouse.read(FARE_MEDIANS).select("pickup_zone").distinct()) == [("Marina",)]
-    assert warehouse.snapshot().months(DAILY_WAITS) == ["2024-09", "2024-10"]
+    assert warehouse.snapshot().months(ROUTE_SKETCHES) == ["2024-09", "2024-10"]
 
 
 def test_new_zones_restate_only_the_months_with_trips_in_a_changed_zone(spark, warehouse):
@@ -173,7 +210,6 @@ def test_new_zones_restate_only_the_months_with_trips_in_a_changed_zone(spark, w
 
 
 def test_a_reply_is_remembered_until_the_date_or_the_state_changes(warehouse, bucket, folder):
-    init_state(warehouse, [DAILY_WAITS])
     sync(warehouse, bucket)
     desk = Desk(warehouse)
     first = desk.reply(2, at("2024-10-02 08:00"))
@@ -213,14 +249,14 @@ def test_the_watcher_outlasts_a_missing_bucket_and_notices_a_republished_file(sp
 
 
 def test_validating_a_file_again_replaces_its_rows_in_both_tables(spark, warehouse):
-    tables, zones = [ACCEPTED_TRIPS, QUARANTINED_TRIPS], zones_frame(spark)
+    tables, zones = [CHECKED_TRIPS], zones_frame(spark)
     faulty = [trip(), trip(trip_time=0, dolocationid=999), trip("2024-10", tips=None)]
     refresh(warehouse, tables, trips_frame(spark, faulty), zones)
     assert_same_rows(count_verdicts(warehouse.snapshot()).select("verdict"), [("ok",), ("zone+duration",), ("amount",)])
     mended = trips_frame(spark, [trip(), trip()])
     refresh(warehouse, tables, mended, zones)
-    assert_same_rows(warehouse.read(ACCEPTED_TRIPS), mended)
-    assert_same_rows(warehouse.read(QUARANTINED_TRIPS).select("month", "verdict"), [("2024-10", "amount")])
+    assert_same_rows(accepted_trips(warehouse.snapshot()), mended)
+    assert_same_rows(quarantined_trips(warehouse.snapshot()).select("month", "verdict"), [("2024-10", "amount")])
 
 
 def test_the_trip_table_rewrites_only_republished_months(spark, warehouse):

@@ -3,19 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from farelake.ingest.cycle import catch_up, last_sightings
 from farelake.ingest.load import ALL_AGGREGATES
 from farelake.ingest.trip_table import enrich
 from farelake.ingest.validation import with_verdict
+from farelake.operators.percentiles import Percentiles, exact_percentiles
 from farelake.operators.versions import newest_rows
-from farelake.plans.monthly import FARE_VALUES, PAY_TOTALS, RUSH_MEDIANS, SHARED_COUNTS, WAIT_VALUES, fare_values
-from farelake.session import MAX_BROADCAST_BYTES
+from farelake.periods import REPORTING_WINDOW
+from farelake.plans import monthly
+from farelake.plans.monthly import FARE_MEDIANS, FARE_VALUES, PAY_TOTALS, SHARED_COUNTS, WAIT_VALUES, fare_values
+from farelake.serving.backfill import longest_waits_by_day
+from farelake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from farelake.sources.buckets import ArchiveBucket
 from farelake.sources.tables import InputTables
+from farelake.streaming.landing import DISTINCT_TRIPS, unseen_trips
 from tests.builders import settings
-from tests.comparing import plan_of
-
-# The rush-hour medians start from a checkpoint, so their plan does not show the trips being read.
-SINGLE_PASS = [aggregate for aggregate in ALL_AGGREGATES if aggregate != RUSH_MEDIANS]
+from tests.comparing import assert_same_rows, plan_of, work_done
 
 
 @pytest.fixture
@@ -33,7 +38,7 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("aggregate", SINGLE_PASS, ids=lambda aggregate: aggregate.name)
+@pytest.mark.parametrize("aggregate", ALL_AGGREGATES, ids=lambda aggregate: aggregate.name)
 def test_trips_are_read_once_and_aggregated_before_any_shuffle(tables, aggregate):
     plan = stored_plan(aggregate, tables)
     steps = operators(plan)
@@ -68,3 +73,63 @@ def test_tables_with_a_row_per_trip_shuffle_nothing(tables, per_trip):
 def test_a_zone_lookup_over_the_limit_is_not_broadcast(spark, tables):
     with settings(spark, {MAX_BROADCAST_BYTES: 1000}):
         assert "BroadcastExchange" not in operators(stored_plan(SHARED_COUNTS, tables))
+
+
+def test_fare_medians_shuffle_each_priced_trip_once_and_narrow(tables):
+    plan = stored_plan(FARE_MEDIANS, tables)
+    scan = next(step for step in plan.split("\n\n") if "/trips.parquet" in step)
+    assert plan.count("/trips.parquet") == operators(plan).count("Exchange") == 1
+    assert re.search(r"ReadSchema: struct<(.*)>", scan).group(1).count(":") == 5
+    assert "GreaterThan(trip_miles,0.0)" in scan
+    assert not re.search("Python|SortMergeJoin|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("limit", [100_000, 200, 5], ids=["sorted whole", "some crowded", "huge input"])
+def test_percentiles_with_totals_read_the_trips_twice_at_most(spark, tables, limit):
+    keys, totals = ["pulocationid", "dolocationid"], [F.avg("tips").alias("tips")]
+    wanted = [Percentiles("trip_miles", {"p50": 0.5}), Percentiles("driver_pay", {"p90": 0.9})]
+    with settings(spark, {MAX_GROUP_ROWS: limit}), work_done(spark) as work:
+        result = exact_percentiles(tables.trips, keys, *wanted, totals=totals).toArrow()
+    assert work.plans.count("/trips.parquet") == 2
+    plain = tables.trips.groupBy(keys).agg(F.median("trip_miles"), F.percentile("driver_pay", 0.9), *totals)
+    assert_same_rows(result, plain)
+
+
+def test_an_idle_cycle_skips_the_archive_though_a_listed_version_is_not_in_it(spark, tables, warehouse):
+    archive, sightings = ArchiveBucket(tables), last_sightings(tables.bucket_listings)
+    assert archive.readable(archive.listing()).count() < archive.listing().count()
+    catch_up(warehouse, archive, sightings)
+    with work_done(spark) as work:
+        catch_up(warehouse, archive, sightings)
+    assert work.rows_read < tables.trips.count() / 10
+
+
+def test_rolling_windows_do_not_copy_each_wait_to_all_its_days(spark):
+    waits = spark.range(200_000).selectExpr(
+        "date_add(DATE '2024-09-01', int(id % 60)) AS pickup_date",
+        "'Harbour' AS pickup_zone",
+        "8 AS hour_of_day",
+        "bigint(exp(17 + id / 50000)) AS wait_micros",
+        "1L AS trip_count",
+    )
+    with work_done(spark) as work:
+        longest_waits_by_day(waits, REPORTING_WINDOW).collect()
+    assert work.rows_shuffled < 3 * waits.count()
+
+
+def test_listed_waits_cross_the_shuffles_as_counts(spark):
+    counts = spark.range(10).selectExpr("'2024-09' AS month", "double(9 - id) AS wait", "1000L AS trips")
+    with work_done(spark) as work:
+        listed = monthly.as_value_lists(counts, "wait", "waits", "trips").first().waits
+    assert listed == sorted(list(range(10)) * 1000) and work.rows_shuffled <= 20
+
+
+def test_a_small_late_batch_shuffles_no_landed_trip(spark, tables, warehouse):
+    trips = tables.trips.drop("filename", "etag", "published_at")
+    warehouse.store(DISTINCT_TRIPS, unseen_trips(warehouse.snapshot(), trips))
+    repeated = trips.where("trip_time % 500 = 0")
+    new = repeated.withColumn("tips", F.lit(-1.0)).distinct().toArrow()
+    with work_done(spark) as work:
+        unseen = unseen_trips(warehouse.snapshot(), repeated.union(spark.createDataFrame(new, trips.schema)))
+        assert_same_rows(unseen.select(trips.columns), new)
+    assert 0 < work.rows_shuffled < trips.count() / 10

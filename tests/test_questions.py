@@ -1,7 +1,9 @@
 """The five questions on cases small enough to work out by hand, and the menu that serves them."""
 
 import json
-from datetime import date
+import re
+from datetime import date, timedelta
+from statistics import median
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,13 +13,13 @@ from farelake.ingest.load import ingest
 from farelake.operators.versions import newest_drops
 from farelake.periods import DEFAULT_AS_OF, REPORTING_WINDOW, Period
 from farelake.plans.aggregate import refresh
-from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS
+from farelake.plans.daily import DAILY_RUSH_TIMES, DAILY_SHARED_COUNTS, DAILY_WAITS, MONTHLY_RUSH_TIMES
 from farelake.plans.monthly import FARE_MEDIANS, PAY_TOTALS, RUSH_MEDIANS, SHARED_COUNTS
 from farelake.serving import as_of, questions
 from farelake.serving.menu import MENU, UnknownQuestion, ask
 from farelake.store.warehouse import Warehouse
 from tests.builders import file_of, put_drop, trip, trips_frame, write_tables, zones_frame
-from tests.comparing import assert_same_rows, plan_of, tuples
+from tests.comparing import assert_same_rows, plan_of, tuples, work_done
 
 
 def state_of(warehouse, trips, *aggregates):
@@ -28,7 +30,8 @@ def state_of(warehouse, trips, *aggregates):
 @pytest.fixture(scope="module")
 def ingested(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("ingested")))
-    trips = trips_frame(spark, [trip(month, shared_request_flag="Y") for month in ("2024-06", "2024-12")])
+    months = ("2024-06", "2024-12")
+    trips = trips_frame(spark, [trip(month, "2024-12-09 08:10", shared_request_flag="Y") for month in months])
     ingest(warehouse, newest_drops(trips), trips, zones_frame(spark))
     return warehouse
 
@@ -74,7 +77,7 @@ def test_pay_counts_even_when_the_gross_is_unknown_or_zero(warehouse):
 def test_a_half_is_a_mean_of_monthly_medians_unless_asked_for_exactly(warehouse):
     days = {"2024-09-02": [100, 100, 100], "2024-10-07": [400], "2024-11-04": [150], "2024-12-02": [150]}
     trips = [trip(day[:7], f"{day} 08:00", trip_time=time) for day, times in days.items() for time in times]
-    state = state_of(warehouse, trips, RUSH_MEDIANS, DAILY_RUSH_TIMES)
+    state = state_of(warehouse, trips, RUSH_MEDIANS, DAILY_RUSH_TIMES, MONTHLY_RUSH_TIMES)
     by_month = questions.biggest_rush_shifts(state, min_trips=2).rows
     assert tuples(by_month) == [("North", "North", 250.0, 150.0, 40.0, 4, 2)]
     exact = as_of.biggest_rush_shifts_in(state, REPORTING_WINDOW).rows
@@ -116,9 +119,34 @@ def test_an_answer_names_its_period_and_is_one_join_free_read_of_stored_state(in
     assert "Join" not in plan_of(answer.rows)
 
 
-def test_asking_by_the_clock_without_daily_tables_is_an_error_not_an_empty_answer(ingested):
+def test_asking_by_the_clock_without_daily_tables_is_an_error_not_an_empty_answer(warehouse):
     with pytest.raises(LookupError, match="daily_waits"):
-        ask(ingested.snapshot(), 2, DEFAULT_AS_OF)
+        ask(state_of(warehouse, [trip()], PAY_TOTALS), 2, DEFAULT_AS_OF)
+
+
+@pytest.mark.parametrize("number", [2, 3, 5])
+def test_an_answer_by_the_clock_is_one_shuffle_of_its_own_pickup_months(spark, ingested, number):
+    with work_done(spark) as work:
+        answer = ask(ingested.snapshot(), number, DEFAULT_AS_OF)
+    assert not work.plans
+    opened = {re.search("pickup_month=([^/]+)", name)[1] for name in answer.rows.inputFiles()}
+    assert opened and opened <= set(answer.period.months)
+    assert re.findall(r"^\(\d+\) (Scan|Exchange)", plan_of(answer.rows), re.MULTILINE) == ["Scan", "Exchange"]
+
+
+@pytest.mark.parametrize("start, end", [("2024-09-01", "2024-12-01"), ("2024-08-20", "2024-12-09")])
+def test_true_medians_of_a_window_that_cuts_months_count_late_rows_once(warehouse, start, end):
+    window = Period(date.fromisoformat(start), date.fromisoformat(end))
+    days = [day for ago in range(160) if (day := date(2024, 12, 31) - timedelta(days=ago)).weekday() < 5]
+    times = {day: 100 + day.toordinal() ** 2 % 997 for day in days}
+    trips = [trip(f"2024-{9 + day.day % 4:02d}", f"{day} 08:00", trip_time=time) for day, time in times.items()]
+    state = state_of(warehouse, trips, DAILY_RUSH_TIMES, MONTHLY_RUSH_TIMES)
+    halves = [
+        [time for day, time in times.items() if first <= day < after]
+        for first, after in ((window.start, window.midpoint), (window.midpoint, window.end))
+    ]
+    found = ask(state, 5, DEFAULT_AS_OF, window).rows.select("med_1", "med_2", "size_1", "size_2")
+    assert tuples(found) == [(*map(median, halves), *map(len, halves))]
 
 
 def test_the_command_line_syncs_and_answers(spark, tmp_path, capsys):
@@ -130,7 +158,7 @@ def test_the_command_line_syncs_and_answers(spark, tmp_path, capsys):
     put_drop(bucket, "2024-09", [trip(wait=wait) for wait in (100, 200)])
     # Made up for the test: a drop that is not Parquet.
     (bucket / file_of("2024-10")).write_bytes(b"half an upload")
-    assert run("init", "--keep", "daily") == (0, [])
+    assert run("init", "--sketches") == (0, [])
     status, report = run("sync", str(bucket))
     assert (status, [row["outcome"] for row in report]) == (1, ["new", "failed"])
     worst = {"row_no": 1, "pickup_zone": "Harbour", "p50": 150, "p90": 190, "sample_size": 2}
