@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 
 from farelake.llm.arrays import flat_bytes, list_array, offsets_of
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_WORDS = 450_000
+_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 
 # A word that is put after each of many others, to find where their ids end when all are encoded in one call.
