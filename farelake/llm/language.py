@@ -53,7 +53,8 @@ def _count_features(batches: Iterable[pa.RecordBatch], scripts: np.ndarray) -> I
             counts[lang][_BUCKETS:] += np.bincount(words.scripts, words.lengths, SCRIPT_COUNT)
     for lang, counted in counts.items():
         seen = np.flatnonzero(counted)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counted[seen].astype(np.int64)})
+        totals = counted[seen].astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": totals})
 
 
 def train_language_model(examples: DataFrame, min_script_share: float = 0.02) -> LanguageModel:
