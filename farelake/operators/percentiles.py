@@ -169,7 +169,8 @@ def _bands_and_totals(
         return _count_bands(banded, keys), None
     group = [*keys, "_measure"]
     levels = banded.groupingSets([[*group, "_band"], group], *group, "_band")
-    both = cut_lineage(levels.agg(F.grouping("_band").alias("_whole"), F.struct(*totals).alias("_totals"), *_band_sums()))
+    is_whole = F.grouping("_band").alias("_whole")
+    both = cut_lineage(levels.agg(is_whole, F.struct(*totals).alias("_totals"), *_band_sums()))
     return both.where("_whole = 0"), both.where("_whole = 1 AND _measure = 0").select(*keys, "_totals.*")
 
 

@@ -100,7 +100,9 @@ class Snapshot:
         """Whether the month was ever worked out for the table, even if that gave no rows."""
         return month in self._loads.get(table.name, {})
 
-    def read(self, table: Table, months: Iterable[str] | None = None, splits: Container[str] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, months: Iterable[str] | None = None, splits: Container[str] | None = None
+    ) -> DataFrame:
         """The table, or only some of its months and ``splits``. What was never written reads as empty and typed."""
         loads = self._loads.get(table.name, {})
         chosen = loads if months is None else set(months)

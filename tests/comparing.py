@@ -46,7 +46,7 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, queries = context.statusTracker(), spark._jsparkSession.sharedState().statusStore()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in filter(tracker.getStageInfo, stage_ids)]
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stage_ids)))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     known = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(queries.executionsList())
