@@ -1,12 +1,11 @@
 """Groups of near-duplicate documents, found with MinHash buckets and confirmed on full shingle sets.
 
-Documents with equal sets are folded into one first. In each bucket a hub is then compared with the
-other members, a star in place of all pairs, and the confirmed links are merged into components.
+Documents with equal sets are folded into one first. In each bucket the most central member is then compared
+with the others, a star in place of all pairs, and the confirmed links are merged into components.
 
-A star can miss a link between two members of which the hub resembles at most one. So a bucket whose
-members still lie in different components gets further hubs, until no pair in it is in doubt. Members
-that have too many shingles of their own to reach the threshold leave before that, which keeps a
-passage shared by very many documents from causing a comparison of each with each.
+A star misses a link between two members if its hub resembles at most one of them. So where a bucket still
+spans several components, an exact check follows: two such members can only resemble each other if they share
+one of their rarest shingles, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +14,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -24,10 +23,8 @@ from farelake.llm.components import connected_components
 from farelake.llm.frames import one_row_per_id, store
 from farelake.llm.minhash import OnePermutationHasher, shingle_hashes, shingles
 from farelake.operators.joins import broadcast_if_small
-from farelake.session import empty_frame
 
 _SLICE_BYTES = 4 * 2**20
-_HUB_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -71,8 +68,8 @@ def _confirm(batches: Iterable[pa.RecordBatch], rule: Resemblance) -> Iterator[p
         return 100 * common >= rule.percent * (len(one) + len(other) - common)
 
     for batch in text_slices(batches, _SLICE_BYTES):
-        pairs = zip(batch["text"], batch["hub_text"])
-        confirmed = [resemble(set_of(text.as_py()), set_of(hub_text.as_py())) for text, hub_text in pairs]
+        pairs = zip(batch["text"], batch["other_text"])
+        confirmed = [resemble(set_of(text.as_py()), set_of(other_text.as_py())) for text, other_text in pairs]
         yield batch.select(["src", "dst"]).filter(pa.array(confirmed))
 
 
@@ -88,93 +85,93 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each still a component of its own."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    alone = {"component_id": F.col("doc_id"), "component_size": F.lit(1).cast("long")}
-    return members.join(shared, "bucket", "left_semi").withColumns(alone)
+    """Each ``doc_id`` in each ``bucket`` that has several, with the bucket's ``size``."""
+    members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
 
-def _choose_hubs(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to ``per_bucket`` members of each bucket. Small components go first, as they settle it soonest."""
-    lane = F.pmod(F.xxhash64("doc_id"), F.lit(per_bucket))
-    priority = F.struct("component_size", "n_shingles", "doc_id", "component_id")
-    return members.groupBy("bucket", lane).agg(F.min(priority).alias("hub")).select("bucket", "hub")
-
-
-def _star_links(members: DataFrame, hubs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The confirmed links from members to those hubs of their buckets that lie in another component."""
-    return (
-        members.join(hubs, "bucket")
-        .where("component_id != hub.component_id")
-        .select(F.col("doc_id").alias("src"), F.col("hub.doc_id").alias("dst"))
+def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Those pairs of ids whose full sets resemble each other, as ``src`` and ``dst``."""
+    with_texts = (
+        pairs.toDF("src", "dst")
         .distinct()
         .join(texts.toDF("src", "text"), "src")
-        .join(texts.toDF("dst", "hub_text"), "dst")
-        .mapInArrow(partial(_confirm, rule=rule), "src long, dst long")
+        .join(texts.toDF("dst", "other_text"), "dst")
     )
+    return store(with_texts.mapInArrow(partial(_confirm, rule=rule), "src long, dst long"), "links")
 
 
-def _relabel(members: DataFrame, components: DataFrame) -> DataFrame:
-    sizes = components.groupBy("component_id").agg((F.count("*") + 1).alias("component_size"))
-    return (
-        members.drop("component_id", "component_size")
-        .join(components, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .join(sizes, "component_id", "left")
-        .fillna({"component_size": 1})
+def _in_doubt(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component_id`` of the spokes that share a bucket with a spoke of another component."""
+    labelled = spokes.join(broadcast_if_small(components), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    mixed = labelled.groupBy("bucket").agg((F.min("component_id") != F.max("component_id")).alias("mixed"))
+    return labelled.join(mixed.where("mixed"), "bucket", "left_semi").drop("bucket").distinct()
 
 
-def _in_doubt(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components."""
-    mixed = members.groupBy("bucket").agg((F.min("component_id") != F.max("component_id")).alias("mixed"))
-    return members.join(mixed.where("mixed"), "bucket", "left_semi")
+def _rarest_shingles(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """For each document, the shingles that could be the rarest one it shares with a partner in another component.
+
+    If a shingle is that one, the two have no more in common than it and the document's commoner shingles that
+    occur in several components. That gives its ``reach``: the size of the largest partner that it could lead to.
+    """
+    holder = ["doc_id", "component_id"]
+    listed = docs.select(*holder, "text").mapInArrow(
+        partial(_list_shingles, width=rule.shingle_words), "doc_id long, component_id long, shingles array<long>"
+    )
+    held = listed.select(*holder, F.size("shingles").alias("size"), "shingles")
+    held = held.select(*holder, "size", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("component_id") != F.max("component_id")).alias("spread")
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    return (
+        held.join(spread.where("spread"), "shingle")
+        .withColumn("common", F.row_number().over(commonest_first).cast("long"))
+        .selectExpr("shingle", *holder, "size", f"({100 + rule.percent} * common) div {rule.percent} - size AS reach")
+        .where(f"100 * reach >= {rule.percent}L * size")
+    )
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that could resemble a member of their bucket in another component.
+def _overlooked_pairs(rarest: DataFrame) -> DataFrame:
+    """The pairs in different components that share one of their ``rarest`` shingles and are within each other's reach.
 
-    A document can share with such a partner only those shingles that occur outside its own component.
-    Their number gives its ``reach``: the size of the largest set that it could resemble.
+    The component with the most holders of a shingle never looks for partners, so its own pairs are not formed.
     """
-    held = (
-        texts.join(members.select("doc_id", "n_shingles", "component_id").distinct(), "doc_id")
-        .mapInArrow(
-            partial(_list_shingles, width=rule.shingle_words),
-            "doc_id long, n_shingles long, component_id long, shingles array<long>",
+    bounds = (
+        rarest.groupBy("shingle", "component_id")
+        .agg(F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .groupBy("shingle")
+        .agg(
+            F.max(F.struct("holders", "component_id"))["component_id"].alias("leader"),
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("farthest"),
         )
-        .select("doc_id", "n_shingles", "component_id", F.explode("shingles").alias("shingle"))
     )
-    spread = held.groupBy("shingle").agg((F.min("component_id") != F.max("component_id")).alias("spread"))
-    reaches = store(
-        held.join(spread.where("spread"), "shingle", "left_semi")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.count("*").alias("common"))
-        .where(100 * F.col("common") >= rule.percent * F.col("n_shingles"))
-        .selectExpr("doc_id", f"({100 + rule.percent} * common) div {rule.percent} - n_shingles AS reach"),
-        "reaches",
+    seekers = rarest.join(bounds, "shingle").where("component_id != leader AND reach >= smallest AND size <= farthest")
+    return (
+        rarest.join(seekers.select("shingle", F.struct(*rarest.columns).alias("seeker")), "shingle")
+        .where("component_id != seeker.component_id AND size <= seeker.reach AND seeker.size <= reach")
+        .select("doc_id", "seeker.doc_id")
     )
-    hopeful = members.join(broadcast_if_small(reaches), "doc_id")
-    bounds = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"))
-    return hopeful.join(bounds, "bucket").where("reach >= smallest AND n_shingles <= farthest").select(members.columns)
-
-
-def _link_buckets(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The components that result from linking every two members of a bucket that resemble each other."""
-    components = empty_frame(members.sparkSession, "doc_id long, component_id long")
-    hubs_per_bucket = 1
-    while not members.isEmpty():
-        hubs = _choose_hubs(members, hubs_per_bucket)
-        links = store(_star_links(members, hubs, texts, rule), "links")
-        if not links.isEmpty():
-            components = broadcast_if_small(connected_components(links.union(components)))
-        spokes = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti")
-        members = store(_in_doubt(_relabel(spokes, components)), "members")
-        if hubs_per_bucket == 1 and not members.isEmpty():
-            members = store(_in_doubt(_within_reach(members, texts, rule)), "members")
-        hubs_per_bucket *= _HUB_GROWTH
-    return components
+
+
+def _link_buckets(members: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """The components in which every two members of a bucket that resemble each other lie together."""
+    centralities = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
+    centralities = broadcast_if_small(store(centralities, "centralities"))
+    texts = store(docs.join(centralities, "doc_id", "left_semi"), "texts")
+    hub = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
+    hubs = members.join(centralities, "doc_id").groupBy("bucket").agg(hub)
+    spokes = store(members.join(hubs, "bucket").where("doc_id != hub"), "spokes")
+    components = connected_components(_confirmed(spokes.select("doc_id", "hub"), texts, rule))
+    in_doubt = store(_in_doubt(spokes, components), "in-doubt")
+    if in_doubt.isEmpty():
+        return components
+    rarest = store(_rarest_shingles(texts.join(broadcast_if_small(in_doubt), "doc_id"), rule), "rarest")
+    overlooked = _confirmed(_overlooked_pairs(rarest), texts, rule)
+    return components if overlooked.isEmpty() else connected_components(overlooked.union(components))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -190,8 +187,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     sketches = store(sketches, "sketches")
     copies = broadcast_if_small(store(_equal_sets(sketches), "copies"))
     members = store(_shared_buckets(sketches.join(copies, "doc_id", "left_anti")), "members")
-    suspects = broadcast_if_small(store(members.select("doc_id").distinct(), "suspects"))
-    components = _link_buckets(members, store(docs.join(suspects, "doc_id", "left_semi"), "texts"), rule)
+    components = _link_buckets(members, docs, rule)
     return (
         sketches.join(copies, "doc_id", "left")
         .withColumn("original", F.coalesce("original", "doc_id"))

@@ -7,7 +7,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.llm import near_duplicates
 from farelake.llm.jobs import near_duplicates as near_duplicates_job
@@ -62,13 +61,13 @@ def test_on_chains_borderline_pairs_and_odd_texts(spark):
         assert_same_rows(found, brute_force(texts))
 
 
-def test_a_link_is_found_when_the_only_shared_bucket_has_a_hub_that_resembles_neither(spark):
-    texts = {1: prose(1, 20), 2: prose(2, 30), 3: prose(3, 100), 4: prose(3, 110), 5: prose(5, 40)}
+def test_no_link_within_a_bucket_is_lost_when_its_hub_resembles_no_member(spark):
+    draw, words = random.Random(1), prose(1, 70).split()
+    variants = [[word if draw.random() > 0.03 else "the" for word in words[draw.randrange(15) :]] for _ in range(150)]
+    texts = dict(enumerate([*map(" ".join, variants), prose(2, 79), prose(2, 104), prose(3, 20)]))
     docs = documents(spark, texts.items()).select("doc_id", "text")
-    members = docs.selectExpr(
-        "0L AS bucket", "doc_id", "size(split(text, ' ')) - 4L AS n_shingles", "doc_id AS component_id"
-    ).withColumn("component_size", F.lit(1))
-    assert_same_rows(near_duplicates._link_buckets(members, docs, Resemblance()), [(4, 3)])
+    found = near_duplicates._link_buckets(docs.selectExpr("0L AS bucket", "doc_id", "1L AS size"), docs, Resemblance())
+    assert_same_rows(found, [(doc_id, group) for doc_id, _, group, kept in brute_force(texts) if not kept])
 
 
 def test_a_passage_in_every_document_does_not_lead_to_comparing_all_pairs(spark, monkeypatch):
