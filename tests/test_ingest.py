@@ -66,7 +66,7 @@ def test_a_second_cycle_writes_nothing(warehouse, bucket):
 
 def test_a_correction_replaces_its_month_only_and_shows_in_the_next_answer(warehouse, bucket, folder):
     sync(warehouse, bucket)
-    september = {path for path in warehouse.snapshot().folders() if path.endswith("2024-09")}
+    september = {path for path in warehouse.snapshot().folders() if "/month=2024-09" in path}
     assert ask(warehouse.snapshot(), 1).rows.first().median_dollars_per_mile == 5
 
     put_drop(folder, "2024-10", month_of_trips(fare=30.0))
