@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         count, moved = edges.select(F.count("*"), F.count_if("moved")).first()
         if not moved:
             return edges.select(node.alias("doc_id"), below.alias("component_id"))
-        hooks = broadcast_if_small(edges.groupBy("node").agg(F.min(below).alias("hook")), count * _EDGE_BYTES)
+        hooks = store(edges.groupBy("node").agg(F.min(below).alias("hook")), "hooks")
+        hooks = broadcast_if_small(hooks, count * _EDGE_BYTES)
         further = F.coalesce("further", hook)
         edges = store(
             edges.join(hooks, "node")

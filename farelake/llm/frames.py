@@ -43,6 +43,15 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to something that was aggregated by ``key``, however many rows one key has.
+
+    The summary is stored first. Otherwise the join would inherit its partitioning, and adaptive execution
+    could not split the partition of a hot key.
+    """
+    return rows.join(store(summary, f"by-{key}"), key, how)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Make ``key`` a key: rows without one are left out, and of rows that share one, one stays.
 

@@ -7,7 +7,7 @@ source, n_chars), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import one_row_per_id, store, text_or_empty
+from farelake.llm.frames import join_summary, one_row_per_id, store, text_or_empty
 from farelake.llm.language import identify_languages, train_language_model
 from farelake.llm.mixing import cyclic_weights, document_sizes, draw_mix, source_targets
 from farelake.llm.multi_index import nearest_neighbours
@@ -94,7 +94,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(unwanted)
     doc_id = F.try_element_at(F.regexp_extract_all("path", F.lit(r"\d+"), 0), F.lit(-1)).try_cast("long")
     by_list = listed.where("listed IS NOT NULL").select("url", (F.col("listed") == BLOCK).alias("blocked"))
-    by_labels = listed.where("listed IS NULL").select("url", doc_id.alias("doc_id")).join(labels, "doc_id")
+    by_labels = join_summary(listed.where("listed IS NULL").select("url", doc_id.alias("doc_id")), labels, "doc_id")
     return apply_rules(listed, mine_rules(by_list.union(by_labels.select("url", "blocked")))).drop("url")
 
 

@@ -197,6 +197,7 @@ def visits_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: flo
             yield from _rerank(batch, sample, dimensions, k).to_batches()
 
     truth = _ranked(index.entries.mapInArrow(compare_with_all, _FOUND), k)
+    # At most ``trials * k`` rows.
     true_cells = index.entries.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("cell"))
     vector_of = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"], dimensions)))
     needed = [0]
@@ -222,6 +223,7 @@ def search(
         return _ranked(empty_frame(spark, _FOUND), k)
     codebooks, sizes = index.codebooks, index.cell_sizes
     block_rows = math.ceil(total / math.ceil(total / block_rows))
+    # One row per cell, so its size is bounded by the number of centroids and not by the data.
     layout = pa.table({"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
     entries = index.entries.join(F.broadcast(spark.createDataFrame(layout)), "cell").select(
         *index.entries.columns,

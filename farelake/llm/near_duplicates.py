@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from farelake.llm.arrays import text_slices
 from farelake.llm.components import connected_components
-from farelake.llm.frames import one_row_per_id, store
+from farelake.llm.frames import join_summary, one_row_per_id, store
 from farelake.llm.minhash import OnePermutationHasher, shingle_hashes, shingles
 from farelake.operators.joins import broadcast_if_small
 
@@ -81,13 +81,14 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return sketches.join(originals, "digest").where("doc_id != original").select("doc_id", "original")
+    return join_summary(sketches, originals, "digest").where("doc_id != original").select("doc_id", "original")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` in each ``bucket`` that has several, with the bucket's ``size``."""
     members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    return members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return join_summary(members, sizes.where("size > 1"), "bucket")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -107,7 +108,7 @@ def _in_doubt(spokes: DataFrame, components: DataFrame) -> DataFrame:
         "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     mixed = labelled.groupBy("bucket").agg((F.min("component_id") != F.max("component_id")).alias("mixed"))
-    return labelled.join(mixed.where("mixed"), "bucket", "left_semi").drop("bucket").distinct()
+    return join_summary(labelled, mixed.where("mixed"), "bucket", "left_semi").drop("bucket").distinct()
 
 
 def _rarest_shingles(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -127,7 +128,7 @@ def _rarest_shingles(docs: DataFrame, rule: Resemblance) -> DataFrame:
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     return (
-        held.join(spread.where("spread"), "shingle")
+        join_summary(held, spread.where("spread"), "shingle")
         .withColumn("common", F.row_number().over(commonest_first).cast("long"))
         .selectExpr("shingle", *holder, "size", f"({100 + rule.percent} * common) div {rule.percent} - size AS reach")
         .where(f"100 * reach >= {rule.percent}L * size")
@@ -149,9 +150,13 @@ def _overlooked_pairs(rarest: DataFrame) -> DataFrame:
             F.max("reach").alias("farthest"),
         )
     )
-    seekers = rarest.join(bounds, "shingle").where("component_id != leader AND reach >= smallest AND size <= farthest")
+    seekers = (
+        join_summary(rarest, bounds, "shingle")
+        .where("component_id != leader AND reach >= smallest AND size <= farthest")
+        .select("shingle", F.struct(*rarest.columns).alias("seeker"))
+    )
     return (
-        rarest.join(seekers.select("shingle", F.struct(*rarest.columns).alias("seeker")), "shingle")
+        join_summary(rarest, seekers, "shingle")
         .where("component_id != seeker.component_id AND size <= seeker.reach AND seeker.size <= reach")
         .select("doc_id", "seeker.doc_id")
     )
@@ -164,7 +169,7 @@ def _link_buckets(members: DataFrame, docs: DataFrame, rule: Resemblance) -> Dat
     texts = store(docs.join(centralities, "doc_id", "left_semi"), "texts")
     hub = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
     hubs = members.join(centralities, "doc_id").groupBy("bucket").agg(hub)
-    spokes = store(members.join(hubs, "bucket").where("doc_id != hub"), "spokes")
+    spokes = store(join_summary(members, hubs, "bucket").where("doc_id != hub"), "spokes")
     components = connected_components(_confirmed(spokes.select("doc_id", "hub"), texts, rule))
     in_doubt = store(_in_doubt(spokes, components), "in-doubt")
     if in_doubt.isEmpty():

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import WORD, let, one_row_per_id, store, text_or_empty, word_count
+from farelake.llm.frames import WORD, join_summary, let, one_row_per_id, store, text_or_empty, word_count
 from farelake.operators.joins import broadcast_if_small
 
 _SYMBOL = "[#*$%&|<>]"
@@ -121,11 +121,9 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
         "lines",
     )
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("documents"))
+    counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("holders"))
     frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("holders"))
-        .where(F.col("holders") > limits.max_line_documents)
-        .join(hosts, "host")
+        join_summary(counted.where(F.col("holders") > limits.max_line_documents), hosts, "host")
         .where(F.col("holders") > limits.max_line_share * F.col("documents"))
         .select("host", "line")
     )

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import one_row_per_id, shuffled_totals, store
+from farelake.llm.frames import join_summary, one_row_per_id, shuffled_totals, store
 from farelake.operators.joins import broadcast_if_small
 
 _PLACED = ("doc_id", "size", "shard")
@@ -21,7 +21,8 @@ _ROW_BYTES = 64
 def star_links(rows: DataFrame, key: str) -> DataFrame:
     """Links, ``src`` to ``dst``, from each ``doc_id`` to the least one with the same non-null ``key``."""
     hubs = rows.groupBy(key).agg(F.min("doc_id").alias("dst"), F.count("*").alias("members")).where("members > 1")
-    return rows.select(key, F.col("doc_id").alias("src")).join(hubs, key).where("src != dst").select("src", "dst")
+    members = rows.select(key, F.col("doc_id").alias("src"))
+    return join_summary(members, hubs, key).where("src != dst").select("src", "dst")
 
 
 def _rooms(placed: DataFrame, shards: int, capacity: float) -> list[float]:
@@ -121,10 +122,11 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, passes: int
     nodes = one_row_per_id(nodes, content="size")
     total, mean = nodes.select(F.sum("size"), F.avg("size")).first()
     capacity = (total or 0) / shards
-    both_ways = links.select("src", "dst").union(links.select("dst", "src")).where("src != dst")
-    edges = store(both_ways.distinct().toDF("doc_id", "neighbour"), "edges")
+    both_ways = links.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (doc_id, neighbour)")
+    edges = store(both_ways.distinct(), "edges")
+    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id")
     at_random = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int")
-    placed = store(nodes.join(edges, "doc_id", "left_semi").withColumn("shard", at_random), "placed")
+    placed = store(linked.withColumn("shard", at_random), "placed")
     placed = _propagate(placed, edges, shards, capacity, passes, seed)
     if min(_rooms(placed, shards, capacity)) < 0:
         filling = shuffled_totals(placed, ["shard"], {"through": F.col("size")}, seed)
