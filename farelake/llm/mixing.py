@@ -42,12 +42,16 @@ def source_targets(sizes: DataFrame, weights: DataFrame, volume: float = 1.0, ma
     """
     weight, cap = F.col("weight"), max_epochs * F.col("source_size")
     by_headroom = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
+
+    def total(amount: Column) -> Column:
+        return F.sum(amount).over(all_rows(by_headroom))
+
+    def earlier(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount).over(rows_before(by_headroom)), F.lit(0))
+
     # Words per unit of weight if just the sources before this one are full. The true level is the highest.
-    level = F.try_divide(
-        volume * F.sum("source_size").over(all_rows(by_headroom))
-        - F.coalesce(F.sum(cap).over(rows_before(by_headroom)), F.lit(0)),
-        F.sum(weight).over(by_headroom.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-    )
+    words_left = volume * total(F.col("source_size")) - earlier(cap)
+    level = F.when(weight > 0, words_left / F.greatest(total(weight) - earlier(weight), weight))
     target = F.when(weight > 0, F.least(cap, weight * F.max("level").over(all_rows(by_headroom)))).otherwise(0.0)
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.where(weight > 0).groupBy("source").agg(F.sum(weight).cast("double").alias("weight"))
@@ -88,7 +92,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         if depth and depth % _LEVELS_PER_STAGE == 0:
             nodes = store(nodes.repartition("low"), "tree")
         nodes = nodes.select("total", F.inline(split)).where(low < high)
-    return nodes.select(low.alias("shard"), F.inline("holdings")).where(F.col("count") > 0)
+        nodes = nodes.withColumn("holdings", F.filter(holdings, lambda held: held["count"] > 0))
+    return nodes.select(low.alias("shard"), F.inline("holdings"))
 
 
 def _permuted(index: Column, count: Column, key: Column) -> Column:

@@ -68,7 +68,8 @@ class _Lexicon:
         numbered = pa.concat_arrays([self._parts, parts]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[len(self._parts) :])])
         found = ids.take(numbered.indices[len(self._parts) :])
-        if self._by_word and len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= _REMEMBERED_BYTES:
+        size = ids.nbytes + numbered.dictionary.nbytes
+        if self._by_word and len(ids) <= _REMEMBERED_WORDS and size <= _REMEMBERED_BYTES:
             self._parts, self._ids = numbered.dictionary, ids
         return found
 
