@@ -97,8 +97,9 @@ class Snapshot:
         return sorted(month for month, paths in self._loads.get(table.name, {}).items() if paths)
 
     def was_written(self, table: Table, month: str) -> bool:
-        """Whether the month was ever worked out for the table, even if that gave no rows."""
-        return month in self._loads.get(table.name, {})
+        """Whether the month was ever worked out for the table as it is now split, even if that gave no rows."""
+        paths = self._loads.get(table.name, {}).get(month)
+        return paths is not None and all(_partition(path, table.split_by or "month") for path in paths)
 
     def read(
         self, table: Table, months: Iterable[str] | None = None, splits: Container[str] | None = None

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, and the ledger merges safely."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -134,3 +135,16 @@ def test_a_reader_finds_new_commits_without_listing_them_all(spark, warehouse, m
     commit()
     commit()
     assert reader.snapshot().commit_no == 3
+
+
+def test_a_split_table_opens_only_the_wanted_splits_and_lacks_months_written_unsplit(spark, warehouse):
+    whole = Table("kinds", "month string, kind string, n bigint")
+    split = replace(whole, split_by="kind")
+    with warehouse.update() as update:
+        update.replace_months(whole, frame(spark, [("2024-08", "a", 1)], whole.columns))
+        rows = frame(spark, [("2024-09", "a", 2), ("2024-09", "b", 3)], split.columns)
+        update.replace_months(split, rows, ["2024-09", "2024-10"])
+    state = warehouse.snapshot()
+    assert_same_rows(state.read(split, splits=["a"]), [("2024-09", "a", 2)])
+    assert [state.was_written(split, f"2024-{month:02d}") for month in range(8, 12)] == [False, True, True, False]
+    assert warehouse.unused_folders() == []
