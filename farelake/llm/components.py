@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import store
+from farelake.llm.frames import store, store_summary
 from farelake.operators.joins import broadcast_if_small
 
 _EDGE_BYTES = 16
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         count, moved = edges.select(F.count("*"), F.count_if("moved")).first()
         if not moved:
             return edges.select(node.alias("doc_id"), below.alias("component_id"))
-        hooks = store(edges.groupBy("node").agg(F.min(below).alias("hook")), "hooks")
+        hooks = store_summary(edges.groupBy("node").agg(F.min(below).alias("hook")), "hooks")
         hooks = broadcast_if_small(hooks, count * _EDGE_BYTES)
         further = F.coalesce("further", hook)
         edges = store(

@@ -13,6 +13,7 @@ from farelake.session import scratch_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BLOCKS_PER_PARTITION = 4
+_PARTITIONS_PER_SUMMARY_FILE = 8
 
 
 def text_or_empty() -> Column:
@@ -43,13 +44,20 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def store_summary(summary: DataFrame, label: str) -> DataFrame:
+    """``store`` for an aggregate of a few numbers. Shuffles are sized for texts, which would give it tiny files."""
+    spark = summary.sparkSession
+    files = max(shuffle_partitions(spark) // _PARTITIONS_PER_SUMMARY_FILE, spark.sparkContext.defaultParallelism)
+    return store(summary.coalesce(files), label)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to something that was aggregated by ``key``, however many rows one key has.
 
     The summary is stored first. Otherwise the join would inherit its partitioning, and adaptive execution
     could not split the partition of a hot key.
     """
-    return rows.join(store(summary, f"by-{key}"), key, how)
+    return rows.join(store_summary(summary, f"by-{key}"), key, how)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

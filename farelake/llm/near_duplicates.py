@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from farelake.llm.arrays import text_slices
 from farelake.llm.components import connected_components
-from farelake.llm.frames import join_summary, one_row_per_id, store
+from farelake.llm.frames import join_summary, one_row_per_id, store, store_summary
 from farelake.llm.minhash import OnePermutationHasher, shingle_hashes, shingles
 from farelake.operators.joins import broadcast_if_small
 
@@ -156,7 +156,7 @@ def _overlooked_pairs(rarest: DataFrame) -> DataFrame:
         .select("shingle", F.struct(*rarest.columns).alias("seeker"))
     )
     return (
-        join_summary(rarest, seekers, "shingle")
+        rarest.join(store(seekers, "seekers"), "shingle")
         .where("component_id != seeker.component_id AND size <= seeker.reach AND seeker.size <= reach")
         .select("doc_id", "seeker.doc_id")
     )
@@ -165,13 +165,13 @@ def _overlooked_pairs(rarest: DataFrame) -> DataFrame:
 def _link_buckets(members: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
     """The components in which every two members of a bucket that resemble each other lie together."""
     centralities = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-    centralities = broadcast_if_small(store(centralities, "centralities"))
+    centralities = broadcast_if_small(store_summary(centralities, "centralities"))
     texts = store(docs.join(centralities, "doc_id", "left_semi"), "texts")
     hub = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
     hubs = members.join(centralities, "doc_id").groupBy("bucket").agg(hub)
     spokes = store(join_summary(members, hubs, "bucket").where("doc_id != hub"), "spokes")
     components = connected_components(_confirmed(spokes.select("doc_id", "hub"), texts, rule))
-    in_doubt = store(_in_doubt(spokes, components), "in-doubt")
+    in_doubt = store_summary(_in_doubt(spokes, components), "in-doubt")
     if in_doubt.isEmpty():
         return components
     rarest = store(_rarest_shingles(texts.join(broadcast_if_small(in_doubt), "doc_id"), rule), "rarest")

@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import let, one_row_per_id, shuffle_partitions, store, text_or_empty
+from farelake.llm.frames import let, one_row_per_id, shuffle_partitions, store, store_summary, text_or_empty
 from farelake.llm.segments import shared_segments
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.sequences import merge_runs
@@ -69,7 +69,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
 
     return (
         pieces.select("doc_id", F.col("start").alias("origin"), "bytes")
-        .join(broadcast_if_small(store(wanted, "cuts")), ["doc_id", "origin"])
+        .join(broadcast_if_small(store_summary(wanted, "cuts")), ["doc_id", "origin"])
         .select("doc_id", F.inline(let(F.col("bytes"), lambda data: F.transform("cuts", lambda cut: read(data, cut)))))
         .toDF("doc_id", "anchor", "start", "bytes")
     )
@@ -99,7 +99,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, seed_bytes: int = 25) ->
 
     texts = docs.select("doc_id", F.lit(0).alias("start"), text_or_empty().cast("binary").alias("bytes"))
     segments, crowded = to_be_sorted(texts, (length + 1) // 2)
-    crowded = broadcast_if_small(store(crowded, "crowded"))
+    crowded = broadcast_if_small(store_summary(crowded, "crowded"))
     if not crowded.isEmpty():
         split, _ = to_be_sorted(segments.join(crowded, "anchor", "left_semi"), length)
         segments = segments.join(crowded, "anchor", "left_anti").unionByName(split)
@@ -137,7 +137,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, seed_bytes: int = 25) -> Dat
     covers in part stays in it, and it is null for a null text.
     """
     spans = repeated_spans(docs, length, seed_bytes).groupBy("doc_id")
-    spans = store(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+    spans = store_summary(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
     data = F.col("doc.text").cast("binary")
     kept_bytes = let(data, lambda held: _between_spans(held, F.col("spans"))).cast("binary")
     kept_text = let(data, lambda held: _between_spans(held, _whole_characters(held, F.col("spans"))))

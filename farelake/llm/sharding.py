@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import join_summary, one_row_per_id, shuffled_totals, store
+from farelake.llm.frames import join_summary, one_row_per_id, shuffled_totals, store, store_summary
 from farelake.operators.joins import broadcast_if_small
 
 _PLACED = ("doc_id", "size", "shard")
@@ -78,7 +78,7 @@ def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: float
     """Move documents towards their neighbours until none can move. Every move lessens the links that are cut."""
     size = edges.count() * _ROW_BYTES
     for _ in range(passes):
-        wishes = store(_wishes(placed, edges, _rooms(placed, shards, capacity), size), "wishes")
+        wishes = store_summary(_wishes(placed, edges, _rooms(placed, shards, capacity), size), "wishes")
         if wishes.isEmpty():
             break
         moves = _unopposed(wishes, edges, size)
@@ -123,7 +123,7 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, passes: int
     total, mean = nodes.select(F.sum("size"), F.avg("size")).first()
     capacity = (total or 0) / shards
     both_ways = links.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (doc_id, neighbour)")
-    edges = store(both_ways.distinct(), "edges")
+    edges = store_summary(both_ways.distinct(), "edges")
     linked = nodes.join(edges.select("doc_id").distinct(), "doc_id")
     at_random = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int")
     placed = store(linked.withColumn("shard", at_random), "placed")
