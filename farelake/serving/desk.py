@@ -32,7 +32,7 @@ class Desk:
 
     def reply(self, number: str | int | None, now: date | None = None, window: Period = REPORTING_WINDOW) -> Reply:
         """What ``ask`` gives on the current state. A repeated request runs no Spark job."""
-        return self._remembered(self._warehouse.snapshot().commit_no, number, now and date_of(now), window)
+        return self._remembered(self._warehouse.newest_commit(), number, now and date_of(now), window)
 
     def _fetch(self, _commit_no: int, number: str | int | None, today: date | None, window: Period) -> Reply:
         answer = ask(self._warehouse.snapshot(), number, today, window)

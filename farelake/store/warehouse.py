@@ -16,6 +16,7 @@ from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,24 +66,14 @@ def _partition(path: str, column: str) -> str:
     return path.partition(f"/{column}=")[2].partition("/")[0]
 
 
-def _newest_commit(folder: Folder, known: int) -> str | None:
-    """The newest commit file. From a ``known`` one it is searched forward, rather than by listing all of them."""
-    if not folder.exists(_commit_file(known)):
-        return folder.last_match(f"{_COMMITS}/*.json")
-    while folder.exists(_commit_file(known + 1)):
-        known += 1
-    return _commit_file(known)
-
-
 class Snapshot:
     """The tables as of one commit. Later commits do not change what it reads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, known_commit: int = 0):
+    def __init__(self, spark: SparkSession, folder: Folder, commit_no: int):
         self.spark = spark
         self._folder = folder
-        newest = _newest_commit(folder, known_commit)
-        commit = json.loads(folder.read_text(newest)) if newest else {}
-        self.commit_no: int = commit.get("commit_no", 0)
+        self.commit_no = commit_no
+        commit = json.loads(folder.read_text(_commit_file(commit_no))) if commit_no else {}
         self._loads: dict[str, dict[str, list[str]]] = commit.get("tables", {})
         self.stream_batches: dict[str, int] = commit.get("stream_batches", {})
         # By table, month and split, the rows of the largest group, for the tables whose writer measures that.
@@ -199,11 +190,20 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch space, for a one-off run."""
         return cls(spark, scratch_folder(spark, label))
 
+    def newest_commit(self) -> int:
+        """The number of the newest commit, 0 before the first. It is searched forward from the last one known."""
+        known = self._known_commit
+        if not self._folder.exists(_commit_file(known)):
+            newest = self._folder.last_match(f"{_COMMITS}/*.json")
+            known = int(PurePosixPath(newest).stem) if newest else 0
+        while self._folder.exists(_commit_file(known + 1)):
+            known += 1
+        self._known_commit = known
+        return known
+
     def snapshot(self) -> Snapshot:
         """The tables as they are now."""
-        state = Snapshot(self.spark, self._folder, self._known_commit)
-        self._known_commit = state.commit_no
-        return state
+        return Snapshot(self.spark, self._folder, self.newest_commit())
 
     def read(self, table: Table, months: Iterable[str] | None = None) -> DataFrame:
         """One table as it is now. Take a ``snapshot`` to read several that must agree."""
@@ -212,7 +212,7 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them when the block ends. An exception publishes nothing."""
-        update = Update(self.spark, self._folder, self._known_commit)
+        update = Update(self.spark, self._folder, self.newest_commit())
         yield update
         update.publish()
         self._known_commit = update.commit_no
