@@ -1,6 +1,7 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from farelake.session import scratch_folder
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCKS_PER_PARTITION = 4
 _PARTITIONS_PER_SUMMARY_FILE = 8
 
@@ -36,6 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, jobs hand rows to Python about ``size`` bytes at a time. Both sides hold copies of a batch."""
+    usual = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, usual)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now and keep it as a Parquet table in the shared folder, which outlives any executor."""
     spark = frame.sparkSession

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import list_array, ranges, text_slices
-from farelake.llm.frames import store
+from farelake.llm.frames import arrow_batches_of, store
 from farelake.llm.tokens import SLICE_BYTES, TextEncoder, ids_checksum
 from farelake.operators.joins import broadcast_if_small
 
@@ -126,8 +126,9 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, capacity: int, pool_pi
     """
     cut = partial(_cut, encoder=encoder, capacity=capacity)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
-    # The key is fixed by being written, so that a repeated task cannot give it to another piece.
-    pieces = store(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
+    with arrow_batches_of(docs.sparkSession, SLICE_BYTES):
+        # The key is fixed by being written, so that a repeated task cannot give it to another piece.
+        pieces = store(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
     count = pieces.count()
     pool = F.pmod(F.xxhash64("piece_key"), F.lit(math.ceil(count / pool_pieces) or 1))
     pools = pieces.select(pool.alias("pool"), "piece_key", "doc_id", "piece", "length").groupBy("pool")

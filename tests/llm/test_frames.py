@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
-from farelake.llm.frames import one_row_per_id, shuffled_totals
+from farelake.llm.frames import arrow_batches_of, one_row_per_id, shuffled_totals
 from tests.builders import settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import AS_IF_HUGE, documents
@@ -34,3 +35,16 @@ def test_components_of_a_long_path_a_star_and_odd_links(spark):
         found = connected_components(spark.createDataFrame(links, "src long, dst long"))
     expected = [*((node, -20) for node in range(-19, 100)), *((node, 200) for node in [*range(201, 230), 500])]
     assert_same_rows(found, expected)
+
+
+def test_batches_are_small_only_within_the_block(spark):
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches)
+
+    def largest_batch():
+        texts = spark.range(0, 1000, numPartitions=1).select(F.repeat(F.lit("x"), 1000))
+        return texts.mapInArrow(count_rows, "rows long").select(F.max("rows")).first()[0]
+
+    with arrow_batches_of(spark, 100_000):
+        assert 90 <= largest_batch() <= 100
+    assert largest_batch() == 1000
