@@ -35,6 +35,10 @@ rush AS (
       AND trip_time IS NOT NULL
 ),
 exported (table_name, month) AS (
+    SELECT 'fare_values', month FROM cells, range(trip_count)
+    UNION ALL
+    SELECT 'wait_values', month FROM waits GROUP BY month, pulocationid, hour_of_day, wait
+    UNION ALL
     SELECT 'fare_medians', month FROM cells
     UNION ALL
     SELECT 'wait_percentiles', month FROM waits GROUP BY month, pickup_zone, hour_of_day
