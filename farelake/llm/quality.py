@@ -11,26 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import WORD, join_summary, let, one_row_per_id, store, text_or_empty, word_count
+from farelake.llm.frames import WORD, join_summary, let, one_row_per_id, store, store_summary, text_or_empty, word_count
 from farelake.operators.joins import broadcast_if_small
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_NEAR_COPY_SHARE = 0.75
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is removed if more than ``max_line_documents`` of its host's documents hold it, and more than the
-    share ``max_line_share``. Exact copies count as one document, so that a text is not erased for being
-    mirrored; choosing among copies is left to deduplication. A document needs ``min_words`` words before
-    and after the removal, must keep ``min_kept_percent`` of them, and may have at most
-    ``max_repeat_percent`` of them in five-word windows that it repeats.
+    A line is removed if more than ``max_line_documents`` of its host's documents hold it, whatever the host's
+    size. Set ``max_line_share`` to also ask for more than that share of them. Exact copies count as one document,
+    and so do a line's original and its near copies, so that a text is not erased for being mirrored; choosing
+    among copies is left to deduplication. A document needs ``min_words`` words before and after the removal,
+    must keep ``min_kept_percent`` of them, and may have at most ``max_repeat_percent`` of them in five-word
+    windows that it repeats.
     """
 
     max_line_documents: int = 4
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_words: int = 10
     min_kept_percent: int = 25
     max_repeat_percent: int = 20
@@ -101,6 +103,42 @@ def _normalised(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(line), r"\s+", ""), r"\d+", "0")
 
 
+def _with_originals(held: DataFrame) -> DataFrame:
+    """Add each line's ``original``: the holder whose words in these lines most exceed its others, then the first."""
+    excess = held.groupBy("doc_id").agg((F.max("n_words") - 2 * F.sum("words")).alias("own_excess"))
+    originals = (
+        held.join(excess, "doc_id")
+        .groupBy("host", "line")
+        .agg(F.min(F.struct("own_excess", "doc_id", "n_words", "content")).alias("original"))
+    )
+    return held.join(broadcast_if_small(store_summary(originals, "originals")), ["host", "line"])
+
+
+def _near_copies(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """The holders, as ``doc_id, original_id``, that agree with an original to 75% in length and five-word windows."""
+    lengths = F.col("n_words"), F.col("original.n_words")
+    alike = F.least(*lengths) >= F.greatest(F.lit(_WINDOW_WORDS), _NEAR_COPY_SHARE * F.greatest(*lengths))
+    pairs = held.where(alike).select("doc_id", F.col("original.doc_id").alias("original_id"))
+    pairs = store_summary(pairs.distinct(), "pairs")
+
+    def windows(text: str) -> Column:
+        words = F.regexp_extract_all(text, F.lit(WORD), 0)
+        return F.array_distinct(let(words, lambda all_: _each_window(all_, lambda _, window: F.xxhash64(*window))))
+
+    def similar(both: Column) -> Column:
+        shared = F.size(F.array_intersect(both[0], both[1]))
+        return (1 + _NEAR_COPY_SHARE) * shared >= _NEAR_COPY_SHARE * (F.size(both[0]) + F.size(both[1]))
+
+    originals = docs.select(F.col("doc_id").alias("original_id"), F.col("text").alias("original_text"))
+    originals = store(originals.join(broadcast_if_small(pairs), "original_id", "left_semi"), "original-texts")
+    compared = (
+        docs.join(broadcast_if_small(pairs), "doc_id")
+        .join(broadcast_if_small(originals), "original_id")
+        .withColumn("is_copy", let(F.array(windows("text"), windows("original_text")), similar))
+    )
+    return store(compared.select("doc_id", "original_id", "is_copy"), "near-copies").where("is_copy").drop("is_copy")
+
+
 def boilerplate_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each ``doc_id`` that has lines too frequent in its ``host``: ``removed_lines`` and ``n_removed_words``.
 
@@ -121,14 +159,22 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
         "lines",
     )
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("documents"))
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("holders"))
-    frequent = (
-        join_summary(counted.where(F.col("holders") > limits.max_line_documents), hosts, "host")
-        .where(F.col("holders") > limits.max_line_share * F.col("documents"))
-        .select("host", "line")
-    )
+
+    def frequent(counted: DataFrame, uncounted_holders: int) -> DataFrame:
+        holders = (F.count_distinct("content") + uncounted_holders).alias("holders")
+        many = counted.groupBy("host", "line").agg(holders).where(F.col("holders") > limits.max_line_documents)
+        if limits.max_line_share:
+            many = join_summary(many, hosts, "host")
+            many = many.where(F.col("holders") > limits.max_line_share * F.col("documents"))
+        keys = store_summary(many.select("host", "line"), "frequent-lines")
+        return lines.join(broadcast_if_small(keys), ["host", "line"], "left_semi")
+
+    lengths = lines.groupBy("doc_id").agg(F.sum("words").alias("n_words"))
+    held = _with_originals(store(frequent(lines, 0).join(lengths, "doc_id"), "shared-lines"))
+    others = held.where("content != original.content").withColumn("original_id", F.col("original.doc_id"))
+    unrelated = others.join(broadcast_if_small(_near_copies(docs, others)), ["doc_id", "original_id"], "left_anti")
     return (
-        lines.join(broadcast_if_small(store(frequent, "frequent-lines")), ["host", "line"], "left_semi")
+        frequent(unrelated, 1)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"), F.sum("words").alias("n_removed_words"))
     )

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from farelake.llm.jobs import document_quality
 from farelake.llm.quality import QualityLimits, apply_quality_rules, assess_quality, text_signals
 from tests.builders import settings
@@ -67,5 +69,28 @@ def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
         assert assessed.where("n_removed_words > 0").count() == stripped
 
 
+def test_a_licence_line_goes_however_large_its_host(spark):
+    # The licence and the footer are made up for the test.
+    licence, footer = f"Licensed under these terms: {prose(-1, 36)}", "All rights reserved."
+    texts = [prose(doc_id + 10, 30) for doc_id in range(4000)]
+    texts[:24] = [f"{licence}\n{prose(2, 5)}", *(f"{text}\n{licence}" for text in texts[1:24])]
+    texts[30:35] = [f"{text}\n{footer}" for text in texts[30:35]]
+    assessed = assess_quality(documents(spark, enumerate(texts))).where("n_removed_words > 0")
+    expected = [(doc_id, 40, doc_id > 0) for doc_id in range(24)] + [(doc_id, 3, True) for doc_id in range(30, 35)]
+    assert_same_rows(assessed.select("doc_id", "n_removed_words", "kept"), expected)
+
+
+def test_near_copies_lose_their_footer_but_do_not_deplete_their_original(spark, tmp_path):
+    body, footer = [prose(seed, 40) for seed in range(3)], prose(3, 6)
+    edited = [[f"{line} {prose(n + 10, 2)}" if line == body[n % 3] else line for line in body] for n in range(60)]
+    texts = ["\n".join([*lines, footer]) for lines in [*edited, body, *([prose(n, 120)] for n in range(100, 104))]]
+    docs = documents(spark, enumerate(texts)).select("doc_id", "text", "source")
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    with settings(spark, AS_IF_HUGE):
+        found = document_quality(spark, str(tmp_path))
+        assert_same_rows(found.select("doc_id", "n_removed_words", "kept"), [(n, 6, True) for n in range(len(texts))])
+        assert_matches_its_sql(found, document_quality, str(tmp_path))
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()
