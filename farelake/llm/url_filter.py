@@ -1,18 +1,20 @@
 """Allowing or blocking URLs: by a curated list where it applies, and else by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that go with a block label. Those with enough support and
-confidence become rules, and each is filed in an inverted index under its rarest token, so a URL meets
-only the rules that it has a chance to match. No Python runs on the executors.
+Frequent-pattern growth finds the combinations of URL tokens that go with a block label. It runs one length at
+a time over conditional pattern bases, because Spark's ``FPGrowth`` cannot stop at a confident combination and
+would list every subset of a long URL. Those with enough support and confidence become rules, and each is filed
+in an inverted index under its rarest token, so a URL meets only the rules that it has a chance to match.
+No Python runs on the executors.
 """
 
+import math
 import string
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import let, one_row_per_id, shuffle_partitions, store
+from farelake.llm.frames import one_row_per_id, store, store_summary
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import empty_frame
 
@@ -27,14 +29,12 @@ class Evidence:
     """What it takes for a combination of tokens to become a rule.
 
     It must occur in ``min_examples`` blocked URLs and in the share ``min_support`` of all, and the share
-    ``min_confidence`` of the URLs that have it must be blocked. The combinations double with each token, so
-    a URL with more than ``basket_tokens`` tokens is mined as several baskets of neighbouring ones.
+    ``min_confidence`` of the URLs that have it must be blocked. All of this is counted on whole URLs.
     """
 
     min_examples: int = 10
     min_support: float = 0.002
     min_confidence: float = 0.9
-    basket_tokens: int = 12
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -53,58 +53,116 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(marked(name, part) for name, part in url_parts(url).items())))
 
 
-def _baskets(examples: DataFrame, width: int) -> DataFrame:
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("seen", "blocked")]
 
-    def cut(tokens: Column) -> Column:
-        starts = F.when(F.size(tokens) > 0, F.sequence(F.lit(1), F.size(tokens), F.lit(width)))
-        return F.transform(starts, lambda start: F.concat(F.slice(tokens, start, width), label))
 
-    return examples.where("blocked IS NOT NULL").select(F.explode(let(url_tokens(F.col("url")), cut)).alias("items"))
+def _items(postings: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``item``, the least of the tokens that occur in exactly the same URLs."""
+    alike = postings.groupBy("basket", "holders").agg(F.sort_array(F.collect_list("token")).alias("peers"))
+    return (
+        alike.groupBy("peers", "holders")
+        .count()
+        .withColumn("token", F.explode("peers"))
+        .withColumn("peer", F.explode("peers"))
+        .groupBy("token", "peer", "holders")
+        .agg(F.sum("count").alias("together"))
+        .where("together = holders")
+        .groupBy("token")
+        .agg(F.min("peer").alias("item"))
+    )
+
+
+def _extended(bases: DataFrame) -> DataFrame:
+    """A row for each way to move one item of ``rest`` to ``items``, with the items after it as the new ``rest``."""
+    moved = {"items": F.array_append("items", F.col("item")), "rest": F.slice("rest", F.col("at") + 2, F.size("rest"))}
+    return bases.select("*", F.posexplode("rest").alias("at", "item")).withColumns(moved).drop("at", "item")
+
+
+def _grow(paths: DataFrame, growing: DataFrame, frequent: Column, confident: Column) -> DataFrame:
+    """The ``frequent`` and ``confident`` sets of two or more ``items`` that have no such subset.
+
+    A path is the sorted items, as ``rest``, of some URLs that were ``seen`` and ``blocked``. Growth starts from the
+    single items in ``growing``. Besides rare and confident sets, it leaves out two kinds that no rule can contain:
+    a set with an item that excludes no ``allowed`` URL, since any superset is as confident without that item, and
+    a set on no confident path, since a superset only chooses among its paths.
+    """
+    bases = _extended(paths.withColumns({"items": F.array().cast("array<string>"), "hopeful": confident}))
+    found = empty_frame(paths.sparkSession, "items array<string>, seen bigint, blocked bigint")
+    while True:
+        grown = _extended(bases)
+        counted = grown.groupBy("items").agg(*_totals(), F.bool_or("hopeful").alias("hopeful"))
+        candidates = store_summary(
+            counted.where(frequent & F.col("hopeful"))
+            .withColumn("subset", F.explode(F.transform("items", lambda item: F.array_except("items", F.array(item)))))
+            .join(growing.toDF("subset", "allowed"), "subset")
+            .where("seen - blocked < allowed")
+            .groupBy(*found.columns)
+            .count()
+            .where(F.col("count") == F.size("items"))
+            .drop("count"),
+            "itemsets",
+        )
+        found = found.union(candidates.where(confident))
+        growing = candidates.where(~confident).selectExpr("items", "seen - blocked AS allowed")
+        if growing.isEmpty():
+            return found
+        bases = grown.where(F.size("rest") > 0).join(broadcast_if_small(growing), "items", "left_semi")
+        bases = store(bases.groupBy("items", "rest", "hopeful").agg(*_totals()), "pattern-bases")
+
+
+def _spelled_out(itemsets: DataFrame, items: DataFrame) -> DataFrame:
+    """Each way to choose ``tokens`` for a set of items, with the rarest of them as ``token``."""
+
+    def choose(chosen: Column, options: Column) -> Column:
+        return F.flatten(F.transform(chosen, lambda some: F.transform(options, lambda one: F.array_append(some, one))))
+
+    members = items.groupBy("item").agg(F.collect_list(F.struct("seen", "token")).alias("options"))
+    nothing = F.array(F.array()).cast("array<array<struct<seen: bigint, token: string>>>")
+    return (
+        itemsets.withColumn("item", F.explode("items"))
+        .join(members, "item")
+        .groupBy(*itemsets.columns)
+        .agg(F.collect_list("options").alias("choices"))
+        .withColumn("chosen", F.explode(F.aggregate("choices", nothing, choose)))
+        .selectExpr("array_min(chosen).token AS token", "sort_array(chosen.token) AS tokens", "seen", "blocked")
+    )
 
 
 def mine_rules(examples: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """An inverted index of blocking rules, learned from every ``url`` that is labelled as ``blocked`` or not.
 
     A rule has its ``tokens``, its ``confidence``, and the ``token`` under which it is filed. A rule that only
-    adds a token to another is pruned. Each row is one example; those without a label or a token teach nothing.
+    adds tokens to another is pruned. Each row is one example, however many tokens it has; those without a label
+    or a token teach nothing. Tokens that always occur together are searched as one item.
     """
-    spark = examples.sparkSession
-    baskets = store(_baskets(examples, evidence.basket_tokens), "baskets")
-    total = baskets.count()
+    labelled = examples.where("blocked IS NOT NULL").select(url_tokens(F.col("url")).alias("held"), "blocked")
+    counts = {"seen": F.lit(1), "blocked": F.col("blocked").cast("int")}
+    baskets = store(labelled.withColumns({"basket": F.monotonically_increasing_id(), **counts}), "baskets")
+    total = baskets.where(F.size("held") > 0).count()
     if total < max(evidence.min_examples, 1):
-        return empty_frame(spark, _RULES)
-    model = FPGrowth(
-        minSupport=max(evidence.min_support, (evidence.min_examples - 0.5) / total),
-        numPartitions=shuffle_partitions(spark),
-    ).fit(baskets)
-    itemsets = store(
-        model.freqItemsets.select(
-            F.sort_array(F.array_remove("items", BLOCK)).alias("tokens"),
-            F.array_contains("items", BLOCK).alias("blocked"),
-            "freq",
-        ),
-        "itemsets",
-    )
-    seen = itemsets.where("NOT blocked").select("tokens", F.col("freq").alias("seen"))
-    confident = (
-        itemsets.where("blocked")
-        .join(seen, "tokens")
-        .select("tokens", (F.col("freq") / F.col("seen")).alias("confidence"))
-        .where(F.col("confidence") >= evidence.min_confidence)
-    )
-    postings = confident.withColumn("token", F.explode("tokens"))
-    implied = postings.withColumn("rest", F.array_except("tokens", F.array("token"))).join(
-        confident.select(F.col("tokens").alias("rest")), "rest", "left_semi"
-    )
-    token_counts = seen.where(F.size("tokens") == 1).select(F.get("tokens", 0).alias("token"), "seen")
-    rules = (
-        postings.join(implied.select("tokens"), "tokens", "left_anti")
-        .join(token_counts, "token")
-        .groupBy("tokens", "confidence")
-        .agg(F.min_by("token", F.struct("seen", "token")).alias("token"))
+        return empty_frame(examples.sparkSession, _RULES)
+    frequent = F.col("blocked") >= max(evidence.min_examples, math.ceil(evidence.min_support * total), 1)
+    confidence = F.col("blocked") / F.col("seen")
+    confident = confidence >= evidence.min_confidence
+
+    postings = baskets.withColumn("token", F.explode("held")).drop("held")
+    tokens = store_summary(postings.groupBy("token").agg(*_totals()).where(frequent), "tokens")
+    undecided = tokens.where(~confident)
+    postings = postings.join(broadcast_if_small(undecided.selectExpr("token", "seen AS holders")), "token")
+    items = store_summary(_items(postings).join(undecided, "token"), "items")
+    leaders = items.where("token = item")
+    paths = (
+        postings.join(broadcast_if_small(leaders), "token", "left_semi")
+        .groupBy("basket", *counts)
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("rest"))
+        .groupBy("rest")
+        .agg(*_totals())
     )
-    return store(rules.select("token", "tokens", "confidence"), "rules")
+    singles = leaders.selectExpr("array(item) AS items", "seen - blocked AS allowed")
+    longer = _spelled_out(_grow(store(paths, "paths"), singles, frequent, confident), items)
+    rules = tokens.where(confident).withColumn("tokens", F.array("token")).unionByName(longer)
+    return store(rules.select("token", "tokens", confidence.alias("confidence")), "rules")
 
 
 def _listed(pages: DataFrame, entries: DataFrame) -> DataFrame:

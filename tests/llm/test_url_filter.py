@@ -92,10 +92,43 @@ def test_rules_judge_unseen_urls_but_yield_to_the_list(spark):
 
 def test_a_frequent_url_with_very_many_tokens_can_be_mined(spark):
     url = "http://spam.test/" + "/".join(f"word{number}" for number in range(200))
-    rules = mine_rules(examples(spark, [(url, True)] * 30), Evidence(basket_tokens=8))
+    rules = mine_rules(examples(spark, [(url, True)] * 30))
     assert rules.count() == 202
 
 
+def slug(stem: str, words: int) -> str:
+    return "-".join(f"{stem}{number}" for number in range(words))
+
+
+def test_a_late_token_counts_against_a_rule(spark):
+    rows = [("http://free.test/pills", True)] * 10 + [(f"http://free.test/{slug('w', 10)}/pills", False)] * 1000
+    assert mine_rules(examples(spark, rows)).isEmpty()
+
+
+def test_rules_join_tokens_from_both_ends_of_long_urls(spark):
+    ends = [(head, tail) for head in "ab" for tail in "cd"] * 12
+    rows = [(f"http://x.test/{slug(head, 30)}?{slug(tail, 20)}", head + tail == "ac") for head, tail in ends]
+    expected = [(f"path:a{a}", [f"path:a{a}", f"query:c{c}"], 1.0) for a in range(30) for c in range(20)]
+    assert sorted(map(tuple, mine_rules(examples(spark, rows)).collect())) == sorted(expected)
+
+
+def test_rules_of_long_urls_equal_plain_counting(spark):
+    draw, words, baskets = random.Random(3), "abcdefghi", []
+    for _ in range(600):
+        held = {word for word in words[:-1] if draw.random() < 0.55}
+        held |= {"i"} if "a" in held else set()
+        baskets.append((held, (held >= set("ab") or held >= set("cde")) != (draw.random() < 0.05)))
+    expected = {}
+    for subset in (frozenset(subset) for size in range(1, 10) for subset in combinations(words, size)):
+        labels = [blocked for held, blocked in baskets if held >= subset]
+        if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.9 and not any(rule < subset for rule in expected):
+            expected[subset] = sum(labels) / len(labels)
+    rows = [(f"http://x.test/{slug('w', 8)}/{'/'.join(sorted(held))}", blocked) for held, blocked in baskets]
+    mined = mine_rules(examples(spark, rows), Evidence()).collect()
+    assert len(mined) == len(expected)
+    assert {frozenset(token.removeprefix("path:") for token in row.tokens): row.confidence for row in mined} == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "http://a.test/")]])
 def test_without_examples_or_entries_everything_is_allowed(spark, rows):
     judged = apply_rules(listed(spark, rows, []), mine_rules(examples(spark, [])))
