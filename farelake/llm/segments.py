@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelake.llm.arrays import MULTIPLIER, flat_bytes, ranges
+from farelake.llm.arrays import MULTIPLIER, flat_bytes, ranges, scramble
 
 _WINDOWS_PER_STEP = 2**17
 _PLACE = "doc_id long, origin int, start int, size int"
+_HASHES = "anchor long, fingerprint long, checksum long"
+_CHECKSUM_MULTIPLIER = 0xD1342543DE82EF95
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,10 +48,21 @@ def _runs(hashes: np.ndarray, anchors: np.ndarray, forced: np.ndarray) -> tuple[
     return starts, np.diff(starts, append=len(anchors))
 
 
+def _powers(multiplier: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each place in a running sum, and the factor that moves a string from there to the first place."""
+    powers = np.cumprod(np.full(count, multiplier, np.uint64))
+    return powers, np.cumprod(np.full(count, pow(multiplier, -1, 2**64), np.uint64)) * multiplier
+
+
 def _cut(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Each segment's anchor, fingerprint and place. The hashes are polynomials, read off one running sum."""
-    powers = np.cumprod(np.full(_WINDOWS_PER_STEP + length, MULTIPLIER, np.uint64))
-    inverses = np.cumprod(np.full(len(powers), pow(MULTIPLIER, -1, 2**64), np.uint64)) * MULTIPLIER
+    """Each segment's anchor, fingerprint, checksum and place. The hashes are polynomials, read off running sums.
+
+    A single window's fingerprint may be its anchor over again. The checksum is independent of both, having its own
+    multiplier and a scrambled code for each byte.
+    """
+    powers, inverses = _powers(MULTIPLIER, _WINDOWS_PER_STEP + length)
+    check_powers, check_inverses = _powers(_CHECKSUM_MULTIPLIER, len(powers))
+    codes = scramble(np.arange(1, 257, dtype=np.uint64))
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
         doc_ids, origins = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
@@ -58,6 +71,8 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> I
             chunk = data[base : base + _WINDOWS_PER_STEP + length - 1]
             sums = np.zeros(len(chunk) + 1, np.uint64)
             np.cumsum(powers[: len(chunk)] * chunk, out=sums[1:])
+            checks = np.zeros_like(sums)
+            np.cumsum(check_powers[: len(chunk)] * codes.take(chunk), out=checks[1:])
             hashes = (sums[anchor_bytes:] - sums[:-anchor_bytes]) * inverses[: len(sums) - anchor_bytes]
             anchors = _sliding_minimum(hashes, length - anchor_bytes + 1)
             starts, windows = _runs(hashes, anchors, text_edges - base)
@@ -68,6 +83,7 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> I
                 {
                     "anchor": anchors[starts].view(np.int64),
                     "fingerprint": ((sums[starts + sizes] - sums[starts]) * inverses[starts]).view(np.int64),
+                    "checksum": ((checks[starts + sizes] - checks[starts]) * check_inverses[starts]).view(np.int64),
                     "doc_id": doc_ids[rows],
                     "origin": origins[rows],
                     "start": (origins[rows] + base + starts - offsets[rows]).astype(np.int32),
@@ -79,14 +95,15 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> I
 def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted segments, those that are not alone with their anchor. Copies of an earlier one lose theirs."""
     for batch in filter(len, batches):
-        anchors, fingerprints, sizes = (batch[name].to_numpy() for name in ("anchor", "fingerprint", "size"))
+        anchors, *marks = (batch[name].to_numpy() for name in ("anchor", "fingerprint", "checksum", "size"))
         same_anchor = anchors[1:] == anchors[:-1]
-        is_copy = np.append(False, same_anchor & (fingerprints[1:] == fingerprints[:-1]) & (sizes[1:] == sizes[:-1]))
+        is_copy = np.append(False, same_anchor & np.all([mark[1:] == mark[:-1] for mark in marks], axis=0))
         groups = np.append(0, np.cumsum(~same_anchor))
         contested = np.bincount(groups[~is_copy]) > 1
         # The first and last anchors may go on in another batch.
         contested[[0, -1]] = True
-        marked = batch.drop_columns("fingerprint").set_column(0, "anchor", pa.array(anchors, mask=is_copy))
+        places = batch.drop_columns(["fingerprint", "checksum"])
+        marked = places.set_column(0, "anchor", pa.array(anchors, mask=is_copy))
         yield marked.filter(pa.array(is_copy | contested[groups]))
 
 
@@ -95,13 +112,13 @@ def shared_segments(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFr
 
     A piece is some ``bytes`` from ``start`` on in a ``doc_id``. A segment has its ``anchor``, ``doc_id``,
     ``start`` and ``size``, and its piece's start as ``origin``. One that is alone with its anchor is left out.
-    Of segments that agree in anchor, size and a 64-bit fingerprint only the earliest needs sorting; the
+    Of segments that agree in anchor, size and two independent 64-bit hashes only the earliest needs sorting; the
     others are its copies, and have a null anchor. Range partitioning spreads even the commonest anchor.
     """
-    order = ["anchor", "fingerprint", "doc_id", "start"]
+    order = ["anchor", "fingerprint", "checksum", "doc_id", "start"]
     return (
         pieces.select("doc_id", "start", "bytes")
-        .mapInArrow(partial(_cut, length=length, anchor_bytes=anchor_bytes), f"anchor long, fingerprint long, {_PLACE}")
+        .mapInArrow(partial(_cut, length=length, anchor_bytes=anchor_bytes), f"{_HASHES}, {_PLACE}")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(_sift, f"anchor long, {_PLACE}")

@@ -66,6 +66,16 @@ def test_on_two_letter_texts_in_which_nearly_every_prefix_ties(spark, length, se
     assert_same_rows(found, brute_force_spans(texts, length))
 
 
+def test_different_windows_with_equal_fingerprints_are_not_copies(spark):
+    # Made up for the test: these two strings have the same fingerprint polynomial.
+    twins = ["mmmmmmmmmmmmmmmmmm", "kigrspmkompmnlmkhk"]
+    bare = [twin + prose(seed, 40)[:82] for seed in range(6) for twin in twins]
+    framed = [f"{twin[0]}{twin}{prose(seed, 40)[:82]}{twin[0]}" for seed in range(6, 12) for twin in twins]
+    texts = dict(enumerate([*bare, *framed, bare[0]]))
+    with settings(spark, {MAX_GROUP_ROWS: 150}):
+        assert_same_rows(repeated_spans(documents(spark, texts.items())), brute_force_spans(texts))
+
+
 def test_bytes_are_cut_exactly_but_texts_keep_whole_characters(spark):
     shared = prose(1, 30)
     docs = documents(spark, [(1, f"©{shared}é"), (2, f"<é{shared}è>"), (3, shared), (4, None), (5, "")])
