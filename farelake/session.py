@@ -20,12 +20,14 @@ _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 2**20, MAX_GROUP_ROWS: 100_000}
 
 _CONCURRENT_JOBS = 8
 
+_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters", "32"
+
 # Settings that suit these jobs. Every job gives the same results without them.
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_FILES_SETTING: _OPEN_FILES_PER_TASK,
     "spark.ui.enabled": "false",
 }
 
@@ -40,6 +42,16 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def stream_partitioned_writes(spark: SparkSession) -> None:
+    """Have tasks keep a file open per partition folder, unless the session has its own setting for that.
+
+    Otherwise each task holds all its rows in order to sort them by folder. The setting is not taken back
+    afterwards, as that would break a write that another thread has already planned without the sort.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 

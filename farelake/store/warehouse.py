@@ -21,7 +21,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.session import empty_frame, scratch_folder
+from farelake.session import empty_frame, scratch_folder, stream_partitioned_writes
 from farelake.store.folder import Folder
 
 _COMMITS = "_commits"
@@ -30,6 +30,9 @@ _WHOLE_TABLE = ""
 # A month that a stream has added to this often is rewritten in one piece, so that it stays quick to open.
 MAX_LOADS_PER_MONTH = 100
 
+# A task buffers one Parquet row group for each file that it has open.
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer published first. Nothing of this update is visible, and it can be run again."""
@@ -156,7 +159,9 @@ class Update(Snapshot):
             rows = rows.hint("rebalance", *partitions)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
-        rows.write.partitionBy(*partitions).parquet(self._folder.address(load))
+        stream_partitioned_writes(rows.sparkSession)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(*partitions).parquet(self._folder.address(load))
         written = {}
         for path in self._folder.matches("/".join([load, *(f"{column}=*" for column in partitions)])):
             written.setdefault(_partition(path, "month"), []).append(path)
