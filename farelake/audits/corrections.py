@@ -1,5 +1,8 @@
 """What republished files changed, and whether the answers being served have caught up with them."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from farelake.operators.versions import (
 )
 from farelake.plans.monthly import FARE_CELL, fare_values, median_fares, trip_count
 from farelake.serving.questions import HOTSPOT_CELLS, dearest_cell_first
-from farelake.session import cut_lineage
+from farelake.session import ROWS_PER_TASK, cut_lineage, size_limit
 from farelake.sources.tables import InputTables
 from farelake.store.warehouse import Table, Warehouse
 
@@ -35,6 +38,17 @@ def _sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def _spread_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in as many tasks as ``row_count`` rows call for.
+
+    Nearly every trip is a group of its own. Grouping ahead of the shuffle would therefore combine
+    next to nothing, while each task held all the rows that it read.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / size_limit(spark, ROWS_PER_TASK))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def version_chain(versions: DataFrame) -> DataFrame:
     """Each file version with its ``trip_count``, and the ``previous_etag`` and ``next_etag`` around it."""
     return (
@@ -53,16 +67,19 @@ def changed_rows(versions: DataFrame, chain: DataFrame) -> DataFrame:
     aggregation, so trips need no id and copies are never paired up with each other. Files that were
     published only once are not read.
     """
-    republished = chain.where(F.col("previous_etag").isNotNull()).select("filename").distinct()
-    votes = F.array(
-        F.struct(F.when(F.col("previous_etag").isNotNull(), F.col("etag")), F.lit(1)),
-        F.struct(F.when(F.col("next_etag").isNotNull(), F.col("next_etag")), F.lit(-1)),
+    files = chain.groupBy("filename").agg(F.sum("trip_count").alias("trips"), F.count("previous_etag").alias("later"))
+    republished = {file.filename: file.trips for file in files.where(F.col("later") > 0).collect()}
+    row = ["filename", *schemas.TRIP_COLUMNS]
+    compared = (
+        versions.where(F.col("filename").isin(list(republished)))
+        .join(broadcast_if_small(chain), _VERSION)
+        .select(*row, F.when(F.col("previous_etag").isNotNull(), F.col("etag")).alias("own_etag"), "next_etag")
     )
+    votes = F.stack(F.lit(2), "own_etag", F.lit(1), "next_etag", F.lit(-1))
     net = F.col("net")
     return with_month(
-        versions.where(F.col("filename").isin([row.filename for row in republished.collect()]))
-        .join(broadcast_if_small(chain), _VERSION)
-        .select("filename", *schemas.TRIP_COLUMNS, F.inline(votes).alias("etag", "vote"))
+        _spread_by(compared, row, sum(republished.values()))
+        .select(*row, votes.alias("etag", "vote"))
         .where(F.col("etag").isNotNull())
         .groupBy(*_VERSION, *schemas.TRIP_COLUMNS)
         .agg(F.sum("vote").alias("net"))
@@ -74,12 +91,15 @@ def changed_rows(versions: DataFrame, chain: DataFrame) -> DataFrame:
 def summarize_changes(changes: DataFrame, chain: DataFrame) -> DataFrame:
     """Per later version, its unchanged, repriced, added and removed rows and the change in total fares.
 
-    An old and a new row that agree in everything but the base fare are one repriced trip.
+    An old and a new row that agree in everything but the base fare are one repriced trip. The ``changes``
+    are counted now, so pass them as stored.
     """
     is_new, copies = F.col("side") == "new", F.col("copies")
     old, new = F.col("old"), F.col("new")
+    same_trip = [*_VERSION, *_ALL_BUT_FARE]
     totals = (
-        changes.groupBy(*_VERSION, *_ALL_BUT_FARE)
+        _spread_by(changes, same_trip, changes.count())
+        .groupBy(same_trip)
         .agg(
             _sum_where(~is_new, copies).alias("old"),
             _sum_where(is_new, copies).alias("new"),

@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The most bytes that are sent to every executor, and the most rows of a group that one task sorts.
+# The most bytes that are sent to every executor, the most rows of a group that one task sorts, and the rows
+# that each task gets when whole trips are grouped.
 MAX_BROADCAST_BYTES = "spark.farelake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.farelake.maxGroupRows"
-_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 2**20, MAX_GROUP_ROWS: 100_000}
+ROWS_PER_TASK = "spark.farelake.rowsPerTask"
+_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 2**20, MAX_GROUP_ROWS: 100_000, ROWS_PER_TASK: 250_000}
 
 _CONCURRENT_JOBS = 8
 
